@@ -18,4 +18,5 @@ def literal_pattern(separator: str) -> str:
 
 def kept_tokens(line: Column, pattern: str = WORD_SEPARATORS) -> Column:
     """Tokens of ``line`` split on ``pattern``, trimmed, empties dropped."""
-    return F.filter(F.transform(F.split(line, pattern, -1), F.trim), lambda t: F.length(t) > 0)
+    return F.filter(F.transform(F.split(line, pattern, -1), lambda t: F.trim(t)),
+                    lambda t: F.length(t) > 0)

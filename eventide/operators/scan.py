@@ -81,7 +81,7 @@ def plan_bucket(df: DataFrame, order_col: str, target_rows: int = 2_000_000) ->
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       aggs: dict[str, tuple[str, Column]], bucket: Column | None,
-                      inclusive: bool = True) -> DataFrame:
+                      inclusive: bool = True, peers: bool = False) -> DataFrame:
     """Add one column per ``aggs`` entry: the aggregate of its value over the
     rows of the same ``keys`` at or before (``inclusive``) or strictly before
     each row in ``order``.  Kinds: sum, count, max, min.  ``count`` counts rows
@@ -89,16 +89,25 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Strictly-before results are null when no earlier row has a value.
     With ``bucket`` None the table is small enough for plain key windows.
+    ``peers`` counts rows that tie with the current row on ``order`` as
+    "at or before" it (a RANGE frame), so exact copies get the same value.
     """
+    if peers and not inclusive:
+        raise ValueError("peers applies to inclusive frames only")
+
+    def frame(w):
+        if peers:
+            return w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     if bucket is None:
-        frame = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(*order_cols) \
-            .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        whole = frame((Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(*order_cols))
         out = df
         for name, (kind, value) in aggs.items():
             v = F.when(value.isNotNull(), F.lit(1)) if kind == "count" else value
-            out = out.withColumn(name, _AGG[kind](v).over(frame))
+            out = out.withColumn(name, _AGG[kind](v).over(whole))
         return out
     vals = {name: F.when(value.isNotNull(), F.lit(1)) if kind == "count" else value
             for name, (kind, value) in aggs.items()}
@@ -116,8 +125,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         for name, (kind, _) in aggs.items()])
 
     joined = _null_safe_join(base, offsets, part_keys)
-    inside = Window.partitionBy(*part_keys).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
+    inside = frame(Window.partitionBy(*part_keys).orderBy(*order_cols))
     out = joined
     for name, (kind, _) in aggs.items():
         within = _AGG[kind](f"_v_{name}").over(inside)

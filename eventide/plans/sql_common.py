@@ -32,7 +32,10 @@ action_json AS (
               WHEN json_type(j, '$.user_id') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.user_id'), '[+-]?[0-9]+')
                 THEN TRY_CAST(json_extract_string(j, '$.user_id') AS BIGINT) END AS user_id,
          json_extract_string(j, '$.action') AS action,
-         CASE WHEN json_type(j, '$.log_time') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.log_time') AS INTEGER) END AS log_time
+         CASE WHEN json_type(j, '$.log_time') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.log_time') AS INTEGER) END AS log_time,
+         CASE WHEN json_type(j, '$.props') = 'OBJECT' THEN map_from_entries(list_transform(
+           json_keys(j, '$.props'),
+           lambda k: {'key': k, 'value': json_extract_string(json_extract(j, '$.props'), '$."' || k || '"')})) END AS props
   FROM action_json
 ), action_checked AS (
   SELECT *, coalesce(user_id IS NOT NULL AND action IS NOT NULL AND log_time IS NOT NULL, false) AS valid
