@@ -58,14 +58,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
     return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in cols])
 
 
-def plan_bucket(df: DataFrame, order_col: str, target_rows: int = 2_000_000) -> Column | None:
+# Session setting holding the bucket size in rows (default below).
+BUCKET_ROWS_CONF = "eventide.scan.bucketRows"
+DEFAULT_BUCKET_ROWS = 2_000_000
+
+
+def plan_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -> Column | None:
     """A bucket expression over ``order_col`` (timestamp or number) sized so
     that one bucket holds about ``target_rows`` rows of the whole table.
 
     Even if a single key owned every row of a bucket, its task would stay
     near ``target_rows``.  Costs one aggregate over the ordering column.
-    Returns None when the whole table fits one bucket.
+    Returns None when the whole table fits one bucket.  ``target_rows``
+    defaults to the session setting ``eventide.scan.bucketRows``.
     """
+    if target_rows is None:
+        target_rows = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
     col = F.col(order_col)
     dtype = dict(df.dtypes)[order_col]
     as_num = F.unix_micros(col) if dtype.startswith("timestamp") else col.cast("bigint")

@@ -221,11 +221,11 @@ FROM ranked WHERE rank <= 10"""
 # ---------------------------------------------------------------- running values
 
 
-def _running(spark: SparkSession, data_dir: str, fields, aggs: dict, inclusive: bool = True,
-             bucket_rows: int = 2_000_000) -> DataFrame:
+def _running(spark: SparkSession, data_dir: str, fields, aggs: dict,
+             inclusive: bool = True) -> DataFrame:
     raw = _lines(spark, data_dir)
     t = parse_traffic(raw, fields=fields, keep=("line_id", "ingest_ts"))
-    bucket = plan_bucket(raw, "ingest_ts", bucket_rows)
+    bucket = plan_bucket(raw, "ingest_ts")
     return running_aggregate(t, ["domain"], ARRIVAL, aggs, bucket, inclusive)
 
 
