@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.numbers import utc_day_text
+
 COLUMN_CHANGE = T.StructType([
     T.StructField("columnName", T.StringType()),
     T.StructField("columnType", T.StringType()),
@@ -50,6 +52,3 @@ def last_new_value(changes: Column, column_name: str) -> Column:
     hits = F.filter(changes, lambda c: c["columnName"] == F.lit(column_name))
     return F.try_element_at(hits, F.lit(-1))["newValue"]
 
-
-def utc_day_text(epoch_ms: Column, fmt: str = "yyyy-MM-dd") -> Column:
-    return F.date_format(F.timestamp_millis(epoch_ms), fmt)

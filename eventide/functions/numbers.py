@@ -24,3 +24,34 @@ def strict_double(text: Column) -> Column:
 def epoch_ms(ts: Column) -> Column:
     """Whole epoch milliseconds of a timestamp, rounding toward minus infinity."""
     return F.floor(F.unix_micros(ts) / F.lit(1000)).cast("bigint")
+
+
+# Calendar values in UTC computed from epoch numbers, so results do not
+# depend on the session time zone.
+_DAY_US = 86_400_000_000
+_HOUR_US = 3_600_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_date_of_ms(ms: Column) -> Column:
+    """UTC calendar date of epoch milliseconds."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour."""
+    return F.timestamp_micros((F.floor(F.unix_micros(ts) / F.lit(_HOUR_US)) * F.lit(_HOUR_US)).cast("bigint"))
+
+
+def utc_day_text(ms: Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """UTC date of epoch milliseconds as text (``yyyy-MM-dd`` or ``yyyyMMdd``)."""
+    day = utc_date_of_ms(ms)
+    if fmt == "yyyy-MM-dd":
+        return day.cast("string")
+    if fmt == "yyyyMMdd":
+        return F.regexp_replace(day.cast("string"), "-", "")
+    raise ValueError(f"unsupported format {fmt}")

@@ -99,9 +99,9 @@ def cached_lookup(df: DataFrame, key_col: str, out_col: str, store_factory: Call
                         found[k] = v
                     else:
                         missing.append(k)
-                fetched = store.get_many([int(k) if hasattr(k, "item") else k for k in missing])
+                fetched = store.get_many([k.item() if hasattr(k, "item") else k for k in missing])
                 for k in missing:
-                    v = fetched.get(int(k) if hasattr(k, "item") else k)
+                    v = fetched.get(k.item() if hasattr(k, "item") else k)
                     cache.put(k, v)
                     found[k] = v
                 vals = pdf[key_col].map(lambda k: found.get(k) if pd.notna(k) else None)
@@ -131,7 +131,7 @@ def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,
 
         try:
             for pdf in batches:
-                keys = [int(k) if hasattr(k, "item") else k for k in pd.unique(pdf[key_col].dropna())]
+                keys = [k.item() if hasattr(k, "item") else k for k in pd.unique(pdf[key_col].dropna())]
                 found = {}
                 for i in range(0, len(keys), in_flight):
                     wave = keys[i:i + in_flight]
@@ -143,7 +143,8 @@ def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,
                             found[k] = v if time.monotonic() - started <= timeout_s else None
                         except FutureTimeout:
                             found[k] = None
-                vals = pdf[key_col].map(lambda k: found.get(int(k)) if pd.notna(k) else None)
+                vals = pdf[key_col].map(lambda k: found.get(k.item() if hasattr(k, "item") else k)
+                                        if pd.notna(k) else None)
                 yield pdf.assign(**{out_col: vals.where(vals.notna(), default).astype(object)})
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
@@ -151,3 +152,42 @@ def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,
 
     ship_package_code()
     return df.mapInPandas(run, _out_schema(df, out_col))
+
+
+class HttpReverseGeocoder:
+    """Reverse geocoding over HTTP, one request per "lon,lat" key.
+
+    ``url`` is a template with ``{location}`` (and any fixed parameters such
+    as an API key); the reply is JSON with
+    ``regeocode.addressComponent.{province, city, district}``.  A failed
+    request, a non-200 reply or missing fields give None.  Without a URL no
+    request is made and every key misses."""
+
+    def __init__(self, url: str | None, timeout_s: float = 1.0):
+        self.url, self.timeout_s = url, timeout_s
+
+    def open(self) -> None:
+        pass
+
+    def get_many(self, keys: list) -> dict:
+        return {k: self._one(k) for k in keys}
+
+    def _one(self, key: str):
+        if not self.url:
+            return None
+        import json
+        import urllib.request
+        try:
+            with urllib.request.urlopen(self.url.format(location=key), timeout=self.timeout_s) as resp:
+                if resp.status != 200:
+                    return None
+                doc = json.loads(resp.read().decode("utf-8"))
+        except Exception:
+            return None
+        comp = ((doc or {}).get("regeocode") or {}).get("addressComponent") or {}
+        parts = [comp.get(k) for k in ("province", "city", "district")]
+        return json.dumps({k: (v if isinstance(v, str) else "") for k, v in
+                           zip(("province", "city", "district"), parts)})
+
+    def close(self) -> None:
+        pass

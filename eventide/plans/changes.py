@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.changes import (CHANGE_SCHEMA, ROW_CHANGE_SCHEMA, is_json, last_new_value,
                                         utc_day_text)
-from eventide.functions.numbers import strict_long
+from eventide.functions.numbers import strict_long, utc_hour_start
 from eventide.sources.tables import read_table
 
 # The app tables whose inserts grant rights, and the columns that hold the
@@ -104,7 +104,7 @@ FROM rights WHERE user_id IS NOT NULL GROUP BY ALL"""
 def change_volume_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per broker hour, captured table and change type (as written)."""
     d = _decoded_changes(read_table(spark, data_dir, "change_msgs")).filter("_json")
-    return (d.groupBy(F.date_trunc("hour", "broker_ts").alias("hour_start"),
+    return (d.groupBy(utc_hour_start(F.col("broker_ts")).alias("hour_start"),
                       F.col("c.tableName").alias("table_name"), F.col("c.changeType").alias("change_type"))
             .agg(F.count(F.lit(1)).alias("messages")))
 

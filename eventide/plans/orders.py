@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.numbers import epoch_ms
+from eventide.functions.numbers import epoch_ms, utc_date_of_ms
 from eventide.operators.joins import asof_join, lookup
 from eventide.operators.lookup import ParquetKeyStore, bounded_async_lookup, cached_lookup
 from eventide.operators.pairing import annotate_pairs, pairs
@@ -122,7 +122,7 @@ def city_daily_spend_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     o = _orders(spark, data_dir).filter(F.col("price").isNotNull()).select("city_id", "event_ms", "price")
     j = asof_join(o, "city_id", F.col("event_ms"), _versions(spark, data_dir),
                   "city_id", "valid_ms", "version_id", ["city_name"], how="inner")
-    return (j.groupBy(F.to_date(F.timestamp_millis("event_ms")).alias("day"), "city_id", "city_name")
+    return (j.groupBy(utc_date_of_ms(F.col("event_ms")).alias("day"), "city_id", "city_name")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").cast("bigint").alias("spend")))
 
 
@@ -297,3 +297,13 @@ PAIRING_LATENCY_BY_CITY_SQL = f"""WITH {_PAIRING_SQL}, p AS (
   FROM marked WHERE paired
 )
 SELECT city_id, count(*) AS pairs, avg(gap) AS avg_gap_ms FROM p GROUP BY city_id"""
+
+
+def load_city_table(spark: SparkSession, data_dir: str, readers: int = 4) -> DataFrame:
+    """The whole city table, read once by ``readers`` parallel key-range readers."""
+    from eventide.sources.keyrange import read_by_key_range
+    t = read_by_key_range(spark, table_path(data_dir, "cities"), "city_id", readers)
+    return t.select("city_id", "city_name", "province", "city_level", "population")
+
+
+LOAD_CITY_TABLE_SQL = "SELECT city_id, city_name, province, city_level, population FROM cities"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.ipv4 import ipv4_to_long
-from eventide.functions.numbers import epoch_ms
+from eventide.functions.numbers import epoch_ms, utc_date, utc_date_of_ms
 from eventide.functions.traffic import parse_traffic, split_valid_invalid
 from eventide.operators.joins import lookup, one_row_per_key, range_lookup
 from eventide.operators.scan import plan_bucket, running_aggregate
@@ -97,7 +97,7 @@ def late_share_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edge node and ingest day, lines arriving over five minutes late."""
     t = valid_lines(spark, data_dir, ["event_ms"], keep=("line_id", "edge_host", "ingest_ts"))
     delay = epoch_ms(F.col("ingest_ts")) - F.col("event_ms")
-    return (t.groupBy("edge_host", F.to_date("ingest_ts").alias("day"))
+    return (t.groupBy("edge_host", utc_date(F.col("ingest_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(delay > F.lit(300_000)).alias("late_lines"))
             .withColumn("late_share", F.col("late_lines") / F.col("lines")))
@@ -159,7 +159,7 @@ def approx_hourly_unique_visitors(spark: SparkSession, data_dir: str, rsd: float
 def approx_daily_domain_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per domain and UTC day (HyperLogLog++)."""
     t = valid_lines(spark, data_dir, ["event_ms", "domain", "user_id"])
-    return (t.groupBy("domain", F.to_date(ms_to_ts(F.col("event_ms"))).alias("day"))
+    return (t.groupBy("domain", utc_date_of_ms(F.col("event_ms")).alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("visitors")))
 
 
@@ -383,3 +383,193 @@ REGION_HOURLY_TRAFFIC_SQL = f"""WITH {TRAFFIC_CTE}, t AS (SELECT event_ms, bytes
 SELECT make_timestamp((event_ms // 3600000) * 3600000 * 1000) AS hour_start,
        r.province || '-' || r.city AS region, count(*) AS lines, CAST(sum(bytes) AS BIGINT) AS bytes
 FROM t LEFT JOIN ip_ranges r ON t.ip BETWEEN r.lo AND r.hi GROUP BY ALL"""
+
+
+# ---------------------------------------------------------------- routing and sinks
+
+
+def _provinces_and_cities(spark: SparkSession, data_dir: str) -> tuple:
+    """Province A (of city 1001), province B (of the smallest city id whose
+    province differs from A) and the names of cities 1001 and 1002, read
+    from the fixed city table as four scalars."""
+    cities = read_table(spark, data_dir, "cities")
+    a_row = cities.filter(F.col("city_id") == 1001).select("province", "city_name").first()
+    a, x = (a_row["province"], a_row["city_name"]) if a_row else (None, None)
+    b_row = (cities.filter(F.col("province").isNotNull() & (F.col("province") != F.lit(a)))
+             .orderBy("city_id").select("province").first())
+    y_row = cities.filter(F.col("city_id") == 1002).select("city_name").first()
+    return a, (b_row["province"] if b_row else None), x, (y_row["city_name"] if y_row else None)
+
+
+def tag_traffic_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of province A tagged 'province_a', of province B 'province_b';
+    other lines have no tag and vanish.  Tags form a list per line, so one
+    line could carry several."""
+    a, b, _, _ = _provinces_and_cities(spark, data_dir)
+    t = valid_lines(spark, data_dir, ["province", "bytes"])
+    tags = F.array_compact(F.array(F.when(F.col("province") == F.lit(a), F.lit("province_a")),
+                                   F.when(F.col("province") == F.lit(b), F.lit("province_b"))))
+    return t.select("line_id", F.explode(tags).alias("tag"), "province", "bytes")
+
+
+TAG_TRAFFIC_BY_PROVINCE_SQL = f"""WITH {TRAFFIC_CTE},
+a AS (SELECT province FROM cities WHERE city_id = 1001),
+b AS (SELECT province FROM cities WHERE province IS NOT NULL AND province <> (SELECT province FROM a) ORDER BY city_id LIMIT 1)
+SELECT line_id, CASE WHEN province = (SELECT province FROM a) THEN 'province_a' ELSE 'province_b' END AS tag, province, bytes
+FROM traffic WHERE province = (SELECT province FROM a) OR province = (SELECT province FROM b)"""
+
+
+def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route lines: province A by city to 'city_1001' / 'city_1002' (other
+    cities vanish), province B to 'province_b', all others vanish."""
+    a, b, x, y = _provinces_and_cities(spark, data_dir)
+    t = valid_lines(spark, data_dir, ["province", "city", "bytes"])
+    p, c = F.col("province"), F.col("city")
+    route = (F.when((p == F.lit(a)) & (c == F.lit(x)), "city_1001")
+             .when((p == F.lit(a)) & (c == F.lit(y)), "city_1002")
+             .when((p == F.lit(b)) & (p != F.lit(a)), "province_b"))
+    return t.withColumn("route", route).filter(F.col("route").isNotNull()) \
+        .select("line_id", "route", "province", "city", "bytes")
+
+
+def route_traffic_by_region(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the routed lines with one output folder per route
+    (``route=<name>``) in one pass, and return what was written."""
+    from eventide.session import scratch_dir
+    out = out_dir or scratch_dir(spark, "routes")
+    route_traffic(spark, data_dir).write.mode("overwrite").partitionBy("route").parquet(out)
+    back = spark.read.parquet(out)
+    return back.select("line_id", F.col("route").cast("string"), "province", "city", "bytes")
+
+
+ROUTE_TRAFFIC_BY_REGION_SQL = f"""WITH {TRAFFIC_CTE},
+a AS (SELECT province, city_name FROM cities WHERE city_id = 1001),
+y AS (SELECT city_name FROM cities WHERE city_id = 1002),
+b AS (SELECT province FROM cities WHERE province IS NOT NULL AND province <> (SELECT province FROM a) ORDER BY city_id LIMIT 1),
+r AS (
+  SELECT line_id, CASE WHEN province = (SELECT province FROM a) AND city = (SELECT city_name FROM a) THEN 'city_1001'
+                       WHEN province = (SELECT province FROM a) AND city = (SELECT city_name FROM y) THEN 'city_1002'
+                       WHEN province = (SELECT province FROM b) THEN 'province_b' END AS route,
+         province, city, bytes
+  FROM traffic
+)
+SELECT * FROM r WHERE route IS NOT NULL"""
+
+
+def partition_traffic_by_rule(spark: SparkSession, data_dir: str,
+                              d0: str = "live.brightwave.example") -> DataFrame:
+    """Lines placed in exactly three partitions: domain ``d0`` in 0, the
+    domain of owner mapping 1 in 1, every other domain in 2."""
+    owners = read_table(spark, data_dir, "domain_owners")
+    d1_row = owners.filter(F.col("mapping_id") == 1).select("domain").first()
+    d1 = d1_row["domain"] if d1_row else None
+    t = valid_lines(spark, data_dir, ["domain"])
+    part = (F.when(F.col("domain") == F.lit(d0), 0).when(F.col("domain") == F.lit(d1), 1)
+            .otherwise(2)).cast("int")
+    return t.withColumn("part_no", part).repartitionById(3, F.col("part_no"))
+
+
+PARTITION_TRAFFIC_BY_RULE_SQL = f"""WITH {TRAFFIC_CTE}
+SELECT line_id, domain, CAST(CASE WHEN domain = 'live.brightwave.example' THEN 0
+                                  WHEN domain = (SELECT domain FROM domain_owners WHERE mapping_id = 1) THEN 1
+                                  ELSE 2 END AS INTEGER) AS part_no
+FROM traffic"""
+
+
+def domain_totals_text(spark: SparkSession, data_dir: str, label: str = "traffic") -> DataFrame:
+    """One labelled line per domain: ``<label>> <domain>,<total bytes>``."""
+    t = valid_lines(spark, data_dir, ["domain", "bytes"])
+    g = t.groupBy("domain").agg(F.sum("bytes").alias("total"))
+    return g.select("domain", F.concat(F.lit(label), F.lit("> "), F.col("domain"), F.lit(","),
+                                       F.col("total").cast("string")).alias("text"))
+
+
+def labelled_line_sink(spark: SparkSession, data_dir: str, label: str = "traffic", files: int = 4,
+                       out_dir: str | None = None) -> DataFrame:
+    """Write the labelled per-domain lines as ``files`` text files and
+    return the lines read back (domain recovered from the text)."""
+    from eventide.session import scratch_dir
+    out = out_dir or scratch_dir(spark, "labelled")
+    domain_totals_text(spark, data_dir, label).select("text").repartition(files) \
+        .write.mode("overwrite").text(out)
+    back = spark.read.text(out).withColumnRenamed("value", "text")
+    prefix_len = len(label) + 2
+    body = F.substring(F.col("text"), prefix_len + 1, 1 << 30)
+    domain = F.regexp_extract(body, r"^(.*),[0-9]+$", 1)
+    return back.select(domain.alias("domain"), "text")
+
+
+LABELLED_LINE_SINK_SQL = f"""WITH {TRAFFIC_CTE}
+SELECT domain, 'traffic> ' || domain || ',' || CAST(sum(bytes) AS BIGINT) AS text FROM traffic GROUP BY domain"""
+
+
+def domain_traffic_kv_sink(spark: SparkSession, data_dir: str, hash_dir: str | None = None,
+                           client_factory=None) -> DataFrame:
+    """Write each domain's latest running byte total to one key-value hash
+    (field = domain, value = total as text) and return the hash.
+
+    Running totals only grow, so the last write of a field is the domain's
+    whole total; the job writes that value once per field instead of one
+    write per line.  ``client_factory`` makes a client with ``hset_many`` and
+    ``close`` (one per task); by default a Parquet-folder hash is used."""
+    from eventide.session import scratch_dir
+    from eventide.streaming.sinks import TableHashClient, read_table_hash, write_hash
+    t = valid_lines(spark, data_dir, ["domain", "bytes"])
+    totals = t.groupBy("domain").agg(F.sum("bytes").cast("string").alias("value")) \
+        .withColumnRenamed("domain", "field")
+    folder = hash_dir or scratch_dir(spark, "hash")
+    factory = client_factory or (lambda: TableHashClient(folder))
+    write_hash(totals, "field", "value", factory)
+    return read_table_hash(spark, folder)
+
+
+DOMAIN_TRAFFIC_KV_SINK_SQL = f"""WITH {TRAFFIC_CTE}
+SELECT domain AS field, CAST(CAST(sum(bytes) AS BIGINT) AS VARCHAR) AS value FROM traffic GROUP BY domain"""
+
+
+def enrich_traffic_owner(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Owner account (first mapping row; '' for none) per valid line, looked
+    up in an owner store that each task opens once and closes at its end.
+
+    The store is the owner table reduced to one row per domain by Spark and
+    written once; tasks read it through ``ParquetKeyStore``."""
+    from eventide.operators.lookup import ParquetKeyStore, cached_lookup
+    from eventide.session import scratch_dir
+    store = store_dir or scratch_dir(spark, "owners")
+    _owners_first(spark, data_dir, "first").write.mode("overwrite").parquet(store)
+    t = valid_lines(spark, data_dir, ["event_ms", "domain", "province", "bytes"])
+    out = cached_lookup(t, "domain", "owner_id", lambda: ParquetKeyStore(store, "domain", "user_id"),
+                        capacity=100_000, ttl_s=float("inf"))
+    return out.select("line_id", "event_ms", "domain", "province", "bytes", "owner_id")
+
+
+ENRICH_TRAFFIC_OWNER_SQL = f"""WITH {TRAFFIC_CTE}, o AS (
+  SELECT domain, arg_min_null(user_id, mapping_id) AS user_id FROM domain_owners GROUP BY domain
+)
+SELECT line_id, event_ms, domain, province, bytes, coalesce(o.user_id, '') AS owner_id
+FROM traffic t LEFT JOIN o USING (domain)"""
+
+
+def enrich_traffic_geocode(spark: SparkSession, data_dir: str, url: str | None = None,
+                           in_flight: int = 10, timeout_s: float = 1.0) -> DataFrame:
+    """Province, city and district of each valid line's coordinates from a
+    reverse-geocoding service (``url`` with a ``{location}`` placeholder).
+
+    Requests go out once per distinct coordinate pair, at most ``in_flight``
+    per task with a ``timeout_s`` limit, and join back to the lines; a failed
+    lookup, or no service configured, gives empty text."""
+    from pyspark.sql import types as T
+
+    from eventide.operators.lookup import HttpReverseGeocoder, bounded_async_lookup
+    t = valid_lines(spark, data_dir, ["longitude", "latitude"])
+    loc = F.concat_ws(",", F.format_number(F.col("longitude"), 6), F.format_number(F.col("latitude"), 6))
+    loc = F.regexp_replace(loc, "[^0-9.,-]", "")
+    t = t.withColumn("location", F.when(F.col("longitude").isNotNull() & F.col("latitude").isNotNull(), loc))
+    places = t.select("location").filter(F.col("location").isNotNull()).distinct()
+    looked = bounded_async_lookup(places, "location", "reply", lambda: HttpReverseGeocoder(url, timeout_s),
+                                  in_flight=in_flight, timeout_s=timeout_s)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("province", "city", "district")])
+    looked = looked.select("location", F.from_json(F.nullif(F.col("reply"), F.lit("")), schema).alias("g"))
+    out = t.join(looked, "location", "left")
+    return out.select("line_id", "latitude", "longitude",
+                      *[F.coalesce(F.col(f"g.{c}"), F.lit("")).alias(c) for c in ("province", "city", "district")])

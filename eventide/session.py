@@ -51,10 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when
-    none is configured (local runs and tests)."""
+    """Return the session's checkpoint folder.  A local-mode session without
+    one gets a temporary folder; a cluster session must name a shared one in
+    ``spark.checkpoint.dir``."""
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="eventide-chk-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
