@@ -10,11 +10,12 @@ object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.numbers import strict_long
+from eventide.functions.rows import rows_where
 
 ACTION_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -26,35 +27,34 @@ ACTION_SCHEMA = T.StructType([
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def action_fields(payload: Column, with_props: bool = False) -> dict[str, Column]:
+def with_decoded_actions(msgs: DataFrame, keep=("topic_partition", "msg_offset"),
+                         with_props: bool = False) -> DataFrame:
+    """All messages with ``keep``, the decoded fields and a ``valid`` flag.
+    The JSON is parsed once per message."""
+    keep = list(keep)
     schema = ACTION_SCHEMA if with_props else T.StructType(ACTION_SCHEMA.fields[:3])
-    doc = F.from_json(payload, schema)
-    user_id = strict_long(doc["user_id"])
-    log_time = F.when(doc["log_time"].between(INT_MIN, INT_MAX), doc["log_time"].cast("int"))
-    valid = user_id.isNotNull() & doc["action"].isNotNull() & log_time.isNotNull()
-    out = {"user_id": user_id, "action": doc["action"], "log_time": log_time,
-           "valid": F.coalesce(valid, F.lit(False))}
-    if with_props:
-        out["props"] = doc["props"]
-    return out
+    doc = msgs.select(*keep, F.from_json("payload", schema).alias("_doc"))
+    user_id = strict_long(F.col("_doc.user_id"))
+    log_time = F.when(F.col("_doc.log_time").between(INT_MIN, INT_MAX), F.col("_doc.log_time").cast("int"))
+    typed = doc.select(*keep, user_id.alias("user_id"), F.col("_doc.action").alias("action"),
+                       log_time.alias("log_time"), *([F.col("_doc.props").alias("props")] if with_props else []))
+    valid = F.col("user_id").isNotNull() & F.col("action").isNotNull() & F.col("log_time").isNotNull()
+    return typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
 def decode_actions(msgs: DataFrame, keep=("topic_partition", "msg_offset"),
                    with_props: bool = False) -> DataFrame:
     """Valid messages as (keep..., user_id, action, log_time[, props])."""
-    fields = action_fields(F.col("payload"), with_props)
     names = ["user_id", "action", "log_time"] + (["props"] if with_props else [])
-    return (msgs.select(*keep, *[fields[n].alias(n) for n in names], fields["valid"].alias("_valid"))
-            .filter("_valid").drop("_valid"))
+    return rows_where(with_decoded_actions(msgs, keep, with_props), "valid", [*keep, *names])
 
 
 def split_actions(msgs: DataFrame, keep=("topic_partition", "msg_offset"),
                   with_props: bool = False) -> tuple[DataFrame, DataFrame]:
     """(valid decoded messages, quarantine of partition, offset and payload)."""
-    fields = action_fields(F.col("payload"), with_props)
+    keep = list(keep)
     names = ["user_id", "action", "log_time"] + (["props"] if with_props else [])
-    tagged = msgs.select(*keep, "payload", *[fields[n].alias(n) for n in names],
-                         fields["valid"].alias("_valid"))
-    good = tagged.filter("_valid").drop("_valid", "payload")
-    bad = tagged.filter(~F.col("_valid")).select(*keep, "payload")
+    tagged = with_decoded_actions(msgs, [*keep, "payload"], with_props)
+    good = rows_where(tagged, "valid", [*keep, *names])
+    bad = rows_where(tagged, "valid", [*keep, "payload"], negate=True)
     return good, bad

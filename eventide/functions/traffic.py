@@ -6,69 +6,63 @@ trimmed of spaces, and fields after the ninth are ignored.  A line is valid
 when it has at least nine fields, ``event_ms`` and ``bytes`` are integers
 >= 0, ``user_id`` is an integer and the domain is not empty.  Domains are
 lower-cased so that case variants are one domain.
+
+The parse is staged (split once, trim each field once, type once) so that
+no expression is evaluated twice per line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import strict_double, strict_long
-
-TRAFFIC_FIELDS = ("event_ms", "domain", "province", "city", "bytes", "user_id",
-                  "client_ip", "longitude", "latitude")
+from eventide.functions.rows import rows_where
 
 PARSED_COLUMNS = ("event_ms", "domain", "province", "city", "bytes", "user_id",
                   "client_ip", "longitude", "latitude")
 
-
-def _field(parts: Column, i: int) -> Column:
-    return F.trim(F.get(parts, i))
-
-
-def traffic_fields(line: Column) -> dict[str, Column]:
-    """Typed field expressions of a raw line, plus ``valid``."""
-    parts = F.split(line, ",", -1)
-    event_ms = strict_long(_field(parts, 0))
-    domain = F.lower(_field(parts, 1))
-    bytes_ = strict_long(_field(parts, 4))
-    user_id = strict_long(_field(parts, 5))
-    valid = ((F.size(parts) >= 9) & (event_ms >= 0) & (bytes_ >= 0)
-             & user_id.isNotNull() & (F.length(domain) > 0))
-    return {
-        "event_ms": event_ms,
-        "domain": domain,
-        "province": _field(parts, 2),
-        "city": _field(parts, 3),
-        "bytes": bytes_,
-        "user_id": user_id,
-        "client_ip": _field(parts, 6),
-        "longitude": strict_double(_field(parts, 7)),
-        "latitude": strict_double(_field(parts, 8)),
-        "valid": F.coalesce(valid, F.lit(False)),
-    }
-
-
-def with_parsed_traffic(lines: DataFrame, fields=PARSED_COLUMNS, line_col: str = "line",
-                        keep=("line_id",)) -> DataFrame:
-    """All lines with the requested parsed fields and a ``valid`` flag."""
-    exprs = traffic_fields(F.col(line_col))
-    cols = [F.col(c) for c in keep] + [exprs[f].alias(f) for f in fields]
-    return lines.select(*cols, exprs["valid"].alias("valid"))
-
-
-def parse_traffic(lines: DataFrame, fields=PARSED_COLUMNS, keep=("line_id",)) -> DataFrame:
-    """Valid lines only, with the requested typed fields."""
+# Position of each field in the line.
+_POSITION = {name: i for i, name in enumerate(PARSED_COLUMNS)}
+_TYPED = {
+    "event_ms": lambda c: strict_long(c), "domain": lambda c: F.lower(c), "bytes": lambda c: strict_long(c),
+    "user_id": lambda c: strict_long(c), "longitude": lambda c: strict_double(c),
+    "latitude": lambda c: strict_double(c),
+}
+# Fields the validity rule needs.
+_CHECKED = ("event_ms", "domain", "bytes", "user_id")
+
+
+def with_parsed_traffic(lines: DataFrame, fields: Sequence[str] = PARSED_COLUMNS,
+                        keep: Sequence[str] = ("line_id",), line_col: str = "line") -> DataFrame:
+    """All lines with ``keep`` columns, the requested typed fields and a
+    ``valid`` flag."""
+    keep = list(keep)
+    needed = list(dict.fromkeys([*_CHECKED, *fields]))
+    split = lines.select(*keep, F.split(F.col(line_col), ",", -1).alias("_parts"))
+    trimmed = split.select(*keep, F.size("_parts").alias("_n"), *[
+        F.trim(F.get(F.col("_parts"), _POSITION[f])).alias(f"_t_{f}") for f in needed])
+    typed = trimmed.select(*keep, "_n", *[
+        _TYPED.get(f, lambda c: c)(F.col(f"_t_{f}")).alias(f) for f in needed])
+    valid = ((F.col("_n") >= 9) & (F.col("event_ms") >= 0) & (F.col("bytes") >= 0)
+             & F.col("user_id").isNotNull() & (F.length("domain") > 0))
+    return typed.select(*keep, *fields, F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
+def parse_traffic(lines: DataFrame, fields: Sequence[str] = PARSED_COLUMNS,
+                  keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Valid lines only, with ``keep`` and the requested typed fields."""
     parsed = with_parsed_traffic(lines, fields=fields, keep=keep)
-    return parsed.filter("valid").drop("valid")
+    return rows_where(parsed, "valid", [*keep, *fields])
 
 
-def split_valid_invalid(lines: DataFrame, fields=PARSED_COLUMNS,
-                        keep=("line_id",)) -> tuple[DataFrame, DataFrame]:
-    """(valid typed rows, quarantine of ``line_id`` and raw ``line``)."""
-    exprs = traffic_fields(F.col("line"))
-    tagged = lines.select(*[F.col(c) for c in keep], F.col("line"),
-                          *[exprs[f].alias(f) for f in fields], exprs["valid"].alias("valid"))
-    good = tagged.filter("valid").drop("valid", "line")
-    bad = tagged.filter(~F.col("valid")).select(*keep, "line")
+def split_valid_invalid(lines: DataFrame, fields: Sequence[str] = PARSED_COLUMNS,
+                        keep: Sequence[str] = ("line_id",)) -> tuple[DataFrame, DataFrame]:
+    """(valid typed rows, quarantine of ``keep`` and the raw ``line``)."""
+    keep = list(keep)
+    parsed = with_parsed_traffic(lines, fields=fields, keep=[*keep, "line"])
+    good = rows_where(parsed, "valid", [*keep, *fields])
+    bad = rows_where(parsed, "valid", [*keep, "line"], negate=True)
     return good, bad

@@ -56,13 +56,13 @@ def range_lookup(facts: DataFrame, value: Column, ranges: DataFrame, lo: str, hi
     (ranges are disjoint).  Ranges are cut into ``bucket_size``-wide buckets
     so the join is an equi-join on the bucket plus a range check."""
     cut = ranges.select(
-        F.explode(F.sequence(F.floor(F.col(lo) / bucket_size).cast("bigint"),
-                             F.floor(F.col(hi) / bucket_size).cast("bigint"))).alias("_rb"),
+        F.explode(F.sequence(F.floor(F.col(lo) / F.lit(bucket_size)).cast("bigint"),
+                             F.floor(F.col(hi) / F.lit(bucket_size)).cast("bigint"))).alias("_rb"),
         F.col(lo).alias("_rlo"), F.col(hi).alias("_rhi"),
         *[F.col(c).alias(f"_r_{c}") for c in payload])
     cut = broadcast_if_small(cut, max_broadcast_rows)
     probe = facts.withColumn("_rv", value).withColumn(
-        "_rb_fact", F.floor(F.col("_rv") / bucket_size).cast("bigint"))
+        "_rb_fact", F.floor(F.col("_rv") / F.lit(bucket_size)).cast("bigint"))
     cond = ((probe["_rb_fact"] == cut["_rb"]) & (probe["_rv"] >= cut["_rlo"])
             & (probe["_rv"] <= cut["_rhi"]))
     joined = probe.join(cut, cond, "left")

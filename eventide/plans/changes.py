@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.changes import (CHANGE_SCHEMA, ROW_CHANGE_SCHEMA, is_json, last_new_value,
                                         utc_day_text)
 from eventide.functions.numbers import strict_long, utc_hour_start
+from eventide.functions.rows import rows_where
 from eventide.sources.tables import read_table
 
 # The app tables whose inserts grant rights, and the columns that hold the
@@ -28,9 +29,10 @@ def _rights(decoded: DataFrame, change_types: tuple[str, ...] | None = ("INSERT"
     """(msg_offset, raw user id text, table_name, target) for the rights tables.
     ``change_types=None`` keeps every change type."""
     c = F.col("c")
-    kept = decoded.filter(F.col("_json") & c["tableName"].isin(list(RIGHTS_TABLES)))
+    wanted = F.col("_json") & c["tableName"].isin(list(RIGHTS_TABLES))
     if change_types is not None:
-        kept = kept.filter(c["changeType"].isin(list(change_types)))
+        wanted = wanted & c["changeType"].isin(list(change_types))
+    kept = rows_where(decoded.withColumn("_keep", wanted), "_keep", ["msg_offset", "c"])
     changes = c["columnChanges"]
     boost_user, boost_target = RIGHTS_TABLES["member_boost_record"]
     pick_user, pick_time = RIGHTS_TABLES["daily_pick_record"]
@@ -53,7 +55,7 @@ def rights_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that are not JSON, and rights rows whose user id is missing
     or not an integer, with a reason."""
     d = _decoded_changes(read_table(spark, data_dir, "change_msgs"))
-    not_json = d.filter(~F.col("_json")).select("msg_offset", "payload", F.lit("not_json").alias("reason"))
+    not_json = rows_where(d, "_json", ["msg_offset", "payload"], negate=True).withColumn("reason", F.lit("not_json"))
     bad_id = (_rights(d).filter(strict_long(F.col("_user_text")).isNull())
               .join(d.select("msg_offset", "payload"), "msg_offset")
               .select("msg_offset", "payload", F.lit("bad_user_id").alias("reason")))
@@ -103,7 +105,7 @@ FROM rights WHERE user_id IS NOT NULL GROUP BY ALL"""
 
 def change_volume_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per broker hour, captured table and change type (as written)."""
-    d = _decoded_changes(read_table(spark, data_dir, "change_msgs")).filter("_json")
+    d = rows_where(_decoded_changes(read_table(spark, data_dir, "change_msgs")), "_json", ["broker_ts", "c"])
     return (d.groupBy(utc_hour_start(F.col("broker_ts")).alias("hour_start"),
                       F.col("c.tableName").alias("table_name"), F.col("c.changeType").alias("change_type"))
             .agg(F.count(F.lit(1)).alias("messages")))
@@ -120,9 +122,9 @@ FROM j WHERE j IS NOT NULL GROUP BY ALL"""
 
 def decoded_row_changes(msgs: DataFrame) -> DataFrame:
     """JSON messages of the change log with their decoded fields."""
-    return (msgs.select("msg_offset", "broker_ts", is_json(F.col("payload")).alias("_json"),
-                        F.from_json("payload", ROW_CHANGE_SCHEMA).alias("m"))
-            .filter("_json").drop("_json"))
+    d = msgs.select("msg_offset", "broker_ts", is_json(F.col("payload")).alias("_json"),
+                    F.from_json("payload", ROW_CHANGE_SCHEMA).alias("m"))
+    return rows_where(d, "_json", ["msg_offset", "broker_ts", "m"])
 
 
 def changed_rows(decoded: DataFrame) -> DataFrame:

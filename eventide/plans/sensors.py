@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +37,10 @@ SUMMARY_SCHEMA = ("sensor_id string, window_start timestamp, window_end timestam
                   "min_temp double, max_temp double, avg_temp double")
 
 
-def summarize_window(rows: pd.DataFrame) -> list[tuple]:
+def summarize_window(rows: dict) -> list[tuple]:
     """The window function: count, extremes and mean of one sensor window."""
-    t = rows["temperature"].to_numpy()
-    first = rows.iloc[0]
-    return [(first["sensor_id"], first["window_start"], first["window_end"], int(len(t)),
+    t = rows["temperature"]
+    return [(rows["sensor_id"][0], rows["window_start"][0], rows["window_end"][0], int(len(t)),
              float(t.min()), float(t.max()), float(t.mean()))]
 
 

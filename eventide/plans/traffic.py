@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.ipv4 import ipv4_to_long
+from eventide.functions.ipv4 import with_ipv4_number
 from eventide.functions.numbers import epoch_ms, utc_date, utc_date_of_ms
 from eventide.functions.traffic import parse_traffic, split_valid_invalid
 from eventide.operators.joins import lookup, one_row_per_key, range_lookup
@@ -345,10 +345,11 @@ FROM traffic t LEFT JOIN o USING (domain) GROUP BY 1"""
 
 def _with_region(t: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = read_table(spark, data_dir, "ip_ranges")
-    joined = range_lookup(t, ipv4_to_long(F.col("client_ip")), ranges, "lo", "hi",
+    numbered = with_ipv4_number(t, "client_ip", "_ip")
+    joined = range_lookup(numbered, F.col("_ip"), ranges, "lo", "hi",
                           ["province", "city"], bucket_size=1 << 16)
     return joined.withColumn("region", F.concat(F.col("province"), F.lit("-"), F.col("city"))) \
-        .drop("province", "city")
+        .drop("province", "city", "_ip")
 
 
 def ip_to_region(spark: SparkSession, data_dir: str) -> DataFrame:
