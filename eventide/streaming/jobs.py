@@ -80,6 +80,29 @@ def domain_traffic(lines: DataFrame) -> DataFrame:
     return good.groupBy("domain").agg(F.sum("bytes").cast("double").alias("traffic"))
 
 
+def windowed_sum(events: DataFrame, time_col: str, delay: str, size: str, slide: str | None,
+                 keys: list[str], value: str) -> DataFrame:
+    """Event-time windows of a stream under a bounded-disorder watermark:
+    sum of ``value`` and row count per window and key.  In append mode a
+    window is emitted once the watermark passes its end; rows for windows
+    already closed are dropped by Spark."""
+    win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+    agg = (events.withWatermark(time_col, delay).groupBy(win.alias("_w"), *keys)
+           .agg(F.sum(value).alias(value), F.count(F.lit(1)).alias("rows")))
+    return agg.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                      *keys, value, "rows")
+
+
+def start_windowed_sum(windows: DataFrame, table_dir: str, checkpoint: str,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Append closed windows to ``table_dir``, one folder per micro-batch."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table_dir, batch_id)
+
+    return _writer(windows, checkpoint, processing_time, mode="append").foreachBatch(each_batch).start()
+
+
 def start_row_change_archive(msgs: DataFrame, out_dir: str, checkpoint: str,
                              processing_time: str | None = "60 seconds",
                              max_records_per_file: int | None = None) -> StreamingQuery:

@@ -72,3 +72,11 @@ def test_ipv4_numbers(spark):
 def test_parse_keeps_only_requested_fields(spark):
     df = parse_traffic(_lines(spark, ["1,a.example,P,C,5,7,10.0.0.1,1,2"]), fields=["domain"])
     assert df.columns == ["line_id", "domain"]
+
+
+def test_sql_functions(spark):
+    from eventide.functions.sql_functions import register_sql_functions
+    register_sql_functions(spark)
+    r = spark.sql("SELECT ipv4_number('10.0.0.1') a, ipv4_number('1.2.3.256') b, "
+                  "line_field('1, a.example ,P', 1) c").first()
+    assert (r["a"], r["b"], r["c"]) == (167772161, None, "a.example")

@@ -77,3 +77,39 @@ def test_archive_writes_day_folders_once(spark, scratch):
                    ("20240301", "3,1709251200000,3,DELETE,1,X,P,2")]
     batch = flatten_row_changes(spark.createDataFrame(msgs, ROW_CHANGE_MSG_SCHEMA))
     assert sorted((r["dt"], r["line"]) for r in batch.collect()) == got
+
+
+def test_windowed_stream_emits_closed_windows(spark, scratch):
+    from eventide.functions.traffic import parse_traffic
+    incoming, table, chk = (os.path.join(scratch, x) for x in ("in", "table", "chk"))
+
+    def line(i, ms, domain, nbytes):
+        return (i, "e", at(i), f"{ms},{domain},P,C,{nbytes},1,10.0.0.1,1,2")
+
+    def windows_of(lines):
+        parsed = parse_traffic(lines, fields=["event_ms", "domain", "bytes"])
+        return jobs.windowed_sum(parsed.withColumn("ts", F.timestamp_millis("event_ms")), "ts",
+                                 "2 seconds", "5 seconds", None, ["domain"], "bytes")
+
+    # The watermark moves between micro-batches: the row at 3500 arrives after
+    # a batch that moved it to 58000, so its window has closed and it is dropped.
+    first = [line(0, 1000, "a", 10), line(1, 4999, "a", 5), line(2, 3000, "b", 1)]
+    second = [line(3, 7000, "a", 2), line(4, 60000, "z", 1)]
+    third = [line(5, 3500, "a", 100)]
+    for part in (first, second, third):
+        _drop(spark, part, TRAFFIC_LINE_SCHEMA, incoming)
+        _run(jobs.start_windowed_sum(windows_of(watched_folder(spark, incoming, TRAFFIC_LINE_SCHEMA, 1)),
+                                     table, chk))
+    got = sorted((r["window_start"].second, r["domain"], r["bytes"], r["rows"])
+                 for r in read_append_table(spark, table).collect())
+    assert got == [(0, "a", 15, 2), (0, "b", 1, 1), (5, "a", 2, 1)]
+
+
+def test_text_folder_source(spark, scratch):
+    from eventide.streaming.sources import watched_text_folder
+    incoming, table, chk = (os.path.join(scratch, x) for x in ("in", "table", "chk"))
+    os.makedirs(incoming)
+    with open(os.path.join(incoming, "a.txt"), "w") as f:
+        f.write("x,y\ny\n")
+    _run(jobs.start_upsert(jobs.word_counts(watched_text_folder(spark, incoming)), table, chk))
+    assert {r["word"]: r["cnt"] for r in read_upsert_table(spark, table, ["word"]).collect()} == {"x": 1, "y": 2}
