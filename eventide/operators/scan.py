@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 _BUCKET = "_scan_bucket"
+_GROUP = "_scan_group"
+# Rows whose ordering value is null sort first, so they go to the lowest bucket.
+_NULL_BUCKET = -(2 ** 62)
 
 # Associative combiners: how partial results of consecutive runs merge.
 _AGG = {
@@ -48,14 +51,15 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
     return F.least(before, inside)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                           *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in cols])
+def _non_null_bucket(bucket: Column) -> Column:
+    return F.coalesce(bucket.cast("bigint"), F.lit(_NULL_BUCKET))
+
+
+def _group_key(keys: Sequence[str]) -> Column:
+    """One non-null column for the key: a struct compares and hashes null
+    fields as equal, so joins and windows on it are null-safe, and both use
+    the same hash partitioning (the fact rows shuffle once)."""
+    return F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
 
 
 # Session setting holding the bucket size in rows (default below).
@@ -119,26 +123,25 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         return out
     vals = {name: F.when(value.isNotNull(), F.lit(1)) if kind == "count" else value
             for name, (kind, value) in aggs.items()}
-    base = df.withColumn(_BUCKET, bucket)
+    base = df.withColumn(_GROUP, _group_key(keys)).withColumn(_BUCKET, _non_null_bucket(bucket))
     for name, value in vals.items():
         base = base.withColumn(f"_v_{name}", value)
 
-    part_keys = keys + [_BUCKET]
+    part_keys = [_GROUP, _BUCKET]
     totals = base.groupBy(*part_keys).agg(
         *[_AGG[kind](f"_v_{name}").alias(f"_t_{name}") for name, (kind, _) in aggs.items()])
-    over_buckets = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BUCKET) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    over_buckets = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part_keys, *[
         _AGG[kind](f"_t_{name}").over(over_buckets).alias(f"_o_{name}")
         for name, (kind, _) in aggs.items()])
 
-    joined = _null_safe_join(base, offsets, part_keys)
+    joined = base.join(offsets, part_keys, "inner")
     inside = frame(Window.partitionBy(*part_keys).orderBy(*order_cols))
     out = joined
     for name, (kind, _) in aggs.items():
         within = _AGG[kind](f"_v_{name}").over(inside)
         out = out.withColumn(name, _combine(kind, F.col(f"_o_{name}"), within))
-    drop = [_BUCKET] + [f"_v_{n}" for n in aggs] + [f"_o_{n}" for n in aggs]
+    drop = [_GROUP, _BUCKET] + [f"_v_{n}" for n in aggs] + [f"_o_{n}" for n in aggs]
     return out.drop(*drop)
 
 
@@ -163,23 +166,23 @@ def neighbour_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         if following:
             out = out.withColumn("_next", F.lead("_payload").over(w))
         return out.drop("_payload")
-    part_keys = keys + [_BUCKET]
+    part_keys = [_GROUP, _BUCKET]
     sort_key = F.struct(*[F.col(c) for c in order])
-    base = df.withColumn(_BUCKET, bucket).withColumn("_payload", payload) \
-        .withColumn("_sort", sort_key)
+    base = (df.withColumn(_GROUP, _group_key(keys)).withColumn(_BUCKET, _non_null_bucket(bucket))
+            .withColumn("_payload", payload).withColumn("_sort", sort_key))
 
     edges = base.groupBy(*part_keys).agg(
         F.min_by("_payload", "_sort").alias("_first"),
         F.max_by("_payload", "_sort").alias("_last"))
-    across = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BUCKET)
+    across = Window.partitionBy(_GROUP).orderBy(_BUCKET)
     edges = edges.select(*part_keys,
                          F.lag("_last").over(across).alias("_edge_prev"),
                          F.lead("_first").over(across).alias("_edge_next"))
-    joined = _null_safe_join(base, edges, part_keys)
+    joined = base.join(edges, part_keys, "inner")
     inside = Window.partitionBy(*part_keys).orderBy(*[F.col(c) for c in order])
     out = joined
     if previous:
         out = out.withColumn("_prev", F.coalesce(F.lag("_payload").over(inside), F.col("_edge_prev")))
     if following:
         out = out.withColumn("_next", F.coalesce(F.lead("_payload").over(inside), F.col("_edge_next")))
-    return out.drop(_BUCKET, "_payload", "_sort", "_edge_prev", "_edge_next")
+    return out.drop(_GROUP, _BUCKET, "_payload", "_sort", "_edge_prev", "_edge_next")
