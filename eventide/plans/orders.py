@@ -307,3 +307,26 @@ def load_city_table(spark: SparkSession, data_dir: str, readers: int = 4) -> Dat
 
 
 LOAD_CITY_TABLE_SQL = "SELECT city_id, city_name, province, city_level, population FROM cities"
+
+
+def order_pairing_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day: order events that paired, and those left unpaired by
+    status (left only, right only, replaced) -- a monitor for the pairing job."""
+    a = _annotated(spark, data_dir)
+    outcome = F.when(F.col("status").isNull(), F.lit("paired")).otherwise(F.col("status"))
+    g = a.groupBy(utc_date_of_ms(F.col("event_ms")).alias("day")).agg(
+        *[F.count_if(outcome == s).alias(s) for s in ("paired", "left_only", "right_only", "replaced")])
+    return g.select("day", F.col("paired").alias("paired_events"), "left_only", "right_only", "replaced")
+
+
+ORDER_PAIRING_DAILY_STATUS_SQL = f"""WITH {_PAIRING_SQL}, o AS (
+  SELECT event_ms, CASE WHEN paired OR consumed THEN 'paired' WHEN repl THEN 'replaced'
+                        WHEN side = 'small' THEN 'left_only' ELSE 'right_only' END AS outcome
+  FROM marked
+)
+SELECT CAST(make_timestamp(event_ms * 1000) AS DATE) AS day,
+       count(*) FILTER (WHERE outcome = 'paired') AS paired_events,
+       count(*) FILTER (WHERE outcome = 'left_only') AS left_only,
+       count(*) FILTER (WHERE outcome = 'right_only') AS right_only,
+       count(*) FILTER (WHERE outcome = 'replaced') AS replaced
+FROM o GROUP BY ALL"""

@@ -329,9 +329,12 @@ SELECT line_id, coalesce(o.user_id, '') AS owner_id FROM traffic t LEFT JOIN o U
 def owner_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes, lines and distinct domains per owner (first mapping row; '' for none)."""
     t = valid_lines(spark, data_dir, ["domain", "bytes"])
-    e = lookup(t, "domain", _owners_first(spark, data_dir, "first"), "domain", "user_id", "owner_id")
-    return e.groupBy("owner_id").agg(F.count_distinct("domain").alias("domains"),
-                                     F.count(F.lit(1)).alias("lines"),
+    per_domain = t.groupBy("domain").agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
+    e = lookup(per_domain, "domain", _owners_first(spark, data_dir, "first"), "domain", "user_id", "owner_id")
+    # Each domain has one owner, so per-domain totals roll up without a
+    # distinct aggregate: one row per domain reaches the owner stage.
+    return e.groupBy("owner_id").agg(F.count(F.lit(1)).alias("domains"),
+                                     F.sum("lines").alias("lines"),
                                      F.sum("bytes").alias("total_bytes"))
 
 
@@ -574,3 +577,21 @@ def enrich_traffic_geocode(spark: SparkSession, data_dir: str, url: str | None =
     out = t.join(looked, "location", "left")
     return out.select("line_id", "latitude", "longitude",
                       *[F.coalesce(F.col(f"g.{c}"), F.lit("")).alias(c) for c in ("province", "city", "district")])
+
+
+def province_city_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, city and UTC event day: lines, bytes and distinct domains.
+
+    Distinct domains come from a (province, city, day, domain) pre-aggregate,
+    so the report needs no distinct aggregate over raw lines."""
+    t = valid_lines(spark, data_dir, ["event_ms", "province", "city", "domain", "bytes"])
+    per = t.groupBy("province", "city", utc_date_of_ms(F.col("event_ms")).alias("day"), "domain") \
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
+    return per.groupBy("province", "city", "day").agg(
+        F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("domains"))
+
+
+PROVINCE_CITY_DAILY_TRAFFIC_SQL = f"""WITH {TRAFFIC_CTE}
+SELECT province, city, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, count(*) AS lines,
+       CAST(sum(bytes) AS BIGINT) AS bytes, count(DISTINCT domain) AS domains
+FROM traffic GROUP BY ALL"""
