@@ -57,7 +57,7 @@ FROM traffic"""
 
 def domain_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and lines per domain, largest total first (ties by domain)."""
-    t = valid_lines(spark, data_dir, ["domain", "bytes"])
+    t = valid_lines(spark, data_dir, ["domain", "bytes"], keep=())
     return (t.groupBy("domain").agg(F.sum("bytes").alias("total_bytes"), F.count(F.lit(1)).alias("lines"))
             .orderBy(F.desc("total_bytes"), F.asc("domain")))
 
@@ -115,7 +115,7 @@ FROM traffic GROUP BY ALL"""
 
 def province_sliding_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per province in 1 h windows sliding by 10 min, by window end."""
-    t = valid_lines(spark, data_dir, ["event_ms", "province"]).filter(F.length("province") > 0)
+    t = valid_lines(spark, data_dir, ["event_ms", "province"], keep=()).filter(F.length("province") > 0)
     w = F.window(ms_to_ts(F.col("event_ms")), "1 hour", "10 minutes")
     return (t.groupBy(w.alias("w"), "province").agg(F.count(F.lit(1)).alias("views"))
             .select(F.col("w.end").alias("window_end"), "province", "views"))
@@ -134,7 +134,7 @@ def hourly_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Written as two aggregates (distinct (hour, user), then count per hour)
     so each stage pre-aggregates before its shuffle."""
-    t = valid_lines(spark, data_dir, ["event_ms", "user_id"])
+    t = valid_lines(spark, data_dir, ["event_ms", "user_id"], keep=())
     hour_end = (F.floor(F.col("event_ms") / 3_600_000) + 1) * 3_600_000
     pairs = t.select(hour_end.cast("bigint").alias("end_ms"), "user_id").distinct()
     return (pairs.groupBy("end_ms").agg(F.count(F.lit(1)).alias("visitors"))
@@ -149,7 +149,7 @@ FROM traffic GROUP BY 1"""
 
 def approx_hourly_unique_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per one-hour window (HyperLogLog++)."""
-    t = valid_lines(spark, data_dir, ["event_ms", "user_id"])
+    t = valid_lines(spark, data_dir, ["event_ms", "user_id"], keep=())
     hour_end = ((F.floor(F.col("event_ms") / 3_600_000) + 1) * 3_600_000).cast("bigint")
     return (t.groupBy(hour_end.alias("end_ms"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("visitors"))
@@ -158,14 +158,14 @@ def approx_hourly_unique_visitors(spark: SparkSession, data_dir: str, rsd: float
 
 def approx_daily_domain_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per domain and UTC day (HyperLogLog++)."""
-    t = valid_lines(spark, data_dir, ["event_ms", "domain", "user_id"])
+    t = valid_lines(spark, data_dir, ["event_ms", "domain", "user_id"], keep=())
     return (t.groupBy("domain", utc_date_of_ms(F.col("event_ms")).alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("visitors")))
 
 
 def domain_tumbling_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and lines per domain in 5-second tumbling windows."""
-    t = valid_lines(spark, data_dir, ["event_ms", "domain", "bytes"])
+    t = valid_lines(spark, data_dir, ["event_ms", "domain", "bytes"], keep=())
     return windowed(t, ms_to_ts(F.col("event_ms")), "5 seconds", None, ["domain"],
                     [F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("lines")])
 
@@ -179,7 +179,7 @@ FROM traffic GROUP BY ALL"""
 
 def domain_sliding_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes per domain in 6-second windows sliding by 2 seconds."""
-    t = valid_lines(spark, data_dir, ["event_ms", "domain", "bytes"])
+    t = valid_lines(spark, data_dir, ["event_ms", "domain", "bytes"], keep=())
     return windowed(t, ms_to_ts(F.col("event_ms")), "6 seconds", "2 seconds", ["domain"],
                     [F.sum("bytes").alias("bytes")])
 
@@ -200,7 +200,7 @@ def top_domains_hourly(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     ``row_number <= k`` lets Spark apply a per-partition group limit before
     the window's shuffle, so only k candidates per hour and task move."""
     from pyspark.sql import Window
-    t = valid_lines(spark, data_dir, ["event_ms", "domain", "bytes"])
+    t = valid_lines(spark, data_dir, ["event_ms", "domain", "bytes"], keep=())
     hour = (F.floor(F.col("event_ms") / 3_600_000) * 3_600_000).cast("bigint")
     per = t.groupBy(hour.alias("hour_ms"), "domain").agg(F.sum("bytes").alias("bytes"))
     w = Window.partitionBy("hour_ms").orderBy(F.desc("bytes"), F.asc("domain"))
@@ -328,7 +328,7 @@ SELECT line_id, coalesce(o.user_id, '') AS owner_id FROM traffic t LEFT JOIN o U
 
 def owner_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes, lines and distinct domains per owner (first mapping row; '' for none)."""
-    t = valid_lines(spark, data_dir, ["domain", "bytes"])
+    t = valid_lines(spark, data_dir, ["domain", "bytes"], keep=())
     per_domain = t.groupBy("domain").agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
     e = lookup(per_domain, "domain", _owners_first(spark, data_dir, "first"), "domain", "user_id", "owner_id")
     # Each domain has one owner, so per-domain totals roll up without a
@@ -375,7 +375,7 @@ FROM t LEFT JOIN ip_ranges r ON t.ip BETWEEN r.lo AND r.hi"""
 
 def region_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and bytes per event-time hour and client region (null region is a group)."""
-    t = valid_lines(spark, data_dir, ["event_ms", "client_ip", "bytes"])
+    t = valid_lines(spark, data_dir, ["event_ms", "client_ip", "bytes"], keep=())
     e = _with_region(t, spark, data_dir)
     hour = (F.floor(F.col("event_ms") / 3_600_000) * 3_600_000).cast("bigint")
     return (e.groupBy(hour.alias("h"), "region")
@@ -482,7 +482,7 @@ FROM traffic"""
 
 def domain_totals_text(spark: SparkSession, data_dir: str, label: str = "traffic") -> DataFrame:
     """One labelled line per domain: ``<label>> <domain>,<total bytes>``."""
-    t = valid_lines(spark, data_dir, ["domain", "bytes"])
+    t = valid_lines(spark, data_dir, ["domain", "bytes"], keep=())
     g = t.groupBy("domain").agg(F.sum("bytes").alias("total"))
     return g.select("domain", F.concat(F.lit(label), F.lit("> "), F.col("domain"), F.lit(","),
                                        F.col("total").cast("string")).alias("text"))
@@ -518,7 +518,7 @@ def domain_traffic_kv_sink(spark: SparkSession, data_dir: str, hash_dir: str | N
     ``close`` (one per task); by default a Parquet-folder hash is used."""
     from eventide.session import scratch_dir
     from eventide.streaming.sinks import TableHashClient, read_table_hash, write_hash
-    t = valid_lines(spark, data_dir, ["domain", "bytes"])
+    t = valid_lines(spark, data_dir, ["domain", "bytes"], keep=())
     totals = t.groupBy("domain").agg(F.sum("bytes").cast("string").alias("value")) \
         .withColumnRenamed("domain", "field")
     folder = hash_dir or scratch_dir(spark, "hash")
@@ -584,7 +584,7 @@ def province_city_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame
 
     Distinct domains come from a (province, city, day, domain) pre-aggregate,
     so the report needs no distinct aggregate over raw lines."""
-    t = valid_lines(spark, data_dir, ["event_ms", "province", "city", "domain", "bytes"])
+    t = valid_lines(spark, data_dir, ["event_ms", "province", "city", "domain", "bytes"], keep=())
     per = t.groupBy("province", "city", utc_date_of_ms(F.col("event_ms")).alias("day"), "domain") \
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
     return per.groupBy("province", "city", "day").agg(
