@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from eventide.operators.scan import plan_bucket, running_aggregate
 
 # Largest side, in rows, that is replicated to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
