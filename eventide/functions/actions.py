@@ -10,7 +10,7 @@ object.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,23 @@ ACTION_SCHEMA = T.StructType([
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
+# Lookahead that holds when the rest of the text has balanced string quotes,
+# i.e. the current position is outside any JSON string literal.
+_OUTSIDE_STRING = r'(?=(?:(?:[^"\\]|\\.)*"(?:[^"\\]|\\.)*")*(?:[^"\\]|\\.)*$)'
+
+
+def spaced_json(text: Column) -> Column:
+    """Compact JSON text with the usual separators restored (", " between
+    members and ": " after keys), as it is written in the messages."""
+    spaced = F.regexp_replace(text, ":" + _OUTSIDE_STRING, ": ")
+    return F.regexp_replace(spaced, "," + _OUTSIDE_STRING, ", ")
+
+
+def props_text(props: Column) -> Column:
+    """Map values as text; nested objects and arrays keep their JSON text."""
+    return F.transform_values(props, lambda _, v: F.when(
+        v.startswith("{") | v.startswith("["), spaced_json(v)).otherwise(v))
+
 
 def with_decoded_actions(msgs: DataFrame, keep=("topic_partition", "msg_offset"),
                          with_props: bool = False) -> DataFrame:
@@ -37,7 +54,8 @@ def with_decoded_actions(msgs: DataFrame, keep=("topic_partition", "msg_offset")
     user_id = strict_long(F.col("_doc.user_id"))
     log_time = F.when(F.col("_doc.log_time").between(INT_MIN, INT_MAX), F.col("_doc.log_time").cast("int"))
     typed = doc.select(*keep, user_id.alias("user_id"), F.col("_doc.action").alias("action"),
-                       log_time.alias("log_time"), *([F.col("_doc.props").alias("props")] if with_props else []))
+                       log_time.alias("log_time"),
+                       *([props_text(F.col("_doc.props")).alias("props")] if with_props else []))
     valid = F.col("user_id").isNotNull() & F.col("action").isNotNull() & F.col("log_time").isNotNull()
     return typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 

@@ -35,7 +35,9 @@ action_json AS (
          CASE WHEN json_type(j, '$.log_time') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.log_time') AS INTEGER) END AS log_time,
          CASE WHEN json_type(j, '$.props') = 'OBJECT' THEN map_from_entries(list_transform(
            json_keys(j, '$.props'),
-           lambda k: {'key': k, 'value': json_extract_string(json_extract(j, '$.props'), '$."' || k || '"')})) END AS props
+           lambda k: {'key': k, 'value': CASE WHEN json_type(json_extract(j, '$.props'), '$."' || k || '"') IN ('OBJECT', 'ARRAY')
+             THEN replace(replace(json_extract_string(json_extract(j, '$.props'), '$."' || k || '"'), '":', '": '), ',"', ', "')
+             ELSE json_extract_string(json_extract(j, '$.props'), '$."' || k || '"') END})) END AS props
   FROM action_json
 ), action_checked AS (
   SELECT *, coalesce(user_id IS NOT NULL AND action IS NOT NULL AND log_time IS NOT NULL, false) AS valid

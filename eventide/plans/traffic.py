@@ -17,13 +17,13 @@ from eventide.operators.joins import lookup, one_row_per_key, range_lookup
 from eventide.operators.scan import plan_bucket, running_aggregate
 from eventide.operators.windows import ms_to_ts, windowed
 from eventide.plans.sql_common import TRAFFIC_CTE
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread_small_input
 
 ARRIVAL = ["ingest_ts", "line_id"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "traffic_lines")
+    return spread_small_input(read_table(spark, data_dir, "traffic_lines"))
 
 
 def valid_lines(spark: SparkSession, data_dir: str, fields, keep=("line_id",)) -> DataFrame:

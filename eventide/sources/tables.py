@@ -17,3 +17,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session's
+    parallelism (a small file Spark cannot split), so the parse after it
+    uses every core.  Inputs already split at least that finely -- any large
+    table -- pass through untouched, with no shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

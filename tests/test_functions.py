@@ -48,7 +48,7 @@ def test_action_decode_rules(spark):
     good, bad = split_actions(df, with_props=True)
     rows = {r["msg_offset"]: r for r in good.collect()}
     assert sorted(rows) == [0, 1]
-    assert rows[0]["props"] == {"a": "1", "d": '{"x":"y"}'} and rows[1]["props"] is None
+    assert rows[0]["props"] == {"a": "1", "d": '{"x": "y"}'} and rows[1]["props"] is None
     assert rows[1]["user_id"] == 17
     assert bad.count() == 5
     assert decode_actions(df).count() == 2

@@ -33,3 +33,11 @@ def test_top_k_limits_before_the_shuffle(spark, small_dir):
 def test_range_join_probes_a_broadcast(spark, small_dir):
     plan = _plan(traffic.ip_to_region(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_rule_partitioning_has_three_partitions(spark, small_dir):
+    from pyspark.sql import functions as F
+    df = traffic.partition_traffic_by_rule(spark, small_dir)
+    assert df.rdd.getNumPartitions() == 3
+    rows = df.select(F.spark_partition_id().alias("pid"), "part_no").distinct().collect()
+    assert all(r["pid"] == r["part_no"] for r in rows)
