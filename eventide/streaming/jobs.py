@@ -103,6 +103,16 @@ def start_windowed_sum(windows: DataFrame, table_dir: str, checkpoint: str,
     return _writer(windows, checkpoint, processing_time, mode="append").foreachBatch(each_batch).start()
 
 
+def start_append(rows: DataFrame, table_dir: str, checkpoint: str,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Append each micro-batch's rows to ``table_dir`` (one folder per batch)."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table_dir, batch_id)
+
+    return _writer(rows, checkpoint, processing_time, mode="append").foreachBatch(each_batch).start()
+
+
 def start_row_change_archive(msgs: DataFrame, out_dir: str, checkpoint: str,
                              processing_time: str | None = "60 seconds",
                              max_records_per_file: int | None = None) -> StreamingQuery:

@@ -113,3 +113,30 @@ def test_text_folder_source(spark, scratch):
         f.write("x,y\ny\n")
     _run(jobs.start_upsert(jobs.word_counts(watched_text_folder(spark, incoming)), table, chk))
     assert {r["word"]: r["cnt"] for r in read_upsert_table(spark, table, ["word"]).collect()} == {"x": 1, "y": 2}
+
+
+def test_stream_pairing_matches_batch_pairing(spark, scratch):
+    from eventide.streaming.jobs import start_append
+    from eventide.streaming.pairing import pair_stream
+    from tests.test_pairing import simulate
+    incoming, table, chk = (os.path.join(scratch, x) for x in ("in", "table", "chk"))
+    schema = "event_id long, order_id string, side string, event_ms long"
+    # Made-up orders in time order: a boundary match, a lone left, a pair too
+    # far apart, a match plus a spare right, a replaced left, then a far-future
+    # event that moves the watermark past every timer.
+    events = [(1, "o1", "small", 1000), (2, "o2", "small", 2000), (3, "o3", "small", 3000),
+              (4, "o4", "small", 4000), (5, "o4", "big", 5000), (6, "o5", "small", 6000),
+              (7, "o5", "small", 7000), (8, "o5", "big", 8000), (9, "o4", "big", 9000),
+              (10, "o1", "big", 61000), (11, "o3", "big", 63001), (12, "zz", "small", 10_000_000)]
+    parts = [events[:5], events[5:9], events[9:11], events[11:]]
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(incoming)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(incoming)
+        _run(start_append(pair_stream(stream, "order_id", "event_ms", "event_id", "side", "small",
+                                      60_000, "0 seconds"), table, chk))
+    got = read_append_table(spark, table).collect()
+    pairs = {(r["left_id"], r["right_id"]) for r in got if r["kind"] == "pair"}
+    status = {(r["left_id"] or r["right_id"]): r["kind"] for r in got if r["kind"] != "pair"}
+    want_pairs, want_status = simulate([(i, k, "L" if s == "small" else "R", t / 1000) for i, k, s, t in events[:-1]])
+    assert pairs == want_pairs
+    assert status == want_status
