@@ -235,7 +235,7 @@ def pair_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("right_time").alias("big_ms"))
 
 
-# Reference form: the same island rule with plain per-order windows.
+# SQL form of the same island rule, with plain per-order windows.
 _PAIRING_SQL = """
 ev AS (
   SELECT *, lag(side) OVER w AS p_side, lag(event_ms) OVER w AS p_ms, lag(event_id) OVER w AS p_id,
