@@ -23,8 +23,9 @@ ALLOWED_MS = 2_000
 
 
 def classified_lines(spark: SparkSession, data_dir: str, allowed_ms: int = 0) -> DataFrame:
-    raw = spread_small_input(read_table(spark, data_dir, "traffic_lines"))
-    t = parse_traffic(raw, fields=["event_ms", "domain", "bytes"], keep=("line_id", "ingest_ts"))
+    raw = read_table(spark, data_dir, "traffic_lines")
+    t = parse_traffic(spread_small_input(raw), fields=["event_ms", "domain", "bytes"],
+                      keep=("line_id", "ingest_ts"))
     return classify_late(t, ["ingest_ts", "line_id"], "event_ms", WINDOW_MS, DELAY_MS,
                          plan_bucket(raw, "ingest_ts"), allowed_ms=allowed_ms)
 

@@ -223,9 +223,8 @@ FROM ranked WHERE rank <= 10"""
 
 def _running(spark: SparkSession, data_dir: str, fields, aggs: dict,
              inclusive: bool = True) -> DataFrame:
-    raw = _lines(spark, data_dir)
-    t = parse_traffic(raw, fields=fields, keep=("line_id", "ingest_ts"))
-    bucket = plan_bucket(raw, "ingest_ts")
+    t = parse_traffic(_lines(spark, data_dir), fields=fields, keep=("line_id", "ingest_ts"))
+    bucket = plan_bucket(read_table(spark, data_dir, "traffic_lines"), "ingest_ts")
     return running_aggregate(t, ["domain"], ARRIVAL, aggs, bucket, inclusive)
 
 
