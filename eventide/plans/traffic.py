@@ -554,23 +554,25 @@ FROM traffic t LEFT JOIN o USING (domain)"""
 
 
 def enrich_traffic_geocode(spark: SparkSession, data_dir: str, url: str | None = None,
-                           in_flight: int = 10, timeout_s: float = 1.0) -> DataFrame:
+                           in_flight: int = 10, timeout_s: float = 1.0,
+                           geocoder_factory=None) -> DataFrame:
     """Province, city and district of each valid line's coordinates from a
     reverse-geocoding service (``url`` with a ``{location}`` placeholder).
 
     Requests go out once per distinct coordinate pair, at most ``in_flight``
     per task with a ``timeout_s`` limit, and join back to the lines; a failed
-    lookup, or no service configured, gives empty text."""
+    lookup, or no service configured, gives empty text.  ``geocoder_factory``
+    replaces the HTTP client with any store answering "lon,lat" keys with the
+    reply text."""
     from pyspark.sql import types as T
 
     from eventide.operators.lookup import HttpReverseGeocoder, bounded_async_lookup
     t = valid_lines(spark, data_dir, ["longitude", "latitude"])
-    loc = F.concat_ws(",", F.format_number(F.col("longitude"), 6), F.format_number(F.col("latitude"), 6))
-    loc = F.regexp_replace(loc, "[^0-9.,-]", "")
+    loc = F.format_string("%.6f,%.6f", F.col("longitude"), F.col("latitude"))
     t = t.withColumn("location", F.when(F.col("longitude").isNotNull() & F.col("latitude").isNotNull(), loc))
     places = t.select("location").filter(F.col("location").isNotNull()).distinct()
-    looked = bounded_async_lookup(places, "location", "reply", lambda: HttpReverseGeocoder(url, timeout_s),
-                                  in_flight=in_flight, timeout_s=timeout_s)
+    factory = geocoder_factory or (lambda: HttpReverseGeocoder(url, timeout_s))
+    looked = bounded_async_lookup(places, "location", "reply", factory, in_flight=in_flight, timeout_s=timeout_s)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("province", "city", "district")])
     looked = looked.select("location", F.from_json(F.nullif(F.col("reply"), F.lit("")), schema).alias("g"))
     out = t.join(looked, "location", "left")
