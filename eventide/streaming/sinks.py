@@ -73,12 +73,17 @@ class TableHashClient:
         if not self._pending:
             return
         import pyarrow as pa
+        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
-        os.makedirs(self.folder, exist_ok=True)
+        if "://" in self.folder:
+            fs, root = pafs.FileSystem.from_uri(self.folder)
+        else:
+            fs, root = pafs.LocalFileSystem(), os.path.abspath(self.folder)
+        fs.create_dir(root, recursive=True)
         written = time.time_ns()
         table = pa.table({"field": list(self._pending), "value": list(self._pending.values()),
                           "written_ns": [written] * len(self._pending)})
-        pq.write_table(table, os.path.join(self.folder, f"part-{written}-{uuid.uuid4().hex}.parquet"))
+        pq.write_table(table, f"{root.rstrip('/')}/part-{written}-{uuid.uuid4().hex}.parquet", filesystem=fs)
         self._pending = {}
 
 
