@@ -113,6 +113,34 @@ def start_append(rows: DataFrame, table_dir: str, checkpoint: str,
     return _writer(rows, checkpoint, processing_time, mode="append").foreachBatch(each_batch).start()
 
 
+def start_dimension_enrich(facts: DataFrame, load_dimension, fact_key: str, dim_key: str,
+                           columns: list[str], table_dir: str, checkpoint: str,
+                           processing_time: str | None = None, default: str | None = "") -> StreamingQuery:
+    """Join each micro-batch of facts to the dimension as it is when the batch
+    runs (processing-time semantics): ``load_dimension()`` returns the current
+    dimension, e.g. ``current_versions`` of a versioned table, and is re-read
+    every batch, so an update affects only later facts.  Misses give
+    ``default`` in every added column (None keeps nulls)."""
+    from eventide.operators.joins import broadcast_if_small
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        dim = load_dimension().select(F.col(dim_key).alias("_dk"), *columns)
+        joined = batch.join(broadcast_if_small(dim), batch[fact_key] == F.col("_dk"), "left").drop("_dk")
+        if default is not None:
+            joined = joined.fillna({c: default for c in columns})
+        write_batch(joined, table_dir, batch_id)
+
+    return _writer(facts, checkpoint, processing_time).foreachBatch(each_batch).start()
+
+
+def current_versions(versions: DataFrame, key: str, valid_from: str, tie: str, now_ms: int) -> DataFrame:
+    """The version of each key in force at ``now_ms``: the greatest
+    (valid_from, tie) with valid_from <= now_ms."""
+    live = versions.filter(F.col(valid_from) <= F.lit(now_ms))
+    latest = F.max_by(F.struct(*[c for c in versions.columns if c != key]), F.struct(valid_from, tie))
+    return live.groupBy(key).agg(latest.alias("_v")).select(key, "_v.*")
+
+
 def start_row_change_archive(msgs: DataFrame, out_dir: str, checkpoint: str,
                              processing_time: str | None = "60 seconds",
                              max_records_per_file: int | None = None) -> StreamingQuery:

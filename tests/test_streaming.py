@@ -140,3 +140,31 @@ def test_stream_pairing_matches_batch_pairing(spark, scratch):
     want_pairs, want_status = simulate([(i, k, "L" if s == "small" else "R", t / 1000) for i, k, s, t in events[:-1]])
     assert pairs == want_pairs
     assert status == want_status
+
+
+def test_stream_enrichment_sees_dimension_updates(spark, scratch):
+    import time as _time
+
+    from eventide.streaming.jobs import current_versions, start_dimension_enrich
+    incoming, dims, table, chk = (os.path.join(scratch, x) for x in ("in", "dims", "table", "chk"))
+    schema = "event_id long, city_id int"
+    vschema = "version_id long, city_id int, city_name string, valid_ms long"
+    # Made-up city versions: the second version of city 1 arrives between batches.
+    spark.createDataFrame([(1, 1, "A", 0), (2, 2, "B", 0)], vschema).write.mode("overwrite").parquet(dims)
+
+    def load():
+        now = int(_time.time() * 1000)
+        return current_versions(spark.read.parquet(dims), "city_id", "valid_ms", "version_id", now)
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(incoming)
+        _run(start_dimension_enrich(stream, load, "city_id", "city_id", ["city_name"], table, chk))
+
+    spark.createDataFrame([(1, 1), (2, 2), (3, 9)], schema).coalesce(1).write.mode("append").parquet(incoming)
+    run()
+    spark.createDataFrame([(1, 1, "A", 0), (2, 2, "B", 0), (3, 1, "A2", 1)], vschema) \
+        .write.mode("overwrite").parquet(dims)
+    spark.createDataFrame([(4, 1)], schema).coalesce(1).write.mode("append").parquet(incoming)
+    run()
+    got = sorted((r["event_id"], r["city_name"]) for r in read_append_table(spark, table).collect())
+    assert got == [(1, "A"), (2, "B"), (3, ""), (4, "A2")]
