@@ -168,3 +168,36 @@ def test_stream_enrichment_sees_dimension_updates(spark, scratch):
     run()
     got = sorted((r["event_id"], r["city_name"]) for r in read_append_table(spark, table).collect())
     assert got == [(1, "A"), (2, "B"), (3, ""), (4, "A2")]
+
+
+def test_stream_rule_matching_matches_batch(spark, scratch):
+    from eventide.functions.actions import decode_actions
+    from eventide.plans.actions import dynamic_rule_matches
+    from eventide.streaming.rules import action_pairs, start_rule_matches
+    from eventide.streaming.sources import TOPIC_MSG_SCHEMA
+    from tests import tables
+    data, incoming, table, chk = (os.path.join(scratch, x) for x in ("data", "in", "table", "chk"))
+    os.makedirs(data)
+    # Made-up actions of three users in arrival order and two rules.
+    records = [(1, "order"), (2, "login"), (1, "pay"), (2, "logout"), (3, "cart"), (3, "buy"),
+               (1, "login"), (1, "logout"), (2, "cart"), (2, "buy")]
+    tables.actions(spark, data, records)
+    tables.write(spark, data, "action_rules",
+                 [(1, "login", "logout", tables.at(-5)), (2, "order", "pay", tables.at(1.5)),
+                  (3, "cart", "buy", tables.at(4.5))],
+                 "rule_id long, first_action string, second_action string, published_at timestamp")
+    msgs = spark.read.parquet(os.path.join(data, "action_msgs.parquet"))
+    rules_path = os.path.join(data, "action_rules.parquet")
+    for lo, hi in ((0, 4), (4, 10)):
+        msgs.filter((F.col("msg_offset") >= lo) & (F.col("msg_offset") < hi)).coalesce(1) \
+            .write.mode("append").parquet(incoming)
+        stream = spark.readStream.schema(TOPIC_MSG_SCHEMA).parquet(incoming)
+        pairs = action_pairs(decode_actions(stream, keep=("topic_partition", "msg_offset", "broker_ts")))
+        _run(start_rule_matches(pairs, lambda: spark.read.parquet(rules_path), table, chk))
+    got = sorted(tuple(r) for r in read_append_table(spark, table)
+                 .select("topic_partition", "msg_offset", "user_id", "rule_id").collect())
+    want = sorted(tuple(r) for r in dynamic_rule_matches(spark, data).collect())
+    # (order, pay) at 2 s, (cart, buy) at 5 s and 9 s match; (login, logout)
+    # at 3 s and 7 s do not, because only the newest rule applies.
+    assert got == want
+    assert [r[1] for r in want] == [2, 5, 9]
