@@ -201,3 +201,38 @@ def test_stream_rule_matching_matches_batch(spark, scratch):
     # at 3 s and 7 s do not, because only the newest rule applies.
     assert got == want
     assert [r[1] for r in want] == [2, 5, 9]
+
+
+def test_stream_asof_join_matches_batch(spark, scratch):
+    from eventide.operators.joins import asof_join
+    from eventide.streaming.asof import asof_stream, tagged_union
+    from eventide.streaming.jobs import start_append
+    fin, vin, table, chk = (os.path.join(scratch, x) for x in ("facts", "versions", "table", "chk"))
+    fschema = "event_id long, city_id int, event_ms long"
+    vschema = "version_id long, city_id int, city_name string, valid_ms long"
+    # Made-up facts and versions; the version valid from 10 s reaches the
+    # stream after a fact at 12 s, within the 5-second delay; two versions
+    # share a start; the last fact only moves the watermark.
+    t0 = 1_709_251_200_000
+    parts = [
+        ([(1, 1, t0 + 1000), (2, 2, t0 + 2000), (3, 1, t0 + 12000)], [(1, 1, "A", t0), (2, 2, "B", t0)]),
+        ([(4, 2, t0 + 15000), (5, 1, t0 + 9000)],
+         [(3, 1, "A2", t0 + 10000), (4, 2, "B2", t0 + 15000), (5, 2, "B3", t0 + 15000)]),
+        ([(6, 3, t0 + 16000), (7, 1, t0 + 100000)], []),
+    ]
+    for facts, versions in parts:
+        spark.createDataFrame(facts, fschema).coalesce(1).write.mode("append").parquet(fin)
+        spark.createDataFrame(versions or [(0, -1, None, -1)], vschema).coalesce(1).write.mode("append").parquet(vin)
+        f = spark.readStream.schema(fschema).parquet(fin)
+        v = spark.readStream.schema(vschema).parquet(vin).filter(F.col("city_id") >= 0)
+        tagged = tagged_union(f, v, "city_id", "event_ms", "event_id", "city_id", "valid_ms", "version_id",
+                              "city_name")
+        _run(start_append(asof_stream(tagged, "5 seconds"), table, chk))
+    got = {r["fact_id"]: (r["version_id"], r["value"]) for r in read_append_table(spark, table).collect()}
+    allf = spark.createDataFrame([x for p in parts for x in p[0]], fschema)
+    allv = spark.createDataFrame([x for p in parts for x in p[1]], vschema)
+    batch = asof_join(allf, "city_id", F.col("event_ms"), allv, "city_id", "valid_ms", "version_id",
+                      ["city_name"], how="left")
+    want = {r["event_id"]: (r["version_id"], r["city_name"]) for r in batch.collect() if r["event_id"] != 7}
+    assert got == want
+    assert got[3] == (3, "A2") and got[4] == (5, "B3") and got[6] == (None, None)
