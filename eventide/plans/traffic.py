@@ -437,10 +437,11 @@ def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_traffic_by_region(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the routed lines with one output folder per route
-    (``route=<name>``) in one pass, and return what was written."""
+    (``route=<name>``) in one pass, and return what was written.  ``out_dir``
+    must not exist yet; by default a new folder under the checkpoint root."""
     from eventide.session import scratch_dir
-    out = out_dir or scratch_dir(spark, "routes")
-    route_traffic(spark, data_dir).write.mode("overwrite").partitionBy("route").parquet(out)
+    out = out_dir or f"{scratch_dir(spark, 'routes')}/routes"
+    route_traffic(spark, data_dir).write.partitionBy("route").parquet(out)
     back = spark.read.parquet(out)
     return back.select("line_id", F.col("route").cast("string"), "province", "city", "bytes")
 
@@ -489,12 +490,11 @@ def domain_totals_text(spark: SparkSession, data_dir: str, label: str = "traffic
 
 def labelled_line_sink(spark: SparkSession, data_dir: str, label: str = "traffic", files: int = 4,
                        out_dir: str | None = None) -> DataFrame:
-    """Write the labelled per-domain lines as ``files`` text files and
-    return the lines read back (domain recovered from the text)."""
+    """Write the labelled per-domain lines as ``files`` text files into a new
+    folder and return the lines read back (domain recovered from the text)."""
     from eventide.session import scratch_dir
-    out = out_dir or scratch_dir(spark, "labelled")
-    domain_totals_text(spark, data_dir, label).select("text").repartition(files) \
-        .write.mode("overwrite").text(out)
+    out = out_dir or f"{scratch_dir(spark, 'labelled')}/lines"
+    domain_totals_text(spark, data_dir, label).select("text").repartition(files).write.text(out)
     back = spark.read.text(out).withColumnRenamed("value", "text")
     prefix_len = len(label) + 2
     body = F.substring(F.col("text"), prefix_len + 1, 1 << 30)
@@ -538,8 +538,8 @@ def enrich_traffic_owner(spark: SparkSession, data_dir: str, store_dir: str | No
     written once; tasks read it through ``ParquetKeyStore``."""
     from eventide.operators.lookup import ParquetKeyStore, cached_lookup
     from eventide.session import scratch_dir
-    store = store_dir or scratch_dir(spark, "owners")
-    _owners_first(spark, data_dir, "first").write.mode("overwrite").parquet(store)
+    store = store_dir or f"{scratch_dir(spark, 'owners')}/store"
+    _owners_first(spark, data_dir, "first").write.parquet(store)
     t = valid_lines(spark, data_dir, ["event_ms", "domain", "province", "bytes"])
     out = cached_lookup(t, "domain", "owner_id", lambda: ParquetKeyStore(store, "domain", "user_id"),
                         capacity=100_000, ttl_s=float("inf"))

@@ -1,7 +1,7 @@
 """Structured Streaming jobs and sinks.
 
-Sinks write each micro-batch into its own ``batch_id=N`` folder with
-overwrite, so a micro-batch replayed after a failure replaces its own output
-instead of adding to it; together with the checkpointed source offsets this
-gives each input row exactly one effect.
+Sinks write each micro-batch into its own ``batch_id=N`` folder and skip a
+batch whose folder is already committed, so a micro-batch replayed after a
+failure adds nothing; together with the checkpointed source offsets this
+gives each input row exactly one effect.  Sinks never delete files.
 """

@@ -1,6 +1,6 @@
 """Idempotent micro-batch sinks.
 
-* append table: each batch's rows under ``batch_id=N``;
+* append table: each batch's rows under ``batch_id=N`` (written once);
 * keyed upsert table: each batch's changed keys with their new values under
   ``batch_id=N``; a reader takes, per key, the row of the highest batch;
 * key-value hash: last write per field wins, written from executors through
@@ -20,15 +20,26 @@ from pyspark.sql import functions as F
 from eventide.session import ship_package_code
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Replace this batch's folder of ``table_dir`` with ``df``."""
-    df.write.mode("overwrite").format(fmt).save(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+    """Write this micro-batch's rows to its own ``batch_id=N`` folder.
+
+    A batch whose folder is already committed (``_SUCCESS`` written at job
+    commit) is a replay after a restart and is skipped, so replays add
+    nothing and nothing is ever deleted."""
+    target = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
+    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("append").format(fmt).save(target)
 
 
 def _has_data(spark: SparkSession, table_dir: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+    return _exists(spark, table_dir)
 
 
 def read_append_table(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
@@ -50,8 +61,9 @@ def read_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str])
 
 def compact_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str],
                          out_dir: str) -> None:
-    """Write the latest row per key as a single snapshot table to ``out_dir``."""
-    read_upsert_table(spark, table_dir, keys).write.mode("overwrite").parquet(out_dir)
+    """Write the latest row per key as a single snapshot table to a new
+    folder ``out_dir`` (an existing folder is an error, never replaced)."""
+    read_upsert_table(spark, table_dir, keys).write.parquet(out_dir)
 
 
 # ---------------------------------------------------------------- key-value hash

@@ -40,7 +40,8 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     batch = spark.createDataFrame([("x", 1)], "word string, cnt long")
     write_batch(batch, table, 0)
     write_batch(spark.createDataFrame([("x", 2)], "word string, cnt long"), table, 1)
-    write_batch(spark.createDataFrame([("x", 2)], "word string, cnt long"), table, 1)
+    # A replay of committed batch 1 is skipped, whatever it carries.
+    write_batch(spark.createDataFrame([("x", 99), ("y", 1)], "word string, cnt long"), table, 1)
     assert [tuple(r) for r in read_upsert_table(spark, table, ["word"]).collect()] == [("x", 2)]
 
 
