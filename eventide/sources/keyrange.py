@@ -53,8 +53,8 @@ class KeyRangeReader(DataSourceReader):
         if partition.hi is not None:
             upper = field < partition.hi
             cond = upper if cond is None else cond & upper
-        if partition.with_nulls:
-            cond = field.is_null() if cond is None else cond | field.is_null()
+        if partition.with_nulls and cond is not None:
+            cond = cond | field.is_null()
         names = [f.name for f in self.schema.fields]
         table = ds.dataset(self.path, format="parquet").to_table(columns=names, filter=cond)
         yield from table.to_batches()
