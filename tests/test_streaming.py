@@ -237,3 +237,12 @@ def test_stream_asof_join_matches_batch(spark, scratch):
     want = {r["event_id"]: (r["version_id"], r["city_name"]) for r in batch.collect() if r["event_id"] != 7}
     assert got == want
     assert got[3] == (3, "A2") and got[4] == (5, "B3") and got[6] == (None, None)
+
+
+def test_compaction_keeps_the_latest_row_per_key(spark, scratch):
+    from eventide.streaming.sinks import compact_upsert_table
+    table, snap = os.path.join(scratch, "t"), os.path.join(scratch, "snapshot")
+    write_batch(spark.createDataFrame([("x", 1), ("y", 5)], "word string, cnt long"), table, 0)
+    write_batch(spark.createDataFrame([("x", 3)], "word string, cnt long"), table, 1)
+    compact_upsert_table(spark, table, ["word"], snap)
+    assert sorted(tuple(r) for r in spark.read.parquet(snap).collect()) == [("x", 3), ("y", 5)]
