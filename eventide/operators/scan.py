@@ -68,8 +68,10 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 
 
 def plan_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -> Column | None:
-    """A bucket expression over ``order_col`` (timestamp or number) sized so
-    that one bucket holds about ``target_rows`` rows of the whole table.
+    """A bucket expression over ``order_col`` (timestamp or number): equal
+    slices of its range, as many as the table has ``target_rows`` chunks, so
+    a bucket holds about ``target_rows`` rows when rows spread evenly over
+    the ordering (a burst puts more rows into its slices).
 
     Even if a single key owned every row of a bucket, its task would stay
     near ``target_rows``.  Costs one aggregate over the ordering column.
