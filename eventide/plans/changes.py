@@ -112,7 +112,7 @@ def change_volume_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANGE_VOLUME_BY_TABLE_SQL = """WITH j AS (SELECT broker_ts, TRY_CAST(payload AS JSON) AS j FROM change_msgs)
-SELECT date_trunc('hour', broker_ts) AS hour_start, json_extract_string(j, '$.tableName') AS table_name,
+SELECT date_trunc('hour', broker_ts AT TIME ZONE 'UTC') AS hour_start, json_extract_string(j, '$.tableName') AS table_name,
        json_extract_string(j, '$.changeType') AS change_type, count(*) AS messages
 FROM j WHERE j IS NOT NULL GROUP BY ALL"""
 
