@@ -67,11 +67,16 @@ BUCKET_ROWS_CONF = "eventide.scan.bucketRows"
 DEFAULT_BUCKET_ROWS = 2_000_000
 
 
+# Buckets are sized for this many times the mean density of rows along the
+# ordering, so a burst of up to that factor still fits a bucket's target.
+BURST_MARGIN = 4
+
+
 def plan_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -> Column | None:
     """A bucket expression over ``order_col`` (timestamp or number): equal
-    slices of its range, as many as the table has ``target_rows`` chunks, so
-    a bucket holds about ``target_rows`` rows when rows spread evenly over
-    the ordering (a burst puts more rows into its slices).
+    slices of its range, ``BURST_MARGIN`` times as many as the table has
+    ``target_rows`` chunks, so a bucket stays within ``target_rows`` unless a
+    burst is denser than that margin over the average.
 
     Even if a single key owned every row of a bucket, its task would stay
     near ``target_rows``.  Costs one aggregate over the ordering column.
@@ -88,7 +93,7 @@ def plan_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n or lo is None or n <= target_rows:
         return None
-    buckets = -(-n // target_rows)
+    buckets = -(-n // target_rows) * BURST_MARGIN
     width = max(1, -(-(hi - lo + 1) // buckets))
     return F.floor((as_num - F.lit(lo)) / F.lit(width)).cast("bigint")
 
