@@ -67,19 +67,29 @@ BUCKET_ROWS_CONF = "eventide.scan.bucketRows"
 DEFAULT_BUCKET_ROWS = 2_000_000
 
 
-# Buckets are sized for this many times the mean density of rows along the
-# ordering, so a burst of up to that factor still fits a bucket's target.
+# Most histogram cells whose counts reach the driver when planning buckets.
+MAX_FINE_SLICES = 65_536
+# Cells per wanted bucket: below this resolution the histogram cannot place
+# bucket bounds finely enough, and equal slices are used instead.
+CELLS_PER_BUCKET = 8
+# Equal slices are sized for this many times the mean row density, so a
+# burst of up to that factor still fits a bucket's target.
 BURST_MARGIN = 4
 
 
 def plan_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -> Column | None:
-    """A bucket expression over ``order_col`` (timestamp or number): equal
-    slices of its range, ``BURST_MARGIN`` times as many as the table has
-    ``target_rows`` chunks, so a bucket stays within ``target_rows`` unless a
-    burst is denser than that margin over the average.
-
-    Even if a single key owned every row of a bucket, its task would stay
-    near ``target_rows``.  Costs one aggregate over the ordering column.
+    """A bucket expression over ``order_col`` (timestamp or number) whose
+    buckets each hold about ``target_rows`` rows of the whole table.
+
+    While few buckets are needed, the ordering's range is cut into at most
+    ``MAX_FINE_SLICES`` equal cells; a histogram of rows per cell (one
+    aggregate, a bounded number of counts) is cut into consecutive runs of
+    about ``target_rows`` rows, so bursts get narrow buckets and quiet spells
+    wide ones; the bucket of a value is a lookup in a constant array, O(1)
+    per row.  When more buckets are needed than the histogram can place
+    (very large tables), buckets are equal slices sized for
+    ``BURST_MARGIN`` times the mean density.  Even if a single key owned
+    every row of a bucket, its task would stay near ``target_rows``.
     Returns None when the whole table fits one bucket.  ``target_rows``
     defaults to the session setting ``eventide.scan.bucketRows``.
     """
@@ -93,9 +103,29 @@ def plan_bucket(df: DataFrame, order_col: str, target_rows: int | None = None) -
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n or lo is None or n <= target_rows:
         return None
-    buckets = -(-n // target_rows) * BURST_MARGIN
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    return F.floor((as_num - F.lit(lo)) / F.lit(width)).cast("bigint")
+    span = hi - lo + 1
+    needed = -(-n // target_rows)
+    if needed * CELLS_PER_BUCKET > MAX_FINE_SLICES:
+        width = max(1, -(-span // (needed * BURST_MARGIN)))
+        return F.floor((as_num - F.lit(lo)) / F.lit(width)).cast("bigint")
+    width = -(-span // min(MAX_FINE_SLICES, span))
+    slices = -(-span // width)
+    slice_of = F.least(F.greatest(F.floor((as_num - F.lit(lo)) / F.lit(width)), F.lit(0)),
+                       F.lit(slices - 1)).cast("int")
+    counts = [0] * slices
+    for r in df.groupBy(slice_of.alias("s")).count().collect():
+        if r["s"] is not None:
+            counts[r["s"]] = r["count"]
+    mapping, bucket, filled = [], 0, 0
+    for c in counts:
+        if filled and filled + c > target_rows:
+            bucket, filled = bucket + 1, 0
+        mapping.append(bucket)
+        filled += c
+    if bucket == 0:
+        return None
+    table = F.split(F.lit(",".join(map(str, mapping))), ",").cast("array<bigint>")
+    return F.element_at(table, slice_of + 1)
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],

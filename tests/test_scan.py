@@ -70,3 +70,24 @@ def test_peer_rows_share_a_value(spark):
     df = spark.createDataFrame([("x", 1), ("x", 1), ("x", 2)], "k string, o int")
     r = running_aggregate(df, ["k"], ["o"], {"n": ("count", F.lit(1))}, F.col("o"), peers=True)
     assert sorted(x["n"] for x in r.collect()) == [2, 2, 3]
+
+
+def test_buckets_follow_density(spark):
+    from eventide.operators.scan import plan_bucket
+    # Made-up times: a dense burst of 3,000 rows over two minutes, then
+    # 1,000 rows spread over a day (times in milliseconds).
+    rows = [(i, 1_000_000 + i * 40) for i in range(3000)] + [(3000 + i, 2_000_000 + i * 86_400) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id long, t long")
+    bucket = plan_bucket(df, "t", target_rows=500)
+    sizes = [r["count"] for r in df.groupBy(bucket.alias("b")).count().collect()]
+    assert max(sizes) <= 1000 and len(sizes) >= 6
+    ordered = df.select("t", bucket.alias("b")).orderBy("t").collect()
+    assert all(a["b"] <= b["b"] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_equal_slices_when_many_buckets_are_needed(spark):
+    from eventide.operators import scan
+    df = spark.range(0, 20_000).withColumnRenamed("id", "t")
+    bucket = scan.plan_bucket(df, "t", target_rows=2)
+    counts = [r["count"] for r in df.groupBy(bucket.alias("b")).count().collect()]
+    assert max(counts) <= 2
