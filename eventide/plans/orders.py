@@ -59,9 +59,13 @@ def order_city_async_lookup(spark: SparkSession, data_dir: str, in_flight: int =
                             timeout_s: float = 1.0) -> DataFrame:
     """City name per order with at most ``in_flight`` concurrent store
     requests per task and a ``timeout_s`` limit; rows in arrival order."""
-    o = _orders(spark, data_dir).select("event_id", "city_id", "arrival_ts")
+    # Sort the scan, not the lookup's output: a global sort samples its
+    # input, which would send every store request twice.  The lookup keeps
+    # row order within each range-sorted partition, so output stays in
+    # arrival order.
+    o = _orders(spark, data_dir).select("event_id", "city_id", "arrival_ts").orderBy("arrival_ts", "event_id")
     out = bounded_async_lookup(o, "city_id", "city_name", _city_store(data_dir), in_flight, timeout_s)
-    return out.orderBy("arrival_ts", "event_id").select("event_id", "city_id", "city_name")
+    return out.select("event_id", "city_id", "city_name")
 
 
 ORDER_CITY_ASYNC_LOOKUP_SQL = ORDER_CITY_STATIC_SQL

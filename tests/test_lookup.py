@@ -58,3 +58,12 @@ def test_slow_lookups_time_out_to_the_default(spark):
     assert {r["name"] for r in out.collect()} == {""}
     fast = bounded_async_lookup(df, "k", "name", lambda: DictStore({1: "a", 2: "b"}), in_flight=2, timeout_s=1)
     assert sorted(r["name"] for r in fast.collect()) == ["a", "b"]
+
+
+def test_async_lookup_job_keeps_arrival_order(spark, small_dir):
+    import os
+    from eventide.plans.orders import order_city_async_lookup
+    got = [r["event_id"] for r in order_city_async_lookup(spark, small_dir).collect()]
+    o = spark.read.parquet(os.path.join(small_dir, "order_events.parquet"))
+    want = [r["event_id"] for r in o.orderBy("arrival_ts", "event_id").select("event_id").collect()]
+    assert got == want
