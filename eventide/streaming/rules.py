@@ -56,7 +56,11 @@ def start_rule_matches(pairs: DataFrame, load_rules: Callable[[], DataFrame], ta
     user_id, rule_id) to ``table_dir``; rules are re-read every batch."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # The matcher reads the batch twice; keep it so the stateful step
+        # producing it runs once per micro-batch.
+        batch = batch.persist()
         write_batch(match_active_rules(batch, load_rules()), table_dir, batch_id)
+        batch.unpersist()
 
     w = pairs.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
