@@ -1,15 +1,20 @@
 """Queries that apply the text operators to the tables of a data folder.
 
-Each takes a session and the folder and covers whole tables; what it returns
-identifies documents and summarises texts instead of repeating them.
+Each takes a session and the folder, covers whole tables, and names every row
+by its id.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, mixing, sharding, simhash, toxicity
+from eventide.llm import (chat, decontamination, html, language_model, lines, mixing, quality, sharding, simhash,
+                          toxicity)
+from eventide.session import ship_package_code
 from eventide.sources.tables import read_table
 
 # SimHash shingles, in words.
@@ -21,6 +26,11 @@ def in_fold(folds: int, remainder: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == remainder
 
 
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html.extract_text(read_table(spark, data_dir, "pages"))
+
+
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The classifier, trained without the held-out fifth of the documents."""
     return toxicity.fit(documents, labels.where(~in_fold(5, 0)))
@@ -41,6 +51,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judged(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model trained without the
+    held-out seventh."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language_model.fit(documents.where(~in_fold(7, 2)))
+    return language_model.score_documents(documents, model).select(
+        "doc_id", F.coalesce(in_fold(7, 2), F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats all conversations and digests what the formatted strings hold: the
+    turns read back from them, and the assistant texts under the loss mask."""
+    ship_package_code()
+
+    @F.pandas_udf("n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+    def digests(formatted: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = []
+        digest = lambda text: hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+        for whole, begin, end in zip(formatted, starts, ends):
+            turns = chat.read_back(whole)
+            loss = "".join(chat.unescape(whole[a:b]) for (role, _), a, b in zip(turns, begin, end) if role == "assistant")
+            rows.append((len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss),
+                         digest(loss), len(whole)))
+        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    made = chat.format_conversations(conversations)
+    return made.select("conv_id", digests("formatted", "text_starts", "text_ends").alias("d"),
+                       "rewrites_history").select("conv_id", "d.*", "rewrites_history")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat benchmark items, and how much of them."""
     found = decontamination.find_overlaps(read_table(spark, data_dir, "documents"),
@@ -65,3 +112,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS).select(
         "doc_id", simhash.hexadecimal(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier one."""
+    return lines.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "text", "removed_chunks")
