@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored, utf8
+from eventide.llm.tables import hashed_sample, stored, utf8
 from eventide.session import ship_package_code
 
 STATES = 8
@@ -56,17 +56,17 @@ def class_of(word: bytes) -> int:
 
 class Vocabulary(dict):
     """Word -> emission row.  The first rows are the frequent words, then come
-    the classes."""
+    the classes, which are worked out for each word anew."""
 
     def __init__(self, words: list[bytes]):
         super().__init__((w, i) for i, w in enumerate(words))
         self.frequent = len(words)
 
+    def __missing__(self, word: bytes) -> int:
+        return self.frequent + class_of(word)
+
     def rows(self, words: list[bytes]) -> np.ndarray:
-        found = np.fromiter((self.get(w, -1) for w in words), np.int64, len(words))
-        for at in np.flatnonzero(found < 0).tolist():
-            found[at] = self.frequent + class_of(words[at])
-        return found
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 @dataclass
@@ -258,14 +258,31 @@ def _expected_counts(texts: DataFrame, frequent: list[bytes], model: HiddenMarko
     return Expected(table[-1], table[size:-1], table[:size])
 
 
+def _most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """Up to ``most`` words with their counts: the end token, then the most frequent
+    ones.  Counts are first tallied on a logarithmic scale; words from the highest
+    steps that fit are read, so no more than those reach the driver."""
+    step = F.floor(F.log2("n") * 16)
+    tally = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    least, total = None, 1
+    for r in tally:
+        total += r["count"]
+        if total > most:
+            break
+        least = r["step"]
+    wanted = F.col("word") == F.lit(END)
+    rows = counts.where(wanted if least is None else wanted | (step >= least)).collect()
+    return sorted(((bytes(r["word"]), r["n"]) for r in rows), key=lambda r: (r[0] != END, -r[1], r[0]))
+
+
 def fit(documents: DataFrame, frequent_words: int = FREQUENT_WORDS, passes: int = PASSES) -> LanguageModel:
     """Train on every row of ``documents``; a null text counts as empty."""
     ship_package_code()
     texts = documents.select("doc_id", utf8("text").alias("text"))
     counts = stored(count_tokens(texts))
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy((F.col("word") == F.lit(END)).desc(), F.col("n").desc(), "word").limit(frequent_words).collect()
-    frequent, frequent_counts = [bytes(r["word"]) for r in top], np.array([r["n"] for r in top], np.float64)
+    top = _most_frequent(counts, frequent_words)
+    frequent, frequent_counts = [w for w, _ in top], np.array([n for _, n in top], np.float64)
     mass = np.zeros(CLASSES)
     ending = F.pmod(F.crc32(F.expr("substring(word, -2)")), F.lit(CLASSES))
     for r in counts.groupBy(ending.alias("c")).agg(F.sum(F.col("n") + 1).alias("mass")).collect():
@@ -276,8 +293,9 @@ def fit(documents: DataFrame, frequent_words: int = FREQUENT_WORDS, passes: int
     overall = np.concatenate([frequent_counts, mass])
     overall /= overall.sum()
 
-    sample = (texts.where(F.length("text") <= SAMPLE_TEXT_BYTES)
-              .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).toPandas()["text"])
+    texts_in_all = int(frequent_counts[0]) if frequent else 0
+    sample = hashed_sample(texts.where(F.length("text") <= SAMPLE_TEXT_BYTES), texts_in_all, SAMPLE_DOCUMENTS,
+                           "doc_id", "text").toPandas()["text"]
     vocabulary = Vocabulary(frequent)
     model = starting_model([vocabulary.rows(tokens(t)) for t in sample], overall)
     for _ in range(passes if train_tokens else 0):

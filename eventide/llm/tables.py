@@ -48,3 +48,12 @@ def place_slice(place: Column, rows: int) -> Column:
     20,000 of ``rows`` in each and never fewer than 64 slices."""
     bits = max(6, min(30, (rows // 20_000).bit_length()))
     return F.shiftright(place, 64 - bits)
+
+
+def hashed_sample(df: DataFrame, rows: int, most: int, *key: str) -> DataFrame:
+    """About ``most`` of the ``rows`` rows of ``df``, never more, chosen by a hash of
+    ``key``.  Other rows are left out where they lie, so what meets in one place
+    does not grow with the table."""
+    place = F.pmod(F.xxhash64(F.lit(29), *key), F.lit(1 << 40))
+    near = df if rows <= most else df.where(place < int((1 << 40) * most / rows))
+    return near.orderBy(place, *key).limit(most)

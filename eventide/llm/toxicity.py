@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import free_name, utf8
+from eventide.llm.tables import free_name, hashed_sample, utf8
 from eventide.session import ship_package_code
 
 WIDTHS = (1, 2, 3)
@@ -239,9 +239,9 @@ def fit(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_
     back.  Rows without an id or a label teach nothing; if labels repeat for an
     id, one toxic label is enough.  Texts above ``sample_text_bytes`` are left
     out of the sample (they are scored like all others)."""
-    chosen = (labels.where("doc_id is not null and toxic is not null")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents))
+    labelled = (labels.where("doc_id is not null and toxic is not null")
+                .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    chosen = hashed_sample(labelled, labelled.count(), sample_documents, "doc_id")
     sample = (documents.select("doc_id", "lang", utf8("text").alias("text"))
               .where(F.length("text") <= sample_text_bytes)
               .join(F.broadcast(chosen), "doc_id")
