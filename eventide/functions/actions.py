@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.json import strict_json
 from eventide.functions.numbers import strict_long
 from eventide.functions.rows import rows_where
 
@@ -26,22 +27,25 @@ ACTION_SCHEMA = T.StructType([
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
-# Lookahead that holds when the rest of the text has balanced string quotes,
-# i.e. the current position is outside any JSON string literal.
-_OUTSIDE_STRING = r'(?=(?:(?:[^"\\]|\\.)*"(?:[^"\\]|\\.)*")*(?:[^"\\]|\\.)*$)'
+# Text up to the next colon or comma outside of string literals.  Nothing is
+# tried twice, so long values cost time in proportion to their length.
+_SEPARATOR = r'([^",:]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^",:]*+)*+)([,:])'
 
 
 def spaced_json(text: Column) -> Column:
     """Compact JSON text with the usual separators restored (", " between
     members and ": " after keys), as it is written in the messages."""
-    spaced = F.regexp_replace(text, ":" + _OUTSIDE_STRING, ": ")
-    return F.regexp_replace(spaced, "," + _OUTSIDE_STRING, ", ")
+    return F.regexp_replace(text, _SEPARATOR, "$1$2 ")
 
 
-def props_text(props: Column) -> Column:
-    """Map values as text; nested objects and arrays keep their JSON text."""
-    return F.transform_values(props, lambda _, v: F.when(
-        v.startswith("{") | v.startswith("["), spaced_json(v)).otherwise(v))
+def props_text(props: Column, kinds: Column) -> Column:
+    """Map values as text; values that are objects or arrays keep their JSON text.
+    ``kinds`` holds the same map as variants, which tell text from structure."""
+    def is_nested(key: Column) -> Column:
+        kind = F.schema_of_variant(F.try_element_at(kinds, key))
+        return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+
+    return F.transform_values(props, lambda k, v: F.when(is_nested(k), spaced_json(v)).otherwise(v))
 
 
 def with_decoded_actions(msgs: DataFrame, keep=("topic_partition", "msg_offset"),
@@ -50,12 +54,13 @@ def with_decoded_actions(msgs: DataFrame, keep=("topic_partition", "msg_offset")
     The JSON is parsed once per message."""
     keep = list(keep)
     schema = ACTION_SCHEMA if with_props else T.StructType(ACTION_SCHEMA.fields[:3])
-    doc = msgs.select(*keep, F.from_json("payload", schema).alias("_doc"))
+    doc = msgs.select(*keep, strict_json(F.col("payload"), schema.simpleString()).alias("_doc"), *(
+        [F.from_json("payload", "struct<props: map<string, variant>>")["props"].alias("_kinds")] if with_props else []))
     user_id = strict_long(F.col("_doc.user_id"))
     log_time = F.when(F.col("_doc.log_time").between(INT_MIN, INT_MAX), F.col("_doc.log_time").cast("int"))
     typed = doc.select(*keep, user_id.alias("user_id"), F.col("_doc.action").alias("action"),
                        log_time.alias("log_time"),
-                       *([props_text(F.col("_doc.props")).alias("props")] if with_props else []))
+                       *([props_text(F.col("_doc.props"), F.col("_kinds")).alias("props")] if with_props else []))
     valid = F.col("user_id").isNotNull() & F.col("action").isNotNull() & F.col("log_time").isNotNull()
     return typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 

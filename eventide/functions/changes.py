@@ -42,11 +42,6 @@ ROW_CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def is_json(payload: Column) -> Column:
-    """True when the text parses as one JSON document."""
-    return F.try_parse_json(payload).isNotNull()
-
-
 def last_new_value(changes: Column, column_name: str) -> Column:
     """``newValue`` of the last entry for ``column_name`` (null when absent)."""
     hits = F.filter(changes, lambda c: c["columnName"] == F.lit(column_name))

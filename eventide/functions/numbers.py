@@ -37,9 +37,14 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int"))
 
 
+# First and last millisecond of the years 1 to 9999.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def utc_date_of_ms(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of epoch milliseconds; null beyond the years 1 to 9999."""
+    day = F.floor(F.when(ms.between(_FIRST_MS, _LAST_MS), ms) / F.lit(86_400_000))
+    return F.date_from_unix_date(day.cast("int"))
 
 
 def utc_hour_start(ts: Column) -> Column:

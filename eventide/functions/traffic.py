@@ -3,7 +3,8 @@
 A line is ``event_ms,domain,province,city,bytes,user_id,client_ip,longitude,
 latitude``.  Fields are split on every comma (trailing empty fields count),
 trimmed of spaces, and fields after the ninth are ignored.  A line is valid
-when it has at least nine fields, ``event_ms`` and ``bytes`` are integers
+when it has at least nine fields, ``event_ms`` is an integer from 0 to
+``LATEST_MS`` (a time in other units is beyond it), ``bytes`` is an integer
 >= 0, ``user_id`` is an integer and the domain is not empty.  Domains are
 lower-cased so that case variants are one domain.
 
@@ -24,6 +25,9 @@ from eventide.functions.rows import rows_where
 PARSED_COLUMNS = ("event_ms", "domain", "province", "city", "bytes", "user_id",
                   "client_ip", "longitude", "latitude")
 
+# Largest event time accepted, in epoch milliseconds (the year 9892).
+LATEST_MS = 250_000_000_000_000
+
 # Position of each field in the line.
 _POSITION = {name: i for i, name in enumerate(PARSED_COLUMNS)}
 _TYPED = {
@@ -46,7 +50,7 @@ def with_parsed_traffic(lines: DataFrame, fields: Sequence[str] = PARSED_COLUMNS
         F.trim(F.get(F.col("_parts"), _POSITION[f])).alias(f"_t_{f}") for f in needed])
     typed = trimmed.select(*keep, "_n", *[
         _TYPED.get(f, lambda c: c)(F.col(f"_t_{f}")).alias(f) for f in needed])
-    valid = ((F.col("_n") >= 9) & (F.col("event_ms") >= 0) & (F.col("bytes") >= 0)
+    valid = ((F.col("_n") >= 9) & F.col("event_ms").between(0, LATEST_MS) & (F.col("bytes") >= 0)
              & F.col("user_id").isNotNull() & (F.length("domain") > 0))
     return typed.select(*keep, *fields, F.coalesce(valid, F.lit(False)).alias("valid"))
 

@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from eventide.operators.scan import plan_bucket, running_aggregate
-
 # Largest side, in rows, that is replicated to every task.
 DEFAULT_BROADCAST_ROWS = 500_000
 
@@ -87,48 +85,36 @@ def version_intervals(versions: DataFrame, key: str, valid_from: str, tie: str,
 
 def asof_join(facts: DataFrame, fact_key: str, fact_time: Column, versions: DataFrame,
               key: str, valid_from: str, tie: str, payload: Sequence[str],
-              how: str = "inner",
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              how: str = "inner", slices: int | None = None) -> DataFrame:
     """Attach to each fact the version of the same key with the greatest
     (``valid_from``, ``tie``) among those with ``valid_from <= fact_time``.
 
-    Small version tables are broadcast as intervals and probed by key, so the
-    fact side is never shuffled.  Larger ones go through a union of facts and
-    versions with a bucketed running maximum per key, which stays parallel
-    when one key is hot.  ``how`` is ``inner`` or ``left``; adds ``tie`` and
-    ``payload`` columns.
+    Versions become validity intervals, cut into slices of time.  The join is on
+    key and slice, so a fact meets only the versions of its key in its slice,
+    however long the history is; there are as many slices as a key has versions
+    on average.  ``how`` is ``inner`` or ``left``; adds ``tie`` and ``payload``
+    columns.
     """
-    if has_at_most(versions, max_broadcast_rows):
-        iv = version_intervals(versions, key, valid_from, tie, payload)
-        side = F.broadcast(iv.select(F.col(key).alias("_vk"), F.col(valid_from).alias("_vfrom"),
-                                     F.col("_valid_to").alias("_vto"),
-                                     *[F.col(c).alias(f"_v_{c}") for c in [tie, *payload]]))
-        probe = facts.withColumn("_ft", fact_time)
-        cond = ((probe[fact_key] == side["_vk"]) & (side["_vfrom"] <= probe["_ft"])
-                & (side["_vto"].isNull() | (probe["_ft"] < side["_vto"])))
-        joined = probe.join(side, cond, how)
-        for c in [tie, *payload]:
-            joined = joined.withColumnRenamed(f"_v_{c}", c)
-        return joined.drop("_vk", "_vfrom", "_vto", "_ft")
-
-    # Union form: versions sort before facts at equal time; the running
-    # maximum of (valid_from, tie, payload) is the current version.
-    fact_cols = facts.columns
-    f = facts.select(*fact_cols, F.col(fact_key).alias("_k"), fact_time.alias("_t"),
-                     F.lit(1).alias("_side"), F.lit(None).alias("_ver"))
-    ver_struct = F.struct(F.col(valid_from).alias("_from"), F.col(tie).alias("_tie"),
-                          *[F.col(c).alias(c) for c in payload])
-    v = versions.select(*[F.lit(None).cast(t).alias(c) for c, t in facts.dtypes],
-                        F.col(key).alias("_k"), F.col(valid_from).cast("bigint").alias("_t"),
-                        F.lit(0).alias("_side"), ver_struct.alias("_ver"))
-    f = f.withColumn("_ver", F.lit(None).cast(v.schema["_ver"].dataType))
-    both = f.unionByName(v)
-    # Facts add nothing to the maximum, so ties among them need no order.
-    scanned = running_aggregate(both, ["_k"], ["_t", "_side"],
-                                {"_cur": ("max", F.col("_ver"))}, plan_bucket(both, "_t"))
-    out = scanned.filter(F.col("_side") == 1)
-    if how == "inner":
-        out = out.filter(F.col("_cur").isNotNull())
-    out = out.select(*fact_cols, F.col("_cur._tie").alias(tie),
-                     *[F.col(f"_cur.{c}").alias(c) for c in payload])
-    return out
+    start = F.col(valid_from).cast("bigint")
+    n, keys, low, high = versions.agg(F.count(F.lit(1)), F.approx_count_distinct(key),
+                                      F.percentile_approx(start, 0.1), F.max(start)).first()
+    slices = slices or max(1, n // max(1, keys))
+    low, high = low or 0, high or 0
+    width = max(1, -(-(high - low + 1) // slices))
+
+    def slice_of(t: Column) -> Column:
+        place = F.floor((t.cast("bigint") - low) / F.lit(width))
+        return F.when(t.isNotNull(), F.least(F.greatest(place, F.lit(0)), F.lit(slices - 1)).cast("int"))
+
+    iv = version_intervals(versions, key, valid_from, tie, payload)
+    last = F.coalesce(slice_of(F.col("_valid_to") - 1), F.lit(slices - 1))
+    side = iv.select(F.col(key).alias("_vk"), F.col(valid_from).alias("_vfrom"), F.col("_valid_to").alias("_vto"),
+                     F.explode(F.sequence(slice_of(F.col(valid_from)), last)).alias("_vslice"),
+                     *[F.col(c).alias(f"_v_{c}") for c in [tie, *payload]])
+    probe = facts.withColumn("_ft", fact_time).withColumn("_fslice", slice_of(F.col("_ft")))
+    cond = ((probe[fact_key] == side["_vk"]) & (probe["_fslice"] == side["_vslice"])
+            & (side["_vfrom"] <= probe["_ft"]) & (side["_vto"].isNull() | (probe["_ft"] < side["_vto"])))
+    joined = probe.join(side, cond, how)
+    for c in [tie, *payload]:
+        joined = joined.withColumnRenamed(f"_v_{c}", c)
+    return joined.drop("_vk", "_vfrom", "_vto", "_vslice", "_ft", "_fslice")

@@ -136,13 +136,18 @@ def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,
                 for i in range(0, len(keys), in_flight):
                     wave = keys[i:i + in_flight]
                     futures = [(k, pool.submit(fetch, k)) for k in wave]
-                    deadline = time.monotonic() + timeout_s
+                    deadline, late = time.monotonic() + timeout_s, False
                     for k, fut in futures:
                         try:
                             started, v = fut.result(timeout=max(0.0, deadline - time.monotonic()))
                             found[k] = v if time.monotonic() - started <= timeout_s else None
                         except FutureTimeout:
                             found[k] = None
+                            late = True
+                    if late:
+                        # Slow requests keep their threads; the next ones get new threads.
+                        pool.shutdown(wait=False, cancel_futures=True)
+                        pool = ThreadPoolExecutor(max_workers=in_flight)
                 vals = pdf[key_col].map(lambda k: found.get(k.item() if hasattr(k, "item") else k)
                                         if pd.notna(k) else None)
                 yield pdf.assign(**{out_col: vals.where(vals.notna(), default).astype(object)})

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.changes import (CHANGE_SCHEMA, ROW_CHANGE_SCHEMA, is_json, last_new_value,
+from eventide.functions.changes import (CHANGE_SCHEMA, ROW_CHANGE_SCHEMA, last_new_value,
                                         utc_day_text)
+from eventide.functions.json import is_json
 from eventide.functions.numbers import strict_long, utc_hour_start
 from eventide.functions.rows import rows_where
 from eventide.sources.tables import read_table
@@ -148,7 +149,7 @@ def flatten_row_changes(msgs: DataFrame) -> DataFrame:
 
 def archive_row_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive lines of the city change log with their dt=yyyyMMdd folder.
-    ``eventide.streaming.archive`` writes the same lines as rolling text files."""
+    ``eventide.streaming.jobs`` writes the same lines as rolling text files."""
     return flatten_row_changes(read_table(spark, data_dir, "row_change_msgs"))
 
 

@@ -15,7 +15,7 @@ from eventide.operators.lateness import classify_late
 from eventide.operators.scan import plan_bucket
 from eventide.operators.windows import ms_to_ts
 from eventide.plans.sql_common import TRAFFIC_CTE
-from eventide.sources.tables import read_table, spread_small_input
+from eventide.sources.tables import read_table, spread_single_file
 
 DELAY_MS = 2_000
 WINDOW_MS = 5_000
@@ -24,7 +24,7 @@ ALLOWED_MS = 2_000
 
 def classified_lines(spark: SparkSession, data_dir: str, allowed_ms: int = 0) -> DataFrame:
     raw = read_table(spark, data_dir, "traffic_lines")
-    t = parse_traffic(spread_small_input(raw), fields=["event_ms", "domain", "bytes"],
+    t = parse_traffic(spread_single_file(raw), fields=["event_ms", "domain", "bytes"],
                       keep=("line_id", "ingest_ts"))
     return classify_late(t, ["ingest_ts", "line_id"], "event_ms", WINDOW_MS, DELAY_MS,
                          plan_bucket(raw, "ingest_ts"), allowed_ms=allowed_ms)

@@ -225,10 +225,11 @@ FROM r GROUP BY ALL HAVING count(*) = 2"""
 
 
 def _annotated(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
+    """An order has a handful of events, so plain windows per order do: one shuffle."""
     raw = _orders(spark, data_dir)
     ev = raw.select("event_id", "order_id", "side", "event_ms", *carry)
     return annotate_pairs(ev, "order_id", "event_ms", "event_id", "side", "small",
-                          PAIR_TIMEOUT_MS, plan_bucket(raw, "event_ms"), carry=carry)
+                          PAIR_TIMEOUT_MS, bucket=None, carry=carry)
 
 
 def pair_orders(spark: SparkSession, data_dir: str) -> DataFrame:

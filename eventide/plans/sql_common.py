@@ -14,7 +14,7 @@ traffic_parts AS (
          trim(f[7]) AS client_ip, trim(f[8]) AS s_lon, trim(f[9]) AS s_lat
   FROM traffic_parts
 ), traffic_checked AS (
-  SELECT *, coalesce(n_fields >= 9 AND event_ms >= 0 AND bytes >= 0 AND user_id IS NOT NULL
+  SELECT *, coalesce(n_fields >= 9 AND event_ms BETWEEN 0 AND 250000000000000 AND bytes >= 0 AND user_id IS NOT NULL
                      AND domain <> '', false) AS valid
   FROM traffic_typed
 ), traffic AS (

@@ -7,8 +7,9 @@ lines are left out unless a job says otherwise.  Arrival order is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from eventide.functions.ipv4 import with_ipv4_number
 from eventide.functions.numbers import epoch_ms, utc_date, utc_date_of_ms
@@ -17,13 +18,14 @@ from eventide.operators.joins import lookup, one_row_per_key, range_lookup
 from eventide.operators.scan import plan_bucket, running_aggregate
 from eventide.operators.windows import ms_to_ts, windowed
 from eventide.plans.sql_common import TRAFFIC_CTE
-from eventide.sources.tables import read_table, spread_small_input
+from eventide.session import scratch_dir
+from eventide.sources.tables import read_table, spread_single_file
 
 ARRIVAL = ["ingest_ts", "line_id"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, "traffic_lines"))
+    return spread_single_file(read_table(spark, data_dir, "traffic_lines"))
 
 
 def valid_lines(spark: SparkSession, data_dir: str, fields, keep=("line_id",)) -> DataFrame:
@@ -147,20 +149,75 @@ SELECT make_timestamp((event_ms // 3600000 + 1) * 3600000 * 1000) AS window_end,
 FROM traffic GROUP BY 1"""
 
 
-def approx_hourly_unique_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per one-hour window (HyperLogLog++)."""
+# Registers per sketch, as a power of two: errors stay well below 5%.
+SKETCH_BITS = 14
+
+
+def _estimate(sketch: Column) -> Column:
+    return F.hll_sketch_estimate(sketch)
+
+
+def rolling_day_visitors(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Estimated distinct users per province over the 24 hours up to each full hour.
+
+    One sketch per hour and province is stored in ``summary_dir`` (a new folder);
+    the days are merged from those, without reading the lines again."""
+    t = valid_lines(spark, data_dir, ["event_ms", "province", "user_id"], keep=()).where("province <> ''")
+    folder = summary_dir or f"{scratch_dir(spark, 'hourly-visitors')}/summaries"
+    (t.groupBy(F.floor(F.col("event_ms") / 3_600_000).alias("hour"), "province")
+     .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch")).write.parquet(folder))
+    ends = spark.read.parquet(folder).withColumn("end", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + 24)))
+    merged = ends.groupBy("end", "province").agg(_estimate(F.hll_union_agg("sketch")).alias("visitors"))
+    return merged.select(ms_to_ts(F.col("end") * 3_600_000).alias("window_end"), "province", "visitors")
+
+
+def enrich_traffic_geocode_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province, city and district of each line's coordinates from recorded replies
+    of a geocoder; the latest reply to a pair of coordinates counts."""
+    t = valid_lines(spark, data_dir, ["event_ms", "domain", "bytes", "latitude", "longitude"])
+    finite = lambda c: F.when(F.abs(c) < float("inf"), c)
+    t = t.withColumns({c: finite(F.col(c)) for c in ("latitude", "longitude")})
+    place = F.struct("province", "city", "district")
+    replies = (read_table(spark, data_dir, "geocode_replies").groupBy("longitude", "latitude")
+               .agg(F.max_by(place, "reply_id").alias("place")))
+    return t.join(replies, ["longitude", "latitude"], "left").select(
+        "line_id", "event_ms", "domain", "bytes", "latitude", "longitude",
+        *[F.coalesce(F.col(f"place.{c}"), F.lit("")).alias(c) for c in ("province", "city", "district")])
+
+
+def owner_peak_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily billing figures per owner account: total bytes, the busiest five
+    minutes and the 95th percentile of the day's 288 five-minute sums (the 15th
+    largest; windows without lines count as zero).  Re-shipped lines count once."""
+    raw = _lines(spark, data_dir).select("line").distinct()
+    t = parse_traffic(raw, fields=["event_ms", "domain", "bytes"], keep=())
+    window = F.floor(F.col("event_ms") / 300_000)
+    per_domain = t.groupBy("domain", window.alias("window")).agg(F.sum("bytes").alias("bytes"))
+    owned = lookup(per_domain, "domain", _owners_first(spark, data_dir, "first"), "domain", "user_id", "owner_id",
+                   default=None).where("owner_id is not null")
+    sums = owned.groupBy("owner_id", "window").agg(F.sum("bytes").alias("bytes"))
+    day = F.floor(F.col("window") / 288)
+    largest = Window.partitionBy("owner_id", day).orderBy(F.col("bytes").desc(), "window")
+    ranked = sums.withColumn("place", F.row_number().over(largest))
+    return (ranked.groupBy("owner_id", utc_date_of_ms(day * 86_400_000).alias("day"))
+            .agg(F.sum("bytes").alias("total_bytes"), F.max("bytes").alias("peak_bytes"),
+                 F.coalesce(F.max(F.when(F.col("place") == 15, F.col("bytes"))), F.lit(0)).alias("p95_bytes")))
+
+
+def approx_hourly_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per one-hour window (HyperLogLog sketches)."""
     t = valid_lines(spark, data_dir, ["event_ms", "user_id"], keep=())
     hour_end = ((F.floor(F.col("event_ms") / 3_600_000) + 1) * 3_600_000).cast("bigint")
     return (t.groupBy(hour_end.alias("end_ms"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("visitors"))
+            .agg(_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("visitors"))
             .select(ms_to_ts(F.col("end_ms")).alias("window_end"), "visitors"))
 
 
-def approx_daily_domain_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per domain and UTC day (HyperLogLog++)."""
+def approx_daily_domain_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per domain and UTC day (HyperLogLog sketches)."""
     t = valid_lines(spark, data_dir, ["event_ms", "domain", "user_id"], keep=())
     return (t.groupBy("domain", utc_date_of_ms(F.col("event_ms")).alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("visitors")))
+            .agg(_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("visitors")))
 
 
 def domain_tumbling_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +496,6 @@ def route_traffic_by_region(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write the routed lines with one output folder per route
     (``route=<name>``) in one pass, and return what was written.  ``out_dir``
     must not exist yet; by default a new folder under the checkpoint root."""
-    from eventide.session import scratch_dir
     out = out_dir or f"{scratch_dir(spark, 'routes')}/routes"
     route_traffic(spark, data_dir).write.partitionBy("route").parquet(out)
     back = spark.read.parquet(out)
@@ -492,7 +548,6 @@ def labelled_line_sink(spark: SparkSession, data_dir: str, label: str = "traffic
                        out_dir: str | None = None) -> DataFrame:
     """Write the labelled per-domain lines as ``files`` text files into a new
     folder and return the lines read back (domain recovered from the text)."""
-    from eventide.session import scratch_dir
     out = out_dir or f"{scratch_dir(spark, 'labelled')}/lines"
     domain_totals_text(spark, data_dir, label).select("text").repartition(files).write.text(out)
     back = spark.read.text(out).withColumnRenamed("value", "text")
@@ -515,7 +570,6 @@ def domain_traffic_kv_sink(spark: SparkSession, data_dir: str, hash_dir: str | N
     whole total; the job writes that value once per field instead of one
     write per line.  ``client_factory`` makes a client with ``hset_many`` and
     ``close`` (one per task); by default a Parquet-folder hash is used."""
-    from eventide.session import scratch_dir
     from eventide.streaming.sinks import TableHashClient, read_table_hash, write_hash
     t = valid_lines(spark, data_dir, ["domain", "bytes"], keep=())
     totals = t.groupBy("domain").agg(F.sum("bytes").cast("string").alias("value")) \
@@ -537,7 +591,6 @@ def enrich_traffic_owner(spark: SparkSession, data_dir: str, store_dir: str | No
     The store is the owner table reduced to one row per domain by Spark and
     written once; tasks read it through ``ParquetKeyStore``."""
     from eventide.operators.lookup import ParquetKeyStore, cached_lookup
-    from eventide.session import scratch_dir
     store = store_dir or f"{scratch_dir(spark, 'owners')}/store"
     _owners_first(spark, data_dir, "first").write.parquet(store)
     t = valid_lines(spark, data_dir, ["event_ms", "domain", "province", "bytes"])

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import NON_WORD, kept_tokens, literal_pattern
-from eventide.operators.joins import has_at_most
 from eventide.operators.scan import plan_bucket, running_aggregate
 from eventide.operators.windows import windowed
 from eventide.sources.tables import read_table
@@ -107,20 +106,15 @@ SELECT make_timestamp(start_s * 1000000) AS window_start, make_timestamp((start_
        word, count(*) AS cnt FROM s GROUP BY ALL"""
 
 
-def prefix_with_broadcast_value(spark: SparkSession, data_dir: str,
-                                max_list: int = 100_000) -> DataFrame:
-    """Prefix each line with the second element of the small list
-    ``action_rules.first_action`` ordered by ``rule_id``.
-
-    The list is size-checked, read once on the driver and shipped to every
-    task inside the plan as a literal, the way a broadcast value is."""
+def prefix_with_broadcast_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix each line with the second element of the list
+    ``action_rules.first_action`` ordered by ``rule_id``.  The list is one row,
+    broadcast to every task."""
     rules = read_table(spark, data_dir, "action_rules")
-    if not has_at_most(rules, max_list):
-        raise ValueError(f"list has more than {max_list} entries; not broadcasting it")
-    second = rules.orderBy("rule_id").select("first_action").limit(2).collect()
-    value = second[1]["first_action"] if len(second) > 1 else None
-    return _lines(spark, data_dir).select(
-        "line_id", F.concat(F.lit(value).cast("string"), F.col("line")).alias("prefixed"))
+    ordered = F.array_sort(F.collect_list(F.struct("rule_id", "first_action")))
+    prefixes = rules.agg(ordered.alias("rules")).select(F.col("rules.first_action").alias("prefixes"))
+    return _lines(spark, data_dir).join(F.broadcast(prefixes)).select(
+        "line_id", F.concat(F.get("prefixes", F.lit(1)), F.col("line")).alias("prefixed"))
 
 
 PREFIX_WITH_BROADCAST_VALUE_SQL = """WITH v AS (

@@ -19,10 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session's
-    parallelism (a small file Spark cannot split), so the parse after it
-    uses every core.  Inputs already split at least that finely -- any large
-    table -- pass through untouched, with no shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def spread_single_file(df: DataFrame) -> DataFrame:
+    """Deals out the rows of a scan that is one task as a whole (a single file
+    that Spark cannot split), so the parse after it uses every core.  Scans of
+    two tasks or more are never shuffled."""
+    alone = df.rdd.getNumPartitions() == 1
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if alone else df

@@ -69,6 +69,10 @@ def pair_stream(events: DataFrame, key: str, time: str, tie: str, side: str, lef
             else:
                 out.append(out_row("replaced", waiting[0], waiting[1], waiting[2], k))
                 waiting = (r.side, int(r.id), int(r.time))
+        if waiting is not None and waiting[2] + timeout_ms <= state.getCurrentWatermarkMs():
+            # Its time is over already; a timer cannot be set in the past.
+            out.append(out_row(expired_kind(waiting[0]), waiting[0], waiting[1], waiting[2], k))
+            waiting = None
         if waiting is None:
             state.remove()
         else:

@@ -1,6 +1,6 @@
 """Idempotent micro-batch sinks.
 
-* append table: each batch's rows under ``batch_id=N`` (written once);
+* append table: each batch's rows under ``batch_id=N``, one folder per attempt;
 * keyed upsert table: each batch's changed keys with their new values under
   ``batch_id=N``; a reader takes, per key, the row of the highest batch;
 * key-value hash: last write per field wins, written from executors through
@@ -20,40 +20,45 @@ from pyspark.sql import functions as F
 from eventide.session import ship_package_code
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(s.getPath().getParent().toString() for s in found or [])
+
+
+def _committed(spark: SparkSession, table_dir: str, batch: str = "*") -> list[str]:
+    """Folders of finished attempts, one per batch: Spark writes ``_SUCCESS`` last."""
+    done = _found(spark, f"{table_dir.rstrip('/')}/batch_id={batch}/attempt=*/_SUCCESS")
+    return list({path.rsplit("/attempt=", 1)[0]: path for path in done}.values())
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write this micro-batch's rows to its own ``batch_id=N`` folder.
 
-    A batch whose folder is already committed (``_SUCCESS`` written at job
-    commit) is a replay after a restart and is skipped, so replays add
-    nothing and nothing is ever deleted."""
-    target = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("append").format(fmt).save(target)
+    Each attempt has a folder of its own, and readers take one finished attempt
+    per batch.  So a replay after a failure half-way adds nothing twice, a replay
+    of a finished batch is skipped, and nothing is ever deleted."""
+    if not _committed(df.sparkSession, table_dir, str(batch_id)):
+        df.write.format(fmt).save(f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
-def _has_data(spark: SparkSession, table_dir: str) -> bool:
-    return _exists(spark, table_dir)
+def _read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    paths = _committed(spark, table_dir)
+    if not paths:
+        raise FileNotFoundError(table_dir)
+    return spark.read.option("basePath", table_dir).parquet(*paths).drop("attempt")
 
 
 def read_append_table(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     """All rows of an append table (without the batch column)."""
-    if not _has_data(spark, table_dir):
-        if schema is None:
-            raise FileNotFoundError(table_dir)
+    if schema is not None and not _committed(spark, table_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_dir).drop("batch_id")
+    return _read_batches(spark, table_dir).drop("batch_id")
 
 
 def read_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """Latest row per key of a keyed upsert table."""
-    t = spark.read.parquet(table_dir)
+    t = _read_batches(spark, table_dir)
     values = [c for c in t.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return t.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[f"_l.{c}" for c in values])

@@ -12,25 +12,19 @@ def test_asof_small_case(spark):
                                    ("u3", 9999, 5), ("u4", None, 5)], "user string, city_id int, ts long")
     versions = spark.createDataFrame([(1, 1001, "A", 1), (2, 1001, "A2", 10), (3, 1002, "B", 1),
                                       (4, 1002, "B2", 5)], "version_id long, city_id int, name string, ts long")
-    for limit in (1000, 0):
-        j = asof_join(facts, "city_id", F.col("ts"), versions, "city_id", "ts", "version_id", ["name"],
-                      max_broadcast_rows=limit)
+    for slices in (None, 1, 7):
+        j = asof_join(facts, "city_id", F.col("ts"), versions, "city_id", "ts", "version_id", ["name"], slices=slices)
         got = sorted((r["user"], r["ts"], r["name"]) for r in j.collect())
         assert got == [("u1", 1, "A"), ("u1", 10, "A2"), ("u2", 2, "B"), ("u2", 15, "B2")]
 
 
-def test_asof_union_form_equals_broadcast_form(spark, small_dir):
+def test_asof_slices_do_not_change_the_result(spark, small_dir):
     orders = spark.read.parquet(os.path.join(small_dir, "order_events.parquet")).select("event_id", "city_id", "event_ms")
     versions = spark.read.parquet(os.path.join(small_dir, "city_versions.parquet"))
-    spark.conf.set("eventide.scan.bucketRows", "50")
-    try:
-        args = (orders, "city_id", F.col("event_ms"), versions, "city_id", "valid_ms", "version_id", ["city_name"])
-        a = asof_join(*args, how="left", max_broadcast_rows=10_000).select("event_id", "version_id", "city_name")
-        b = asof_join(*args, how="left", max_broadcast_rows=0).select("event_id", "version_id", "city_name")
-        assert sorted(a.collect()) == sorted(b.collect())
-        assert a.count() == orders.count()
-    finally:
-        spark.conf.unset("eventide.scan.bucketRows")
+    args = (orders, "city_id", F.col("event_ms"), versions, "city_id", "valid_ms", "version_id", ["city_name"])
+    one, many = (sorted(asof_join(*args, how="left", slices=n).select("event_id", "version_id", "city_name").collect())
+                 for n in (1, 50))
+    assert one == many and len(one) == orders.count()
 
 
 def test_tied_versions_keep_the_greatest_tie_breaker(spark):

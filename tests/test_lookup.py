@@ -60,6 +60,21 @@ def test_slow_lookups_time_out_to_the_default(spark):
     assert sorted(r["name"] for r in fast.collect()) == ["a", "b"]
 
 
+class SlowForSome(DictStore):
+    """Takes long for keys below ten."""
+
+    def get_many(self, keys):
+        time.sleep(0.8 if min(keys) < 10 else 0)
+        return super().get_many(keys)
+
+
+def test_slow_requests_do_not_hold_up_later_ones(spark):
+    df = spark.createDataFrame([(k, k) for k in (1, 2, 11, 12, 13, 14)], "id int, k int").coalesce(1)
+    out = bounded_async_lookup(df, "k", "name", lambda: SlowForSome({k: "x" for k in range(20)}), in_flight=2,
+                               timeout_s=0.3)
+    assert {r["id"]: r["name"] for r in out.collect()} == {1: "", 2: "", 11: "x", 12: "x", 13: "x", 14: "x"}
+
+
 def test_async_lookup_job_keeps_arrival_order(spark, small_dir):
     import os
     from eventide.plans.orders import order_city_async_lookup

@@ -3,7 +3,7 @@
 import os
 
 from eventide.sources.keyrange import key_ranges, read_by_key_range
-from eventide.sources.tables import spread_small_input
+from eventide.sources.tables import spread_single_file
 
 
 def test_ranges_cover_all_integers():
@@ -25,6 +25,6 @@ def test_every_row_once_with_narrow_bounds(spark, scratch):
 
 def test_small_inputs_are_spread_and_large_ones_kept(spark):
     one = spark.range(100).coalesce(1)
-    assert spread_small_input(one, 4).rdd.getNumPartitions() == 4
+    assert spread_single_file(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(0, 100, 1, 8)
-    assert spread_small_input(many, 4) is many
+    assert spread_single_file(many) is many
