@@ -45,7 +45,9 @@ SAMPLE_PASSES = 12
 END = b"\n"
 # While training, texts are cut into stretches of this many tokens at most.
 STRETCH = 4096
-_TOKENS_AT_ONCE = 400_000
+_TOKENS_AT_ONCE = 300_000
+# Texts scored together.
+_TEXTS_AT_ONCE = 1000
 _STATE_COLUMNS = [f"s{k}" for k in range(STATES)]
 
 
@@ -318,28 +320,25 @@ def _scored(texts: DataFrame, model: LanguageModel) -> Column:
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words, start, move, emit, log_count, log_mass = shared.value
         vocabulary, markov = Vocabulary(words), HiddenMarkov(start, move, emit)
-        own = vocabulary.frequent
-        for texts in batches:
-            out, waiting, size = [], [], 0
-            likelihood: list[float] = []
-            for text in texts:
-                split = tokens(text)
-                rows = vocabulary.rows(split)
-                places = np.flatnonzero(rows >= own)
-                rare = Counter([split[i] for i in places.tolist()])
-                frequent = rows[rows < own]
-                out.append((len(rows), len(frequent), log_count[frequent].sum(), -log_mass[rows[places] - own].sum(),
-                            len(places), list(rare.keys()), list(rare.values())))
-                waiting.append(rows)
-                size += len(rows)
-                if size >= _TOKENS_AT_ONCE:
-                    likelihood.extend(log10_likelihoods(markov, waiting))
-                    waiting, size = [], 0
-            if waiting:
-                likelihood.extend(log10_likelihoods(markov, waiting))
-            frame = pd.DataFrame(out, columns=[c.split()[0] for c in _SCORED.split(", ")])
-            frame["score"] += likelihood
-            yield frame
+        for batch in batches:
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                yield scored_part(batch[at:at + _TEXTS_AT_ONCE], vocabulary, markov, log_count, log_mass)
+
+    def scored_part(texts: pd.Series, vocabulary: Vocabulary, markov: HiddenMarkov, log_count: np.ndarray,
+                    log_mass: np.ndarray) -> pd.DataFrame:
+        own, out, waiting = vocabulary.frequent, [], []
+        for text in texts:
+            split = tokens(text)
+            rows = vocabulary.rows(split)
+            places = np.flatnonzero(rows >= own)
+            rare = Counter([split[i] for i in places.tolist()])
+            frequent = rows[rows < own]
+            out.append((len(rows), len(frequent), log_count[frequent].sum(), -log_mass[rows[places] - own].sum(),
+                        len(places), list(rare.keys()), list(rare.values())))
+            waiting.append(rows)
+        frame = pd.DataFrame(out, columns=[c.split()[0] for c in _SCORED.split(", ")])
+        frame["score"] += log10_likelihoods(markov, waiting)
+        return frame
 
     return scored(F.col("text"))
 
