@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from concurrent.futures import TimeoutError as FutureTimeout
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -79,48 +79,56 @@ def _out_schema(df: DataFrame, out_col: str) -> T.StructType:
     return T.StructType(list(df.schema.fields) + [T.StructField(out_col, T.StringType())])
 
 
+def _with_values(batch: pa.RecordBatch, keys: list, found: dict, out_col: str, default: str) -> pa.RecordBatch:
+    """The batch as it came, with the value found for each row's key."""
+    values = [found.get(k) for k in keys]
+    column = pa.array([default if v is None else v for v in values], pa.string())
+    return pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, out_col])
+
+
 def cached_lookup(df: DataFrame, key_col: str, out_col: str, store_factory: Callable[[], object],
                   capacity: int = 1000, ttl_s: float = 600.0, default: str = "") -> DataFrame:
     """Add ``out_col`` looked up by ``key_col`` through a per-task bounded,
     expiring cache in front of the store.  Misses of a batch go to the store
     in one request.  A null key, a miss or a null value gives ``default``."""
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = store_factory()
         store.open()
         cache = ExpiringCache(capacity, ttl_s)
         try:
-            for pdf in batches:
-                keys = [k for k in pd.unique(pdf[key_col].dropna())]
+            for batch in batches:
+                keys = batch.column(key_col).to_pylist()
                 found, missing = {}, []
-                for k in keys:
+                for k in dict.fromkeys(keys):
+                    if k is None:
+                        continue
                     hit, v = cache.get(k)
                     if hit:
                         found[k] = v
                     else:
                         missing.append(k)
-                fetched = store.get_many([k.item() if hasattr(k, "item") else k for k in missing])
+                fetched = store.get_many(missing)
                 for k in missing:
-                    v = fetched.get(k.item() if hasattr(k, "item") else k)
-                    cache.put(k, v)
-                    found[k] = v
-                vals = pdf[key_col].map(lambda k: found.get(k) if pd.notna(k) else None)
-                yield pdf.assign(**{out_col: vals.where(vals.notna(), default).astype(object)})
+                    found[k] = fetched.get(k)
+                    cache.put(k, found[k])
+                yield _with_values(batch, keys, found, out_col, default)
         finally:
             store.close()
 
     ship_package_code()
-    return df.mapInPandas(run, _out_schema(df, out_col))
+    return df.mapInArrow(run, _out_schema(df, out_col))
 
 
 def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,
                          store_factory: Callable[[], object], in_flight: int = 2,
                          timeout_s: float = 1.0, default: str = "") -> DataFrame:
     """Add ``out_col`` with one request per distinct key of a batch, at most
-    ``in_flight`` running at once per task.  A request slower than
-    ``timeout_s`` (from its start), a miss or a null gives ``default``."""
+    ``in_flight`` awaited at once per task.  A request slower than ``timeout_s``
+    (from its start), a miss or a null gives ``default``; later requests do not
+    wait for it."""
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = store_factory()
         store.open()
         pool = ThreadPoolExecutor(max_workers=in_flight)
@@ -130,12 +138,12 @@ def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,
             return started, store.get_many([k]).get(k)
 
         try:
-            for pdf in batches:
-                keys = [k.item() if hasattr(k, "item") else k for k in pd.unique(pdf[key_col].dropna())]
+            for batch in batches:
+                rows = batch.column(key_col).to_pylist()
+                keys = [k for k in dict.fromkeys(rows) if k is not None]
                 found = {}
                 for i in range(0, len(keys), in_flight):
-                    wave = keys[i:i + in_flight]
-                    futures = [(k, pool.submit(fetch, k)) for k in wave]
+                    futures = [(k, pool.submit(fetch, k)) for k in keys[i:i + in_flight]]
                     deadline, late = time.monotonic() + timeout_s, False
                     for k, fut in futures:
                         try:
@@ -148,15 +156,13 @@ def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,
                         # Slow requests keep their threads; the next ones get new threads.
                         pool.shutdown(wait=False, cancel_futures=True)
                         pool = ThreadPoolExecutor(max_workers=in_flight)
-                vals = pdf[key_col].map(lambda k: found.get(k.item() if hasattr(k, "item") else k)
-                                        if pd.notna(k) else None)
-                yield pdf.assign(**{out_col: vals.where(vals.notna(), default).astype(object)})
+                yield _with_values(batch, rows, found, out_col, default)
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
             store.close()
 
     ship_package_code()
-    return df.mapInPandas(run, _out_schema(df, out_col))
+    return df.mapInArrow(run, _out_schema(df, out_col))
 
 
 class HttpReverseGeocoder:

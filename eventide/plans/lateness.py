@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from eventide.functions.traffic import parse_traffic
 from eventide.operators.lateness import classify_late
@@ -64,6 +65,25 @@ def late_traffic_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
                     "accepted_late", "too_late", "bytes")
 
 
+def late_window_refirings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result a window emits: one for all its on-time lines, then a corrected
+    one for each late line still accepted (``line_id``), with the totals so far.
+
+    The watermark never falls, so a window's on-time lines arrive before its late
+    ones, and arrival order within the window is the order of its results."""
+    c = classified_lines(spark, data_dir, allowed_ms=ALLOWED_MS).where("lateness <> 'too_late'")
+    arrivals = Window.partitionBy("window_start_ms", "domain").orderBy("ingest_ts", "line_id")
+    so_far = arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    late = F.col("lateness") == "accepted_late"
+    last_on_time = ~late & F.coalesce(F.lead("lateness").over(arrivals) != "on_time", F.lit(True))
+    totals = c.select("window_start_ms", "domain", "ingest_ts", "line_id", late.alias("late"),
+                      (late | last_on_time).alias("emits"), F.count(F.lit(1)).over(so_far).alias("lines"),
+                      F.sum("bytes").over(so_far).alias("bytes"))
+    numbered = totals.withColumn("firing", F.sum(F.col("emits").cast("int")).over(so_far)).where("emits")
+    return numbered.select(ms_to_ts(F.col("window_start_ms")).alias("window_start"), "domain", "firing",
+                           F.when(F.col("late"), F.col("line_id")).alias("line_id"), "lines", "bytes")
+
+
 _LATE_SQL = f"""{TRAFFIC_CTE}, c AS (
   SELECT line_id, domain, bytes, event_ms, (event_ms // 5000) * 5000 AS ws,
          max(event_ms) OVER (ORDER BY ingest_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
@@ -91,3 +111,14 @@ SELECT make_timestamp(ws * 1000) AS window_start, domain,
        count(*) FILTER (WHERE lateness = 'too_late') AS too_late,
        CAST(sum(bytes) FILTER (WHERE lateness <> 'too_late') AS BIGINT) AS bytes
 FROM k GROUP BY ALL"""
+
+LATE_WINDOW_REFIRINGS_SQL = f"""WITH {_LATE_SQL}, e AS (
+  SELECT ws, domain, NULL AS line_id, 0 AS place, count(*) AS n, sum(bytes) AS b, false AS late
+  FROM k WHERE lateness = 'on_time' GROUP BY ws, domain
+  UNION ALL
+  SELECT ws, domain, line_id, row_number() OVER (ORDER BY ingest_ts, line_id), 1, bytes, true
+  FROM k JOIN (SELECT line_id, ingest_ts FROM traffic_lines) USING (line_id) WHERE lateness = 'accepted_late'
+)
+SELECT make_timestamp(ws * 1000) AS window_start, domain, row_number() OVER w AS firing, line_id,
+       CAST(sum(n) OVER w AS BIGINT) AS lines, CAST(sum(b) OVER w AS BIGINT) AS bytes
+FROM e WINDOW w AS (PARTITION BY ws, domain ORDER BY late, place)"""

@@ -569,15 +569,16 @@ def domain_traffic_kv_sink(spark: SparkSession, data_dir: str, hash_dir: str | N
     Running totals only grow, so the last write of a field is the domain's
     whole total; the job writes that value once per field instead of one
     write per line.  ``client_factory`` makes a client with ``hset_many`` and
-    ``close`` (one per task); by default a Parquet-folder hash is used."""
+    ``close`` (one per task), and the pairs sent to it are returned; by default a
+    Parquet-folder hash is used and read back."""
     from eventide.streaming.sinks import TableHashClient, read_table_hash, write_hash
     t = valid_lines(spark, data_dir, ["domain", "bytes"], keep=())
     totals = t.groupBy("domain").agg(F.sum("bytes").cast("string").alias("value")) \
         .withColumnRenamed("domain", "field")
-    folder = hash_dir or scratch_dir(spark, "hash")
+    folder = None if client_factory else hash_dir or scratch_dir(spark, "hash")
     factory = client_factory or (lambda: TableHashClient(folder))
     write_hash(totals, "field", "value", factory)
-    return read_table_hash(spark, folder)
+    return totals if client_factory else read_table_hash(spark, folder)
 
 
 DOMAIN_TRAFFIC_KV_SINK_SQL = f"""WITH {TRAFFIC_CTE}

@@ -82,3 +82,38 @@ def test_async_lookup_job_keeps_arrival_order(spark, small_dir):
     o = spark.read.parquet(os.path.join(small_dir, "order_events.parquet"))
     want = [r["event_id"] for r in o.orderBy("arrival_ts", "event_id").select("event_id").collect()]
     assert got == want
+
+
+def test_lookups_keep_large_numbers_next_to_nulls(spark):
+    big = 9007199254740993
+    df = spark.createDataFrame([(1, big), (2, None)], "id bigint, k bigint").coalesce(1)
+    for looked_up in (cached_lookup, bounded_async_lookup):
+        got = {r["id"]: (r["k"], r["name"]) for r in looked_up(df, "k", "name", lambda: DictStore({big: "x"})).collect()}
+        assert got == {1: (big, "x"), 2: (None, "")}
+
+
+class FolderClient:
+    """Writes what it is sent to a file of its own."""
+
+    def __init__(self, folder):
+        self.folder, self.sent = folder, {}
+
+    def hset_many(self, mapping):
+        self.sent.update(mapping)
+
+    def close(self):
+        import json
+        import uuid
+        with open(f"{self.folder}/{uuid.uuid4().hex}", "w") as out:
+            json.dump(self.sent, out)
+
+
+def test_hash_sink_uses_the_callers_client(spark, small_dir, tmp_path):
+    import json
+    from eventide.plans.traffic import domain_traffic_kv_sink
+    folder = str(tmp_path)
+    out = domain_traffic_kv_sink(spark, small_dir, client_factory=lambda: FolderClient(folder))
+    sent = {}
+    for path in tmp_path.iterdir():
+        sent |= json.loads(path.read_text())
+    assert sent and sent == {r["field"]: r["value"] for r in out.collect()}
