@@ -15,7 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.numbers import utc_day_text
 
 COLUMN_CHANGE = T.StructType([
     T.StructField("columnName", T.StringType()),

@@ -125,8 +125,9 @@ def plan_shards(records: DataFrame, shards: int, folder: str | None = None) -> S
 
 
 def _records(documents: DataFrame) -> DataFrame:
-    return stored(documents.select("doc_id", record_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-                                   base_slot().alias("base"), shuffled_place(documents).alias("place")))
+    return stored(documents.select(
+        "doc_id", record_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        base_slot().alias("base"), shuffled_place(documents).alias("place")))
 
 
 def assign_positions(documents: DataFrame, shards: int = SHARDS) -> DataFrame:

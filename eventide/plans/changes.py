@@ -3,13 +3,12 @@ and the database change log of the city table (``row_change_msgs``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.changes import (CHANGE_SCHEMA, ROW_CHANGE_SCHEMA, last_new_value,
-                                        utc_day_text)
+from eventide.functions.changes import (CHANGE_SCHEMA, ROW_CHANGE_SCHEMA, last_new_value)
 from eventide.functions.json import is_json
-from eventide.functions.numbers import strict_long, utc_hour_start
+from eventide.functions.numbers import strict_long, utc_hour_start, utc_day_text
 from eventide.functions.rows import rows_where
 from eventide.sources.tables import read_table
 

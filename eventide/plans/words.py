@@ -80,7 +80,7 @@ def word_count_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additions of a counting changelog: each occurrence with its word's count so far."""
     raw = _lines(spark, data_dir)
     occ = words(raw, keep=("line_id", "arrival_ts"))
-    bucket = plan_bucket(occ, "arrival_ts")
+    bucket = plan_bucket(raw, "arrival_ts")
     r = running_aggregate(occ, ["word"], ["arrival_ts", "line_id", "position"],
                           {"n": ("count", F.lit(1))}, bucket)
     return r.select("line_id", F.col("position").cast("int"), "word", "n")
