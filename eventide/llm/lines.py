@@ -113,7 +113,7 @@ def find_repeats(documents: DataFrame) -> Repeats:
     @F.pandas_udf("array<struct<hash: bigint, chunk: string>>")
     def bodies(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         return pd.Series([[{"hash": h, "chunk": c} for h, c in ((_chunk_hash(c), c) for _, c in _large_chunks(t))
-                           if h in set(w)] for t, w in zip(texts, wanted)], dtype="object")
+                           if h in w] for t, w in zip(texts, map(set, wanted))], dtype="object")
 
     seen = stored(documents.select(_record(documents).alias("record"), F.explode(hashed("text")).alias("c"))
                   .select("record", "c.number", "c.hash"))
