@@ -5,11 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
+from eventide.functions.actions import decode_actions
 from eventide.functions.changes import (CHANGE_SCHEMA, ROW_CHANGE_SCHEMA, last_new_value)
 from eventide.functions.json import is_json
-from eventide.functions.numbers import strict_long, utc_hour_start, utc_day_text
+from eventide.functions.numbers import strict_long, utc_date, utc_day_text, utc_hour_start
 from eventide.functions.rows import rows_where
+from eventide.operators.scan import plan_bucket, running_aggregate
+from eventide.plans.sql_common import ACTIONS_CTE
 from eventide.sources.tables import read_table
 
 # The app tables whose inserts grant rights, and the columns that hold the
@@ -26,13 +30,13 @@ def _decoded_changes(msgs: DataFrame) -> DataFrame:
 
 
 def _rights(decoded: DataFrame, change_types: tuple[str, ...] | None = ("INSERT",)) -> DataFrame:
-    """(msg_offset, raw user id text, table_name, target) for the rights tables.
+    """(msg_offset, broker_ts, raw user id text, table_name, target) for the rights tables.
     ``change_types=None`` keeps every change type."""
     c = F.col("c")
     wanted = F.col("_json") & c["tableName"].isin(list(RIGHTS_TABLES))
     if change_types is not None:
         wanted = wanted & c["changeType"].isin(list(change_types))
-    kept = rows_where(decoded.withColumn("_keep", wanted), "_keep", ["msg_offset", "c"])
+    kept = rows_where(decoded.withColumn("_keep", wanted), "_keep", ["msg_offset", "broker_ts", "c"])
     changes = c["columnChanges"]
     boost_user, boost_target = RIGHTS_TABLES["member_boost_record"]
     pick_user, pick_time = RIGHTS_TABLES["daily_pick_record"]
@@ -40,7 +44,7 @@ def _rights(decoded: DataFrame, change_types: tuple[str, ...] | None = ("INSERT"
     user_text = F.when(is_boost, last_new_value(changes, boost_user)).otherwise(last_new_value(changes, pick_user))
     target = F.when(is_boost, last_new_value(changes, boost_target)).otherwise(
         utc_day_text(strict_long(last_new_value(changes, pick_time))))
-    return kept.select("msg_offset", user_text.alias("_user_text"),
+    return kept.select("msg_offset", "broker_ts", user_text.alias("_user_text"),
                        c["tableName"].alias("table_name"), target.alias("target"))
 
 
@@ -103,6 +107,47 @@ SELECT user_id, table_name, arg_max_null(target, msg_offset) AS target, max(msg_
 FROM rights WHERE user_id IS NOT NULL GROUP BY ALL"""
 
 
+def rights_activity_report(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Per day and app table: rights granted, users who got one, and how many of them
+    were active and bought within ``hours`` of a grant.
+
+    Grants and actions share one time line per user, read backwards: the nearest
+    action from a grant on is the running minimum of the action times met so far."""
+    granted = _rights(_decoded_changes(read_table(spark, data_dir, "change_msgs"))).select(
+        strict_long(F.col("_user_text")).alias("user_id"), F.unix_micros("broker_ts").alias("at"), "table_name",
+        utc_date(F.col("broker_ts")).alias("day")).where("user_id is not null")
+    acts = decode_actions(read_table(spark, data_dir, "action_msgs"), keep=())
+    done = acts.select("user_id", (F.col("log_time").cast("bigint") * 1_000_000).alias("at"),
+                       (F.col("action") == "buy").alias("buy"))
+    line = granted.unionByName(done, allowMissingColumns=True).withColumns(
+        {"back": -F.col("at"), "granted": F.col("table_name").isNotNull()})
+    acted = F.when(~F.col("granted"), F.col("at"))
+    met = running_aggregate(line, ["user_id"], ["back", "granted"],
+                            {"next_action": ("min", acted), "next_buy": ("min", F.when(F.col("buy"), acted))},
+                            plan_bucket(line, "back"))
+    within = lambda t: F.coalesce(F.col(t) - F.col("at") < hours * 3_600_000_000, F.lit(False))
+    per_user = met.where("granted").groupBy("table_name", "day", "user_id").agg(
+        F.count(F.lit(1)).alias("grants"), F.max(within("next_action")).alias("active"), F.max(within("next_buy")).alias("bought"))
+    return per_user.groupBy("table_name", "day").agg(
+        F.sum("grants").alias("grants"), F.count(F.lit(1)).alias("users"), F.count_if("active").alias("active_users"),
+        F.count_if("bought").alias("buyers"))
+
+
+RIGHTS_ACTIVITY_REPORT_SQL = f"""WITH {_RIGHTS_SQL}, {ACTIONS_CTE}, g AS (
+  SELECT table_name, user_id, epoch_us(broker_ts) AS t, CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM rights JOIN change_msgs USING (msg_offset) WHERE user_id IS NOT NULL
+), f AS (
+  SELECT g.*, EXISTS (SELECT 1 FROM actions a WHERE a.user_id = g.user_id AND log_time * 1000000::BIGINT >= t
+                      AND log_time * 1000000::BIGINT < t + 86400000000) AS active,
+         EXISTS (SELECT 1 FROM actions a WHERE a.user_id = g.user_id AND log_time * 1000000::BIGINT >= t
+                 AND log_time * 1000000::BIGINT < t + 86400000000 AND action = 'buy') AS bought
+  FROM g
+)
+SELECT table_name, day, count(*) AS grants, count(DISTINCT user_id) AS users,
+       count(DISTINCT user_id) FILTER (WHERE active) AS active_users, count(DISTINCT user_id) FILTER (WHERE bought) AS buyers
+FROM f GROUP BY table_name, day"""
+
+
 def change_volume_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per broker hour, captured table and change type (as written)."""
     d = rows_where(_decoded_changes(read_table(spark, data_dir, "change_msgs")), "_json", ["broker_ts", "c"])
@@ -171,6 +216,23 @@ SELECT msg_offset, CAST(i AS INTEGER) AS row_index, strftime(make_timestamp(es_m
 FROM e"""
 
 
+def _first_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "cities").select(
+        "city_id", "city_name", "province", F.col("city_level").cast("string").alias("level"))
+
+
+def _city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed rows of the city table: ``city_id``, their order (``es``, ``id``,
+    ``row_index``) and the ``city`` they leave, null after a deletion."""
+    d = decoded_row_changes(read_table(spark, data_dir, "row_change_msgs")).filter(
+        (F.col("m.isDdl") == F.lit(False)) & F.col("m.type").isin("INSERT", "UPDATE", "DELETE"))
+    rows = changed_rows(d).withColumn("city_id", strict_long(F.col("row")["city_id"]))
+    city = F.struct(*[F.col("row")[c].alias(c) for c in ("city_name", "province", "level")])
+    return rows.filter(F.col("city_id").between(-(2 ** 31), 2 ** 31 - 1)).select(
+        F.col("city_id").cast("int").alias("city_id"), "es", "id", "row_index",
+        F.when(F.col("type") != "DELETE", city).alias("city"))
+
+
 def apply_city_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city table after merging the change log into it.
 
@@ -178,23 +240,15 @@ def apply_city_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     in (es, id, row_index) order.  The merge keeps only each city's last
     change (``max_by`` on the order, a partial aggregate), so replaying a
     message changes nothing, then replaces the touched keys."""
-    cities = read_table(spark, data_dir, "cities").select(
-        "city_id", "city_name", "province", F.col("city_level").cast("string").alias("level"))
-    d = decoded_row_changes(read_table(spark, data_dir, "row_change_msgs")).filter(
-        (F.col("m.isDdl") == F.lit(False)) & F.col("m.type").isin("INSERT", "UPDATE", "DELETE"))
-    rows = changed_rows(d).withColumn("city_id", strict_long(F.col("row")["city_id"]))
-    rows = rows.filter(F.col("city_id").isNotNull() & F.col("city_id").between(-(2 ** 31), 2 ** 31 - 1))
-    change = F.struct(F.col("type"), F.col("row")["city_name"].alias("city_name"),
-                      F.col("row")["province"].alias("province"), F.col("row")["level"].alias("level"))
-    last = (rows.groupBy(F.col("city_id").cast("int").alias("city_id"))
-            .agg(F.max_by(change, F.struct("es", "id", "row_index")).alias("_c")))
-    upserts = last.filter(F.col("_c.type") != "DELETE").select(
-        "city_id", "_c.city_name", "_c.province", "_c.level")
+    cities = _first_cities(spark, data_dir)
+    last = (_city_changes(spark, data_dir).groupBy("city_id")
+            .agg(F.max_by(F.struct("city"), F.struct("es", "id", "row_index")).alias("_c")))
+    upserts = last.filter(F.col("_c.city").isNotNull()).select("city_id", "_c.city.*")
     untouched = cities.join(last.select("city_id"), "city_id", "left_anti")
     return untouched.unionByName(upserts)
 
 
-APPLY_CITY_ROW_CHANGES_SQL = """WITH j AS (
+_CITY_CHANGES_SQL = """j AS (
   SELECT TRY_CAST(payload AS JSON) AS j FROM row_change_msgs
 ), m AS (
   SELECT j, CAST(json_extract(j, '$.id') AS BIGINT) AS id, CAST(json_extract(j, '$.es') AS BIGINT) AS es,
@@ -205,7 +259,9 @@ APPLY_CITY_ROW_CHANGES_SQL = """WITH j AS (
   SELECT id, es, type, unnest(range(CAST(json_array_length(j, '$.data') AS BIGINT))) AS i, j FROM m
 ), e AS (
   SELECT id, es, type, i, json_extract(j, '$.data[' || i || ']') AS el FROM r
-), c AS (
+)"""
+
+APPLY_CITY_ROW_CHANGES_SQL = f"""WITH {_CITY_CHANGES_SQL}, c AS (
   SELECT TRY_CAST(json_extract_string(el, '$.city_id') AS INTEGER) AS city_id, type,
          json_extract_string(el, '$.city_name') AS city_name, json_extract_string(el, '$.province') AS province,
          json_extract_string(el, '$.level') AS level,
@@ -216,3 +272,40 @@ SELECT city_id, city_name, province, CAST(city_level AS VARCHAR) AS level FROM c
 WHERE city_id NOT IN (SELECT city_id FROM c WHERE city_id IS NOT NULL)
 UNION ALL
 SELECT city_id, city_name, province, level FROM c WHERE rk = 1 AND type <> 'DELETE'"""
+
+
+def city_history_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every city with its validity ``[valid_from, valid_to)`` in
+    epoch milliseconds, for as-of joins.
+
+    The city table gives the first versions (``valid_from`` null).  Of changes at the
+    same time the last counts, and one that leaves a city as it was starts nothing."""
+    changes = (_city_changes(spark, data_dir).where("es is not null").groupBy("city_id", F.col("es").alias("valid_from"))
+               .agg(F.max_by(F.struct("city"), F.struct("id", "row_index")).alias("_c"))
+               .select("city_id", "valid_from", "_c.city"))
+    first = _first_cities(spark, data_dir).select(
+        "city_id", F.lit(None).cast("bigint").alias("valid_from"), F.struct("city_name", "province", "level").alias("city"))
+    in_order = Window.partitionBy("city_id").orderBy(F.col("valid_from").asc_nulls_first())
+    steps = (first.unionByName(changes).withColumn("_before", F.lag("city").over(in_order))
+             .where(~F.col("city").eqNullSafe(F.col("_before"))))
+    return (steps.withColumn("valid_to", F.lead("valid_from").over(in_order)).where("city is not null")
+            .select("city_id", "valid_from", "valid_to", "city.*"))
+
+
+CITY_HISTORY_FROM_CHANGES_SQL = f"""WITH {_CITY_CHANGES_SQL}, c AS (
+  SELECT TRY_CAST(json_extract_string(el, '$.city_id') AS INTEGER) AS city_id, es, type,
+         json_extract_string(el, '$.city_name') AS city_name, json_extract_string(el, '$.province') AS province,
+         json_extract_string(el, '$.level') AS level
+  FROM e WHERE regexp_full_match(json_extract_string(el, '$.city_id'), '[+-]?[0-9]+') AND es IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city_id, es ORDER BY id DESC, i DESC) = 1
+), s AS (
+  SELECT city_id, es, CASE WHEN type <> 'DELETE' THEN {{'n': city_name, 'p': province, 'l': level}} END AS v
+  FROM c WHERE city_id IS NOT NULL
+  UNION ALL
+  SELECT city_id, NULL, {{'n': city_name, 'p': province, 'l': CAST(city_level AS VARCHAR)}} FROM cities
+), k AS (
+  SELECT * FROM s QUALIFY v IS DISTINCT FROM lag(v) OVER (PARTITION BY city_id ORDER BY es NULLS FIRST)
+), h AS (
+  SELECT city_id, es AS valid_from, lead(es) OVER (PARTITION BY city_id ORDER BY es NULLS FIRST) AS valid_to, v FROM k
+)
+SELECT city_id, valid_from, valid_to, v.n AS city_name, v.p AS province, v.l AS level FROM h WHERE v IS NOT NULL"""

@@ -14,6 +14,7 @@ from eventide.operators.joins import asof_join, lookup
 from eventide.operators.lookup import ParquetKeyStore, bounded_async_lookup, cached_lookup
 from eventide.operators.pairing import annotate_pairs, pairs
 from eventide.operators.scan import plan_bucket, running_aggregate
+from eventide.sources.keyrange import scan_by_key_range
 from eventide.sources.tables import read_table, table_path
 
 PAIR_TIMEOUT_MS = 60_000
@@ -305,10 +306,9 @@ SELECT city_id, count(*) AS pairs, avg(gap) AS avg_gap_ms FROM p GROUP BY city_i
 
 
 def load_city_table(spark: SparkSession, data_dir: str, readers: int = 4) -> DataFrame:
-    """The whole city table, read once by ``readers`` parallel key-range readers."""
-    from eventide.sources.keyrange import read_by_key_range
-    t = read_by_key_range(spark, table_path(data_dir, "cities"), "city_id", readers)
-    return t.select("city_id", "city_name", "province", "city_level", "population")
+    """The whole city table, read once in ``readers`` parallel key ranges."""
+    cities = read_table(spark, data_dir, "cities").select("city_id", "city_name", "province", "city_level", "population")
+    return scan_by_key_range(cities, "city_id", readers)
 
 
 LOAD_CITY_TABLE_SQL = "SELECT city_id, city_name, province, city_level, population FROM cities"

@@ -24,12 +24,12 @@ from eventide.sources.tables import read_table, spread_single_file
 ARRIVAL = ["ingest_ts", "line_id"]
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_single_file(read_table(spark, data_dir, "traffic_lines"))
 
 
 def valid_lines(spark: SparkSession, data_dir: str, fields, keep=("line_id",)) -> DataFrame:
-    return parse_traffic(_lines(spark, data_dir), fields=fields, keep=keep)
+    return parse_traffic(access_lines(spark, data_dir), fields=fields, keep=keep)
 
 
 # ---------------------------------------------------------------- parse
@@ -37,13 +37,13 @@ def valid_lines(spark: SparkSession, data_dir: str, fields, keep=("line_id",)) -
 
 def parse_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed access lines; see ``traffic_quarantine`` for the rejected ones."""
-    good, _ = split_valid_invalid(_lines(spark, data_dir))
+    good, _ = split_valid_invalid(access_lines(spark, data_dir))
     return good
 
 
 def traffic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines failing validation, with their raw text."""
-    _, bad = split_valid_invalid(_lines(spark, data_dir))
+    _, bad = split_valid_invalid(access_lines(spark, data_dir))
     return bad
 
 
@@ -82,7 +82,7 @@ SELECT line_id, domain, bytes FROM traffic WHERE bytes > 4000"""
 def dedupe_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct line text: the first arrival and the copy count.
     Invalid lines are kept."""
-    raw = _lines(spark, data_dir)
+    raw = access_lines(spark, data_dir)
     first = F.min_by(F.struct("line_id", "edge_host", "ingest_ts"), F.struct("ingest_ts", "line_id"))
     return (raw.groupBy("line").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
             .select("_f.line_id", "_f.edge_host", "_f.ingest_ts", "copies"))
@@ -189,11 +189,11 @@ def owner_peak_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily billing figures per owner account: total bytes, the busiest five
     minutes and the 95th percentile of the day's 288 five-minute sums (the 15th
     largest; windows without lines count as zero).  Re-shipped lines count once."""
-    raw = _lines(spark, data_dir).select("line").distinct()
+    raw = access_lines(spark, data_dir).select("line").distinct()
     t = parse_traffic(raw, fields=["event_ms", "domain", "bytes"], keep=())
     window = F.floor(F.col("event_ms") / 300_000)
     per_domain = t.groupBy("domain", window.alias("window")).agg(F.sum("bytes").alias("bytes"))
-    owned = lookup(per_domain, "domain", _owners_first(spark, data_dir, "first"), "domain", "user_id", "owner_id",
+    owned = lookup(per_domain, "domain", owner_per_domain(spark, data_dir), "domain", "user_id", "owner_id",
                    default=None).where("owner_id is not null")
     sums = owned.groupBy("owner_id", "window").agg(F.sum("bytes").alias("bytes"))
     day = F.floor(F.col("window") / 288)
@@ -280,7 +280,7 @@ FROM ranked WHERE rank <= 10"""
 
 def _running(spark: SparkSession, data_dir: str, fields, aggs: dict,
              inclusive: bool = True) -> DataFrame:
-    t = parse_traffic(_lines(spark, data_dir), fields=fields, keep=("line_id", "ingest_ts"))
+    t = parse_traffic(access_lines(spark, data_dir), fields=fields, keep=("line_id", "ingest_ts"))
     bucket = plan_bucket(read_table(spark, data_dir, "traffic_lines"), "ingest_ts")
     return running_aggregate(t, ["domain"], ARRIVAL, aggs, bucket, inclusive)
 
@@ -364,7 +364,7 @@ SELECT line_id, 0 AS step, false AS is_add, domain, total - bytes FROM r WHERE n
 # ---------------------------------------------------------------- enrichment
 
 
-def _owners_first(spark: SparkSession, data_dir: str, pick: str) -> DataFrame:
+def owner_per_domain(spark: SparkSession, data_dir: str, pick: str = "first") -> DataFrame:
     owners = read_table(spark, data_dir, "domain_owners")
     return one_row_per_key(owners, "domain", "user_id", "mapping_id", pick)
 
@@ -372,7 +372,7 @@ def _owners_first(spark: SparkSession, data_dir: str, pick: str) -> DataFrame:
 def traffic_owner_last_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner account per line from the last mapping row of its domain."""
     t = valid_lines(spark, data_dir, ["domain"])
-    out = lookup(t, "domain", _owners_first(spark, data_dir, "last"), "domain", "user_id", "owner_id")
+    out = lookup(t, "domain", owner_per_domain(spark, data_dir, "last"), "domain", "user_id", "owner_id")
     return out.select("line_id", "owner_id")
 
 
@@ -386,7 +386,7 @@ def owner_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes, lines and distinct domains per owner (first mapping row; '' for none)."""
     t = valid_lines(spark, data_dir, ["domain", "bytes"], keep=())
     per_domain = t.groupBy("domain").agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
-    e = lookup(per_domain, "domain", _owners_first(spark, data_dir, "first"), "domain", "user_id", "owner_id")
+    e = lookup(per_domain, "domain", owner_per_domain(spark, data_dir), "domain", "user_id", "owner_id")
     # Each domain has one owner, so per-domain totals roll up without a
     # distinct aggregate: one row per domain reaches the owner stage.
     return e.groupBy("owner_id").agg(F.count(F.lit(1)).alias("domains"),
@@ -402,7 +402,7 @@ SELECT coalesce(o.user_id, '') AS owner_id, count(DISTINCT domain) AS domains, c
 FROM traffic t LEFT JOIN o USING (domain) GROUP BY 1"""
 
 
-def _with_region(t: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+def with_region(t: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = read_table(spark, data_dir, "ip_ranges")
     numbered = with_ipv4_number(t, "client_ip", "_ip")
     joined = range_lookup(numbered, F.col("_ip"), ranges, "lo", "hi",
@@ -414,17 +414,17 @@ def _with_region(t: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
 def ip_to_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """'province-city' of each line's client address from the range table."""
     t = valid_lines(spark, data_dir, ["client_ip"])
-    return _with_region(t, spark, data_dir).select("line_id", "client_ip", "region")
+    return with_region(t, spark, data_dir).select("line_id", "client_ip", "region")
 
 
-_IP_SQL = """
+IP_NUMBER_SQL = """
 CASE WHEN regexp_full_match(client_ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
       AND list_bool_and(list_transform(string_split(client_ip, '.'), lambda x: CAST(x AS BIGINT) <= 255))
      THEN CAST(string_split(client_ip, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(client_ip, '.')[2] AS BIGINT) * 65536
           + CAST(string_split(client_ip, '.')[3] AS BIGINT) * 256 + CAST(string_split(client_ip, '.')[4] AS BIGINT)
 END"""
 
-IP_TO_REGION_SQL = f"""WITH {TRAFFIC_CTE}, t AS (SELECT line_id, client_ip, {_IP_SQL} AS ip FROM traffic)
+IP_TO_REGION_SQL = f"""WITH {TRAFFIC_CTE}, t AS (SELECT line_id, client_ip, {IP_NUMBER_SQL} AS ip FROM traffic)
 SELECT t.line_id, t.client_ip, r.province || '-' || r.city AS region
 FROM t LEFT JOIN ip_ranges r ON t.ip BETWEEN r.lo AND r.hi"""
 
@@ -432,14 +432,14 @@ FROM t LEFT JOIN ip_ranges r ON t.ip BETWEEN r.lo AND r.hi"""
 def region_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and bytes per event-time hour and client region (null region is a group)."""
     t = valid_lines(spark, data_dir, ["event_ms", "client_ip", "bytes"], keep=())
-    e = _with_region(t, spark, data_dir)
+    e = with_region(t, spark, data_dir)
     hour = (F.floor(F.col("event_ms") / 3_600_000) * 3_600_000).cast("bigint")
     return (e.groupBy(hour.alias("h"), "region")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
             .select(ms_to_ts(F.col("h")).alias("hour_start"), "region", "lines", "bytes"))
 
 
-REGION_HOURLY_TRAFFIC_SQL = f"""WITH {TRAFFIC_CTE}, t AS (SELECT event_ms, bytes, {_IP_SQL} AS ip FROM traffic)
+REGION_HOURLY_TRAFFIC_SQL = f"""WITH {TRAFFIC_CTE}, t AS (SELECT event_ms, bytes, {IP_NUMBER_SQL} AS ip FROM traffic)
 SELECT make_timestamp((event_ms // 3600000) * 3600000 * 1000) AS hour_start,
        r.province || '-' || r.city AS region, count(*) AS lines, CAST(sum(bytes) AS BIGINT) AS bytes
 FROM t LEFT JOIN ip_ranges r ON t.ip BETWEEN r.lo AND r.hi GROUP BY ALL"""
@@ -517,16 +517,20 @@ SELECT * FROM r WHERE route IS NOT NULL"""
 
 
 def partition_traffic_by_rule(spark: SparkSession, data_dir: str,
-                              d0: str = "live.brightwave.example") -> DataFrame:
-    """Lines placed in exactly three partitions: domain ``d0`` in 0, the
-    domain of owner mapping 1 in 1, every other domain in 2."""
+                              d0: str = "live.brightwave.example", out_dir: str | None = None) -> DataFrame:
+    """Store the lines in exactly three partitions: domain ``d0`` in 0, the
+    domain of owner mapping 1 in 1, every other domain in 2.  Each is a folder
+    ``part_no=N`` with as many files as there are writing tasks; one without lines
+    has no folder."""
     owners = read_table(spark, data_dir, "domain_owners")
     d1_row = owners.filter(F.col("mapping_id") == 1).select("domain").first()
     d1 = d1_row["domain"] if d1_row else None
     t = valid_lines(spark, data_dir, ["domain"])
     part = (F.when(F.col("domain") == F.lit(d0), 0).when(F.col("domain") == F.lit(d1), 1)
             .otherwise(2)).cast("int")
-    return t.withColumn("part_no", part).repartitionById(3, F.col("part_no"))
+    out = out_dir or f"{scratch_dir(spark, 'by-rule')}/lines"
+    t.withColumn("part_no", part).write.partitionBy("part_no").parquet(out)
+    return spark.read.schema("line_id bigint, domain string, part_no int").parquet(out)
 
 
 PARTITION_TRAFFIC_BY_RULE_SQL = f"""WITH {TRAFFIC_CTE}
@@ -593,7 +597,7 @@ def enrich_traffic_owner(spark: SparkSession, data_dir: str, store_dir: str | No
     written once; tasks read it through ``ParquetKeyStore``."""
     from eventide.operators.lookup import ParquetKeyStore, cached_lookup
     store = store_dir or f"{scratch_dir(spark, 'owners')}/store"
-    _owners_first(spark, data_dir, "first").write.parquet(store)
+    owner_per_domain(spark, data_dir).write.parquet(store)
     t = valid_lines(spark, data_dir, ["event_ms", "domain", "province", "bytes"])
     out = cached_lookup(t, "domain", "owner_id", lambda: ParquetKeyStore(store, "domain", "user_id"),
                         capacity=100_000, ttl_s=float("inf"))

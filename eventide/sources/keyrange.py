@@ -1,15 +1,17 @@
 """A table read split into key ranges across parallel readers.
 
-The same shape as a partitioned JDBC read: ``numPartitions`` readers each
-take one slice of [lowerBound, upperBound] of an integer key; the first
+``scan_by_key_range`` does it for any table that Spark can scan.  ``KeyRangeTable``
+is the pattern for sources that Spark has no reader for, in the shape of a
+partitioned JDBC read: ``numPartitions`` readers each take one slice of [lowerBound, upperBound] of an integer key; the first
 slice also takes keys below the range and null keys, the last keys above
-it, so every row is read exactly once whatever the bounds.  The table here
-is a Parquet dataset read with a key filter that the reader pushes into
-row-group statistics.  Readers run on executors.
+it, so every row is read exactly once whatever the bounds.  Readers run on
+executors and pass rows on batch by batch.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -56,8 +58,7 @@ class KeyRangeReader(DataSourceReader):
         if partition.with_nulls and cond is not None:
             cond = cond | field.is_null()
         names = [f.name for f in self.schema.fields]
-        table = ds.dataset(self.path, format="parquet").to_table(columns=names, filter=cond)
-        yield from table.to_batches()
+        yield from ds.dataset(self.path, format="parquet").to_batches(columns=names, filter=cond)
 
 
 class KeyRangeTable(DataSource):
@@ -75,6 +76,23 @@ class KeyRangeTable(DataSource):
         return KeyRangeReader(schema, self.options)
 
 
+def scan_by_key_range(table: DataFrame, key: str, slices: int) -> DataFrame:
+    """``table`` as the union of ``slices`` scans, each filtered to one range of the
+    integer ``key``; the filters reach the source.  Null keys are in the first one."""
+    low, high = table.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return table
+    scans = []
+    for part in key_ranges(low, high, slices):
+        inside = F.lit(True)
+        if part.lo is not None:
+            inside &= F.col(key) >= part.lo
+        if part.hi is not None:
+            inside &= F.col(key) < part.hi
+        scans.append(table.where(inside | F.col(key).isNull() if part.with_nulls else inside))
+    return functools.reduce(DataFrame.unionAll, scans)
+
+
 def read_by_key_range(spark: SparkSession, path: str, key: str, num_partitions: int,
                       schema=None, lower: int | None = None, upper: int | None = None) -> DataFrame:
     """Read the Parquet table at ``path`` with ``num_partitions`` readers,

@@ -9,7 +9,9 @@ the last run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,6 +95,14 @@ def windowed_sum(events: DataFrame, time_col: str, delay: str, size: str, slide:
                       *keys, value, "rows")
 
 
+def open_windows(spark: SparkSession, checkpoint: str, keys: list[str], value: str) -> DataFrame:
+    """Windows of a stopped ``windowed_sum`` that the watermark has not closed yet,
+    read from its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+                        *[F.col(f"key.{k}") for k in keys], F.col("value.sum").alias(value), F.col("value.count").alias("rows"))
+
+
 def start_windowed_sum(windows: DataFrame, table_dir: str, checkpoint: str,
                        processing_time: str | None = None) -> StreamingQuery:
     """Append closed windows to ``table_dir``, one folder per micro-batch."""
@@ -103,12 +113,13 @@ def start_windowed_sum(windows: DataFrame, table_dir: str, checkpoint: str,
     return _writer(windows, checkpoint, processing_time, mode="append").foreachBatch(each_batch).start()
 
 
-def start_append(rows: DataFrame, table_dir: str, checkpoint: str,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Append each micro-batch's rows to ``table_dir`` (one folder per batch)."""
+def start_append(rows: DataFrame, table_dir: str, checkpoint: str, processing_time: str | None = None,
+                 partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Append each micro-batch's rows to ``table_dir`` (one folder per batch, and in
+    it one per value of ``partition_by``)."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        write_batch(batch, table_dir, batch_id, partition_by=partition_by)
 
     return _writer(rows, checkpoint, processing_time, mode="append").foreachBatch(each_batch).start()
 

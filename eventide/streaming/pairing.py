@@ -3,9 +3,10 @@
 The same rule as ``eventide.operators.pairing`` (one waiting event per key;
 an arriving event expires a waiting one older than the timeout, then pairs
 with the other side, replaces its own side, or starts waiting), applied as
-micro-batches arrive.  The waiting event lives in per-key state; an
-event-time timer set at its time plus the timeout expires it once the
-watermark passes, so state never outlives the timeout.
+micro-batches arrive.  Per-key state holds events until the watermark passes
+them, so they are taken in event-time order however they arrive, and the one
+that waits for a partner.  An event-time timer wakes the key for the next held
+event, or expires the waiting one, so state never outlives the timeout.
 
 Output rows: ``kind`` = 'pair' (left_id, right_id, left_time, right_time) or
 a status for an unpaired event ('left_only', 'right_only', 'replaced') with
@@ -14,6 +15,7 @@ its id and time in the left or right columns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,7 +26,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.session import ship_package_code
 
 OUTPUT_SCHEMA = ("key string, kind string, left_id long, right_id long, left_time long, right_time long")
-STATE_SCHEMA = "side string, id long, time long"
+# The waiting event and the held ones, each [time, id, side], as JSON.
+STATE_SCHEMA = "events string"
 
 
 def pair_stream(events: DataFrame, key: str, time: str, tie: str, side: str, left: str,
@@ -44,40 +47,37 @@ def pair_stream(events: DataFrame, key: str, time: str, tie: str, side: str, lef
         return "left_only" if ev_side == left else "right_only"
 
     def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k = k[0]
-        out = []
-        waiting = state.get if state.exists else None
-        if state.hasTimedOut:
-            if waiting is not None:
-                out.append(out_row(expired_kind(waiting[0]), waiting[0], waiting[1], waiting[2], k))
-            state.remove()
-            yield pd.DataFrame.from_records(out, columns=OUTPUT_SCHEMA_NAMES)
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["time", "id"])
-        for r in rows.itertuples(index=False):
-            if waiting is not None and r.time - waiting[2] > timeout_ms:
-                out.append(out_row(expired_kind(waiting[0]), waiting[0], waiting[1], waiting[2], k))
+        k, out = k[0], []
+        waiting, held = json.loads(state.get[0]) if state.exists else (None, [])
+        if not state.hasTimedOut:
+            for rows in batches:
+                held += [[int(t), int(i), s] for t, i, s in zip(rows["time"], rows["id"], rows["side"])]
+        watermark = state.getCurrentWatermarkMs()
+        held.sort()
+        passed = sum(e[0] < watermark for e in held)
+        for time, event, ev_side in held[:passed]:
+            if waiting is not None and time - waiting[0] > timeout_ms:
+                out.append(out_row(expired_kind(waiting[2]), waiting[2], waiting[1], waiting[0], k))
                 waiting = None
-            if waiting is None:
-                waiting = (r.side, int(r.id), int(r.time))
-            elif waiting[0] != r.side:
-                if r.side == left:
-                    out.append((k, "pair", int(r.id), waiting[1], int(r.time), waiting[2]))
-                else:
-                    out.append((k, "pair", waiting[1], int(r.id), waiting[2], int(r.time)))
+            if waiting is not None and waiting[2] != ev_side:
+                (lt, li), (rt, ri) = ((time, event), waiting[:2]) if ev_side == left else (waiting[:2], (time, event))
+                out.append((k, "pair", li, ri, lt, rt))
                 waiting = None
-            else:
-                out.append(out_row("replaced", waiting[0], waiting[1], waiting[2], k))
-                waiting = (r.side, int(r.id), int(r.time))
-        if waiting is not None and waiting[2] + timeout_ms <= state.getCurrentWatermarkMs():
-            # Its time is over already; a timer cannot be set in the past.
-            out.append(out_row(expired_kind(waiting[0]), waiting[0], waiting[1], waiting[2], k))
+                continue
+            if waiting is not None:
+                out.append(out_row("replaced", waiting[2], waiting[1], waiting[0], k))
+            waiting = [time, event, ev_side]
+        held = held[passed:]
+        if waiting is not None and waiting[0] + timeout_ms < watermark:
+            out.append(out_row(expired_kind(waiting[2]), waiting[2], waiting[1], waiting[0], k))
             waiting = None
-        if waiting is None:
+        if waiting is None and not held:
             state.remove()
         else:
-            state.update(waiting)
-            state.setTimeoutTimestamp(waiting[2] + timeout_ms)
+            state.update((json.dumps([waiting, held]),))
+            due = held[0][0] if held else waiting[0] + timeout_ms
+            # A timer cannot be set in the past.
+            state.setTimeoutTimestamp(max(due, watermark + 1))
         yield pd.DataFrame.from_records(out, columns=OUTPUT_SCHEMA_NAMES)
 
     ship_package_code()

@@ -32,33 +32,45 @@ def _committed(spark: SparkSession, table_dir: str, batch: str = "*") -> list[st
     return list({path.rsplit("/attempt=", 1)[0]: path for path in done}.values())
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write this micro-batch's rows to its own ``batch_id=N`` folder.
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parquet",
+                partition_by: Sequence[str] = ()) -> None:
+    """Write this micro-batch's rows to its own ``batch_id=N`` folder, in folders
+    per value of ``partition_by`` below it.
 
     Each attempt has a folder of its own, and readers take one finished attempt
     per batch.  So a replay after a failure half-way adds nothing twice, a replay
     of a finished batch is skipped, and nothing is ever deleted."""
     if not _committed(df.sparkSession, table_dir, str(batch_id)):
-        df.write.format(fmt).save(f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+        df.write.format(fmt).partitionBy(*partition_by).save(
+            f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
-def _read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+def append_batch(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the batch after the last finished one."""
+    write_batch(df, table_dir, len(_committed(df.sparkSession, table_dir)), partition_by=partition_by)
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """All rows with their ``batch_id``.  With a ``schema`` (without ``batch_id``)
+    a table that holds no batch yet, or only empty ones, has no rows."""
     paths = _committed(spark, table_dir)
     if not paths:
-        raise FileNotFoundError(table_dir)
-    return spark.read.option("basePath", table_dir).parquet(*paths).drop("attempt")
+        if schema is None:
+            raise FileNotFoundError(table_dir)
+        row = F.from_json(F.lit("{}"), schema)
+        return spark.range(0).select(row.alias("r")).select("r.*", F.lit(0).alias("batch_id"))
+    reader = spark.read.format(fmt).option("basePath", table_dir)
+    return (reader.schema(schema) if schema else reader).load(paths).drop("attempt")
 
 
-def read_append_table(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
+def read_append_table(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
     """All rows of an append table (without the batch column)."""
-    if schema is not None and not _committed(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    return _read_batches(spark, table_dir).drop("batch_id")
+    return read_batches(spark, table_dir, schema).drop("batch_id")
 
 
 def read_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """Latest row per key of a keyed upsert table."""
-    t = _read_batches(spark, table_dir)
+    t = read_batches(spark, table_dir)
     values = [c for c in t.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return t.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[f"_l.{c}" for c in values])

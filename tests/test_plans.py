@@ -35,9 +35,14 @@ def test_range_join_probes_a_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
-def test_rule_partitioning_has_three_partitions(spark, small_dir):
-    from pyspark.sql import functions as F
-    df = traffic.partition_traffic_by_rule(spark, small_dir)
-    assert df.rdd.getNumPartitions() == 3
-    rows = df.select(F.spark_partition_id().alias("pid"), "part_no").distinct().collect()
-    assert all(r["pid"] == r["part_no"] for r in rows)
+def test_rule_partitioning_stores_three_partitions(spark, scratch):
+    import os
+    from datetime import datetime
+
+    from tests.test_loads import _line, _tables
+    hot = "live.brightwave.example"
+    lines = [_line(hot), _line("a.example"), _line("b.example"), _line("c.example"), _line(hot.upper())]
+    folder = _tables(spark, scratch, [(i, "h", datetime(2024, 3, 1), x) for i, x in enumerate(lines)])
+    df = traffic.partition_traffic_by_rule(spark, folder, out_dir=f"{scratch}/lines")
+    assert sorted(p for p in os.listdir(f"{scratch}/lines") if "=" in p) == [f"part_no={n}" for n in range(3)]
+    assert sorted(map(tuple, df.collect())) == [(0, hot, 0), (1, "a.example", 1), (2, "b.example", 2), (3, "c.example", 2), (4, hot, 0)]

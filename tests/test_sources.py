@@ -2,7 +2,7 @@
 
 import os
 
-from eventide.sources.keyrange import key_ranges, read_by_key_range
+from eventide.sources.keyrange import key_ranges, read_by_key_range, scan_by_key_range
 from eventide.sources.tables import spread_single_file
 
 
@@ -21,6 +21,8 @@ def test_every_row_once_with_narrow_bounds(spark, scratch):
         df = read_by_key_range(spark, path, "k", n, lower=lower, upper=upper)
         assert sorted(df.collect(), key=lambda r: (r["k"] is None, r["k"] or 0)) == \
             sorted(spark.read.parquet(path).collect(), key=lambda r: (r["k"] is None, r["k"] or 0))
+    for n in (1, 4, 100):
+        assert sorted(map(str, scan_by_key_range(spark.read.parquet(path), "k", n).collect())) == sorted(map(str, df.collect()))
 
 
 def test_small_inputs_are_spread_and_large_ones_kept(spark):
