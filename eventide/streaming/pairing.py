@@ -78,7 +78,10 @@ def pair_stream(events: DataFrame, key: str, time: str, tie: str, side: str, lef
             due = held[0][0] if held else waiting[0] + timeout_ms
             # A timer cannot be set in the past.
             state.setTimeoutTimestamp(max(due, watermark + 1))
-        yield pd.DataFrame.from_records(out, columns=OUTPUT_SCHEMA_NAMES)
+        if out:
+            # Nullable integers: ids stay exact beside nulls.
+            yield pd.DataFrame.from_records(out, columns=OUTPUT_SCHEMA_NAMES).astype(
+                dict.fromkeys(OUTPUT_SCHEMA_NAMES[2:], "Int64"))
 
     ship_package_code()
     return ev.groupBy("key").applyInPandasWithState(
