@@ -25,18 +25,45 @@ def test_boundaries_resist_shifts():
 
 
 def _first_stay(rows):
-    """Walk through the chunks in order and keep those not seen before."""
-    seen, out = set(), {}
+    """Walk through all chunks and all passages of whole lines in order, and drop
+    the lines of those seen before."""
+    seen, out = {}, {}
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
-        kept = []
+        own, start, pieces = text.split("\n"), 0, set()
         for chunk in lines.chunks(text):
-            if len(chunk.split()) < lines.LEAST_WORDS or chunk not in seen:
-                kept.append(chunk)
-            seen.add(chunk)
-        out[doc_id] = "\n".join(kept)
+            end = start + chunk.count("\n") + 1
+            if len(chunk.split()) >= lines.LEAST_WORDS:
+                pieces.add((start, end))
+            start = end
+        pieces |= {(a, b) for a in range(len(own)) for b in range(a + 1, len(own) + 1)
+                   if len(" ".join(own[a:b]).split()) >= 50}
+        lost = set()
+        for a, b in sorted(pieces):
+            if seen.setdefault("\n".join(own[a:b]), (doc_id, a)) != (doc_id, a):
+                lost.update(range(a, b))
+        out[doc_id] = "\n".join(line for at, line in enumerate(own) if at not in lost)
     return out
 
 
+def test_passages_of_short_lines_go_whatever_their_neighbours(documents):
+    rng = random.Random(5)
+    passages = [[_line(rng, 60 // n + 1) for _ in range(n)] for n in (3, 4, 5, 6, 20) for _ in range(8)]
+    around = lambda: [_line(rng, rng.randrange(1, 9)) for _ in range(3)]
+    rows, want = [], {}
+    for i, passage in enumerate(passages):
+        for doc_id in (i, 100 + i):
+            before, after = around(), around()
+            rows.append((doc_id, "\n".join([*before, *passage, *after])))
+            want[doc_id] = "\n".join([*before, *(passage if doc_id < 100 else []), *after])
+    assert {r["doc_id"]: r["text"] for r in lines.remove_repeated_passages(documents(rows)).collect()} == want
+
+
+def test_a_line_written_many_times_keeps_its_first_passage(documents):
+    verse = "\n".join(["la li lu le lo"] * 40)
+    got = {r["doc_id"]: r["text"] for r in lines.remove_repeated_passages(documents([(1, verse), (2, verse)])).collect()}
+    assert len(got[1].split()) >= 50 and got[2] == ""
+
+
 def test_repeated_passages_stay_only_where_they_come_first(documents):
     rng = random.Random(9)
     long_passage = _line(rng, 60)
