@@ -6,7 +6,10 @@ the measures are built per language and source.  Groups with few documents use
 the merged sketches of their language, and small languages those of the whole
 table.  A document fails a rule when its measure lies further from its group's
 median than several times the distance between the median and the lower tail;
-the lower tail is used because junk piles up in the upper one.
+the lower tail is used because junk piles up in the upper one.  Where most
+documents have none of what a rule measures there is no lower tail.  There the
+limit is a multiple of the group's usual level: a quantile of the values above
+zero, times the share of documents that have one.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ MOST_REPEATED = 0.30
 LEAST_DOCUMENTS = 200
 TAIL = 0.10
 TIMES = 4
+# A measure that is mostly zero may reach this many times its usual level.
+LEVEL_TIMES = 10
 
 _SPACE = " \t\n\x0b\f\r"
 
@@ -34,18 +39,21 @@ _SPACE = " \t\n\x0b\f\r"
 @dataclass(frozen=True)
 class Rule:
     """``measure`` may exceed the median by TIMES the spread, and with ``both``
-    fall below it by as much; the spread counts as ``least_spread`` at least."""
+    fall below it by as much.  ``rank`` picks the usual value above zero.
+    ``least_room`` only keeps equal documents within limits that coincide."""
 
     measure: str
-    least_spread: float
+    least_room: float
     both: bool = False
+    rank: float = 0.5
 
 
 RULES = (
-    Rule("chars_per_word", 0.6, both=True),
-    Rule("symbols_per_word", 0.025),
-    Rule("dup_line_share", 0.1),
-    Rule("repeat_share", 0.075),
+    Rule("chars_per_word", 0.01, both=True),
+    # Values above zero are tables or, far higher, noise; the rank keeps to the first.
+    Rule("symbols_per_word", 0.001, rank=0.25),
+    Rule("dup_line_share", 0.001),
+    Rule("repeat_share", 0.001),
 )
 
 
@@ -112,25 +120,31 @@ def measures(documents: DataFrame) -> DataFrame:
 
 def thresholds(measured: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``low_*`` and ``high_*`` of every rule for each ``lang`` and ``source``."""
-    names = [r.measure for r in RULES]
+    above = {f"{r.measure}_above_zero": F.when(F.col(r.measure) > 0, F.col(r.measure)) for r in RULES}
+    sketched = {r.measure: F.col(r.measure) for r in RULES} | above
+    names = list(sketched)
     merged = lambda df, *keys: df.groupBy(*keys).agg(
         F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in names])
     groups = measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in names])
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(c).alias(m) for m, c in sketched.items()])
     groups = stored(groups)
     languages = merged(groups, "lang").select(F.col("lang").alias("of"), F.struct("n", *names).alias("by_lang"))
     whole = merged(groups).select(F.struct("n", *names).alias("by_all"))
-    level = (groups.join(languages, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(whole))
+    chosen = (groups.join(languages, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(whole))
              .select("lang", "source", F.when(F.col("n") >= least_documents, F.struct("n", *names))
                      .when(F.col("by_lang.n") >= least_documents, F.col("by_lang"))
                      .otherwise(F.col("by_all")).alias("s")))
     limits = []
     for rule in RULES:
         at = lambda rank, m=rule.measure: F.kll_sketch_get_quantile_double(F.col("s")[m], F.lit(rank))
-        room = F.greatest(F.lit(rule.least_spread), at(0.5) - at(TAIL)) * TIMES
+        positive = F.col("s")[f"{rule.measure}_above_zero"]
+        some = F.coalesce(F.kll_sketch_get_n_double(positive), F.lit(0))
+        level = F.when(some > 0, F.kll_sketch_get_quantile_double(positive, F.lit(rule.rank)) * some / F.col("s.n"))
+        room = F.greatest(F.lit(rule.least_room), F.when(at(0.5) == 0, level * LEVEL_TIMES)
+                          .otherwise((at(0.5) - at(TAIL)) * TIMES))
         limits.append((at(0.5) + room).alias(f"high_{rule.measure}"))
         limits.append((at(0.5) - room if rule.both else F.lit(float("-inf"))).alias(f"low_{rule.measure}"))
-    return level.select("lang", "source", *limits)
+    return chosen.select("lang", "source", *limits)
 
 
 def judged(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:

@@ -48,6 +48,22 @@ def test_thresholds_follow_language_and_source(documents):
     assert all(got[i] == (True, False) for i in (2002, 2003, 2004))
 
 
+def test_limits_follow_groups_where_most_documents_measure_zero(documents):
+    rng = random.Random(8)
+    line = lambda: " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(6))
+
+    def page(repeated):
+        own = [line() for _ in range(10 - repeated)]
+        return "\n".join([*own, *own[:repeated]])
+
+    # One page in four of the forum quotes its own lines; in the news hardly any does.
+    rows = [(i, page(2 if i % 4 == 0 else 0), "en", "forum") for i in range(400)]
+    rows += [(1000 + i, page(2 if i == 0 else 0), "en", "news") for i in range(400)]
+    limits = {r["source"]: r["high_dup_line_share"] for r in
+              quality.thresholds(quality.measures(documents(rows))).collect()}
+    assert limits["news"] < 0.2 < limits["forum"]
+
+
 def test_empty_table(documents):
     assert quality.judged(documents([])).count() == 0
 
