@@ -10,7 +10,9 @@ marks list items, keeps preformatted text, and pads table cells into columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -36,8 +38,8 @@ ENDS = {
     "body": ("head",),
 }
 BARRIERS = {"li": ("ul", "ol", "menu", "dir"), "dt": ("dl",), "dd": ("dl",), "option": ("select", "datalist")}
-# Deeper elements are placed at this depth; their text stays.
-DEPTH = 200
+# Items inside more lists than this keep their marks but are not indented further.
+INDENTED_LISTS = 50
 # A cell wider than this does not widen its column.
 WIDEST_CELL = 60
 
@@ -65,17 +67,26 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        # Places in ``open`` of each tag, and of all blocks under "".
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _last(self, *tags: str) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _end_from(self, at: int) -> None:
+        for element in self.open[at:]:
+            self.places[element.tag].pop()
+            if element.tag in BLOCKS:
+                self.places[""].pop()
+        del self.open[at:]
 
     def _close(self, tags: tuple[str, ...], barriers: tuple[str, ...]) -> None:
         """Ends the outermost open element among ``tags`` above the last barrier."""
-        found = None
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in barriers:
-                break
-            if self.open[at].tag in tags:
-                found = at
+        barrier, found = self._last(*barriers), []
+        for places in (self.places[t] for t in tags):
+            found += places[(first := bisect_right(places, barrier)):first + 1]
         if found:
-            del self.open[found:]
+            self._end_from(min(found))
 
     def handle_starttag(self, tag, attrs):
         if tag == "html":
@@ -88,7 +99,10 @@ class TreeBuilder(HTMLParser):
         start = attributes.get("start") or ""
         element = Element(tag, _is_shown(tag, attributes), int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            if tag in BLOCKS:
+                self.places[""].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
@@ -102,15 +116,11 @@ class TreeBuilder(HTMLParser):
         self._close_last(tag)
 
     def _close_last(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                return
-            # An inline element does not end the blocks opened inside it.
-            if self.open[at].tag in BLOCKS and tag not in BLOCKS:
-                return
-            if self.open[at].tag == "table":
-                return
+        at = self._last(tag)
+        # An inline element does not end the blocks opened inside it, and nothing
+        # ends a table from within.
+        if at and at >= self._last("table" if tag in BLOCKS else ""):
+            self._end_from(at)
 
     def handle_data(self, data):
         self.open[-1].children.append(data)
@@ -152,14 +162,33 @@ class Page:
             self.gap = 1
 
 
-def _lines(element: Element) -> list[str]:
+# A step of rendering yields the steps whose results it needs, so that pages may
+# nest deeper than Python's calls.
+Step = Generator["Step", object, object]
+
+
+def _run(step: Step):
+    """The result of a step."""
+    waiting, result = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
+def _lines(element: Element, lists: int = 0) -> Step:
     page = Page()
-    _write(element, page)
+    yield _write(element, page, lists)
     page.new_line()
     return page.lines
 
 
-def _write(element: Element, page: Page) -> None:
+def _write(element: Element, page: Page, lists: int) -> Step:
+    """Writes what ``element`` holds; it stands inside ``lists`` list items."""
     number = element.first
     for child in element.children:
         if isinstance(child, str):
@@ -177,33 +206,45 @@ def _write(element: Element, page: Page) -> None:
             page.new_line(2)
         elif child.tag == "table":
             page.new_line(2)
-            page.block(_table(child))
+            page.block((yield _table(child, lists)))
             page.new_line(2)
         elif child.tag == "li":
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1
-            inner = _lines(child)
+            if lists >= INDENTED_LISTS:
+                page.new_line()
+                page.text(mark)
+                yield _write(child, page, lists)
+                page.new_line()
+                continue
+            inner = yield _lines(child, lists + 1)
             page.block([(mark if i == 0 else " " * len(mark) if line else "") + line for i, line in enumerate(inner)])
         elif child.tag in BLOCKS:
             nested = child.tag in ("ul", "ol") and element.tag == "li"
             page.new_line(2 if child.tag in SPACED and not nested else 1)
-            _write(child, page)
+            yield _write(child, page, lists)
             page.new_line(2 if child.tag in SPACED and not nested else 1)
         else:
-            _write(child, page)
+            yield _write(child, page, lists)
 
 
 def _plain(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else _plain(c)
-                   for c in element.children if isinstance(c, str) or c.shown)
+    out, waiting = [], element.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        if isinstance(child, str):
+            out.append(child)
+        elif child.shown:
+            waiting.extend(["\n"] if child.tag == "br" else reversed(child.children))
+    return "".join(out)
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element, lists: int) -> Step:
     """Rows as lines with aligned cells.  A cell's own lines are joined; whatever
     stands outside of rows comes before them."""
     before, rows = Page(), []
 
-    def collect(element: Element) -> None:
+    def collect(element: Element) -> Step:
         for child in element.children:
             if isinstance(child, str):
                 before.text(child)
@@ -211,20 +252,22 @@ def _table(table: Element) -> list[str]:
                 continue
             elif child.tag == "tr" or child.tag in ("td", "th"):
                 cells = [child] if child.tag != "tr" else child.children
-                row = [" ".join(filter(None, _lines(c))) if isinstance(c, Element) else c.strip()
-                       for c in cells if not isinstance(c, Element) or c.shown]
-                row = [text for text, c in zip(row, [c for c in cells if not isinstance(c, Element) or c.shown])
-                       if text or isinstance(c, Element)]
+                row = []
+                for cell in cells:
+                    if isinstance(cell, str):
+                        row.extend(filter(None, [cell.strip()]))
+                    elif cell.shown:
+                        row.append(" ".join(filter(None, (yield _lines(cell, lists)))))
                 if child.tag == "tr" or not rows:
                     rows.append(row)
                 else:
                     rows[-1].extend(row)
             elif child.tag in ("tbody", "thead", "tfoot"):
-                collect(child)
+                yield collect(child)
             else:
-                before.block(_lines(child))
+                before.block((yield _lines(child, lists)))
 
-    collect(table)
+    yield collect(table)
     before.new_line()
     rows = [row for row in rows if any(row)]
     widths: list[int] = []
@@ -241,7 +284,7 @@ def visible_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return "\n".join(_lines(builder.root))
+    return "\n".join(_run(_lines(builder.root)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

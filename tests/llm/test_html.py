@@ -27,6 +27,18 @@ def test_deep_and_long_pages_keep_all_text():
     assert len(visible_text("<p>word</p>" * 50_000).split()) == 50_000
 
 
+@pytest.mark.parametrize("unclosed", ["<font>", "<div>", "<b><div>"])
+def test_deep_elements_keep_their_layout_and_stay_hidden(unclosed):
+    inner = ("<p>one</p><script>no()</script><style>p{}</style><div style='display:none'>no <b>no</b></div>"
+             "<ul><li>x<li>y</ul><table><tr><td>a<td>b</table><pre>c  d</pre>")
+    assert visible_text(unclosed * 20_000 + inner) == "one\n\n- x\n- y\n\na  b\n\nc  d"
+
+
+def test_deep_lists_keep_all_items():
+    words = visible_text("".join(f"<ul><li>w{i}" for i in range(20_000))).replace("- ", "").split()
+    assert words == [f"w{i}" for i in range(20_000)]
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a"), (1, "u", "<p>a"), (2, None, None), (None, "v", "")],
                                   "page_id bigint, url string, html string").withColumn("text", F.lit("old"))
