@@ -12,8 +12,8 @@ each filter position is a constant of the trained model: scoring looks up and
 adds rows of one table instead of multiplying matrices.
 
 The score sees nothing but the text.  A decision threshold per language is
-calibrated on documents held back from training; languages with too few of
-them share one threshold.
+calibrated on all labelled documents that the network was not trained on;
+languages with too few of them share one threshold.
 """
 
 from __future__ import annotations
@@ -40,9 +40,12 @@ BEGINNINGS = (5, 7)
 # Labelled documents the network is fitted on, and the longest text among them.
 SAMPLE_DOCUMENTS = 6_000
 SAMPLE_TEXT_BYTES = 50_000
-# One in so many sampled documents is held back to calibrate thresholds.
+# One in so many sampled documents is held back from training, so that small tables
+# can calibrate too; a threshold needs CALIBRATION_LEAST documents.
 CALIBRATION_SHARE = 6
 CALIBRATION_LEAST = 20
+# Thresholds are chosen on scores counted in this many equal steps.
+SCORE_STEPS = 1000
 
 _PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _FEATURES = 1 + len(BEGINNINGS)
@@ -218,14 +221,14 @@ def _step(model: ToxicityModel, docs: list[np.ndarray], labels: np.ndarray, weig
     model.embeddings[0] = 0
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
+def best_threshold(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1) -> float:
     """The cut between two neighbouring scores with the fewest errors; among
-    equals the one nearest to 0.5."""
+    equals the one nearest to 0.5.  Each score stands for ``counts`` documents."""
     order = np.argsort(scores)
-    s, y = scores[order], labels[order]
+    s, y, n = scores[order], labels[order], np.broadcast_to(counts, scores.shape)[order]
     cuts = np.concatenate([[0.0], (s[1:] + s[:-1]) / 2, [1.0]])
-    missed = np.concatenate([[0], np.cumsum(y)])
-    wrongly = (1 - y).sum() - np.concatenate([[0], np.cumsum(1 - y)])
+    missed = np.concatenate([[0], np.cumsum(n * y)])
+    wrongly = (n * (1 - y)).sum() - np.concatenate([[0], np.cumsum(n * (1 - y))])
     errors = missed + wrongly
     valid = np.concatenate([[True], s[1:] > s[:-1], [True]])
     best = np.flatnonzero(valid & (errors == errors[valid].min()))
@@ -235,33 +238,45 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 def fit(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
         sample_text_bytes: int = SAMPLE_TEXT_BYTES) -> ToxicityModel:
     """Train on at most ``sample_documents`` labelled documents, chosen by a
-    hash of their id, and calibrate a threshold per language on the share held
-    back.  Rows without an id or a label teach nothing; if labels repeat for an
+    hash of their id, and calibrate a threshold per language on all other labelled
+    documents and the share of the sample held back.  Rows without an id or a label teach nothing; if labels repeat for an
     id, one toxic label is enough.  Texts above ``sample_text_bytes`` are left
-    out of the sample (they are scored like all others)."""
+    out of the sample (they are scored and calibrate like all others)."""
     labelled = (labels.where("doc_id is not null and toxic is not null")
                 .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = hashed_sample(labelled, labelled.count(), sample_documents, "doc_id")
-    sample = (documents.select("doc_id", "lang", utf8("text").alias("text"))
+    sample = (documents.select("doc_id", utf8("text").alias("text"))
               .where(F.length("text") <= sample_text_bytes)
               .join(F.broadcast(chosen), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(sample_documents).toPandas())
     texts, toxic = [bytes(t) for t in sample["text"]], sample["toxic"].to_numpy(np.float64)
     back = np.arange(len(sample)) % CALIBRATION_SHARE == 0
     model = train([t for t, b in zip(texts, back) if not b], toxic[~back])
-    scorer = model.scorer()
-    known = Responses(scorer[0])
-    scores = np.array([score_text(scorer, t, known) for t, b in zip(texts, back) if b])
-    toxic, languages = toxic[back], sample["lang"][back].to_numpy()
-    if len(scores) >= CALIBRATION_LEAST:
-        model.default_threshold = best_threshold(scores, toxic)
-    for language in {x for x in languages if isinstance(x, str)}:
-        own = languages == language
-        if own.sum() >= CALIBRATION_LEAST and 0 < toxic[own].sum() < own.sum():
-            model.thresholds[language] = best_threshold(scores[own], toxic[own])
+    trained = documents.sparkSession.createDataFrame(
+        [(i,) for i in sorted(set(sample["doc_id"][~back].tolist()))], documents.select("doc_id").schema)
+    calibrate(model, documents.join(F.broadcast(trained), "doc_id", "left_anti"), labelled)
     return model
 
 
+def calibrate(model: ToxicityModel, documents: DataFrame, labelled: DataFrame) -> None:
+    """Set the thresholds from the scores of all ``documents`` with a row in
+    ``labelled``.  Texts are scored where they lie; only counts per language, label
+    and score step are collected."""
+    step = F.least(F.floor(F.col("score") * SCORE_STEPS), F.lit(SCORE_STEPS - 1))
+    scored = documents.where("doc_id is not null").select(
+        "doc_id", "lang", score(documents, model, F.col("text")).alias("score"))
+    counted = (scored.join(labelled, "doc_id").groupBy("lang", "toxic", step.alias("step"))
+               .agg(F.count(F.lit(1)).alias("n")).toPandas())
+    scores = (counted["step"].to_numpy(np.float64) + 0.5) / SCORE_STEPS
+    toxic, n = counted["toxic"].to_numpy(np.float64), counted["n"].to_numpy(np.int64)
+    if n.sum() >= CALIBRATION_LEAST:
+        model.default_threshold = best_threshold(scores, toxic, n)
+    for language in {x for x in counted["lang"] if isinstance(x, str)}:
+        own = (counted["lang"] == language).to_numpy()
+        if n[own].sum() >= CALIBRATION_LEAST and 0 < (n * toxic)[own].sum() < n[own].sum():
+            model.thresholds[language] = best_threshold(scores[own], toxic[own], n[own])
+
+
 def score(documents: DataFrame, model: ToxicityModel, text: Column) -> Column:
     """Toxicity of a text column, from 0 to 1; a null text counts as empty."""
     ship_package_code()

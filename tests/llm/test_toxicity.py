@@ -71,3 +71,20 @@ def test_too_few_labels(spark, documents, labels, score):
 def test_threshold_separates_the_classes():
     import numpy as np
     assert toxicity.best_threshold(np.array([0.1, 0.2, 0.3, 0.9]), np.array([0, 0, 1, 1])) == pytest.approx(0.25)
+
+
+def test_rare_languages_get_thresholds_from_all_labels(spark, documents, made_up):
+    rows, labels = made_up
+    rare = [(i, text, "fi" if i % 20 < 2 else "en") for i, text, _ in rows]
+    table = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    model = toxicity.fit(documents(rare), table, sample_documents=120)
+    assert set(model.thresholds) == {"en", "fi"}
+    # Long texts cannot train here, but they calibrate.
+    assert set(toxicity.fit(documents(rare), table, sample_text_bytes=1).thresholds) == {"en", "fi"}
+
+
+def test_counted_scores_weigh_as_documents():
+    import numpy as np
+    scores, labels = np.array([0.1, 0.3, 0.3, 0.7]), np.array([0, 0, 1, 1])
+    assert toxicity.best_threshold(scores, labels, np.array([1, 1, 5, 1])) == pytest.approx(0.2)
+    assert toxicity.best_threshold(scores, labels, np.array([1, 5, 1, 1])) == pytest.approx(0.5)
