@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (chat, decontamination, html, language_model, lines, mixing, quality, sharding, simhash,
-                          toxicity)
+from eventide.llm import (chat, decontamination, html, language_model, lines, mixing, quality, quality_classifier,
+                          sharding, simhash, toxicity)
 from eventide.session import ship_package_code
 from eventide.sources.tables import read_table
 
@@ -118,3 +118,12 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that stand in an earlier one."""
     return lines.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id", "text", "removed_chunks")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, and whether its label was kept from training."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality_classifier.fit(documents, labels.where(~in_fold(3, 1)))
+    return quality_classifier.score_documents(documents, model).select(
+        "doc_id", F.coalesce(in_fold(3, 1), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
