@@ -7,13 +7,14 @@ by its id.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (chat, decontamination, html, language_model, lines, mixing, quality, quality_classifier,
-                          sharding, simhash, toxicity)
+from eventide.llm import (chat, conversation_repair, decontamination, html, language_model, lines, mixing, quality,
+                          quality_classifier, sharding, simhash, token_alignment, toxicity)
 from eventide.session import ship_package_code
 from eventide.sources.tables import read_table
 
@@ -127,3 +128,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score_documents(documents, model).select(
         "doc_id", F.coalesce(in_fold(3, 1), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with the turns of each of ``conversations``, the cheapest edits
+    that repair them, and a digest of the repaired turns.  Conversations without
+    turns need no edits."""
+    plans, kept = conversation_repair.plan_repairs(turns)
+    digests = conversation_repair.digests(conversation_repair.repaired_turns(turns, kept))
+    by_id = lambda df: df.withColumn("c", F.struct("conv_id")).drop("conv_id")
+    found = (by_id(conversations.select("conv_id").distinct()).join(by_id(plans), "c", "left")
+             .join(by_id(digests), "c", "left"))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return found.select("c.conv_id", *[F.coalesce(n, F.lit(0).cast("bigint")).alias(n) for n in counts],
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document.
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR."""
+    return token_alignment.agreement(read_table(spark, data_dir, "documents"),
+                                     tokenizer_dir or os.environ["TOKENIZER_DIR"])
