@@ -7,44 +7,78 @@ go out per batch of distinct keys, never per row.
 
 from __future__ import annotations
 
+import bisect
+import functools
+import itertools
+import queue
+import threading
 import time
 from collections import OrderedDict
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from concurrent.futures import TimeoutError as FutureTimeout
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from eventide.session import ship_package_code
+from eventide.sources.growing import file_system
+
+
+def write_key_store(df: DataFrame, path: str, key: str, rows_per_group: int = 20_000) -> None:
+    """Write ``df`` as a store for lookups by ``key``: sorted, in small row groups, so that a
+    request reads little."""
+    (df.repartitionByRange(key).sortWithinPartitions(key)
+     .write.option("parquet.block.row.count.limit", str(rows_per_group)).parquet(path))
 
 
 class ParquetKeyStore:
-    """A key-value store over a Parquet dataset, read by key with a filter
-    that the Parquet reader pushes into row-group statistics."""
+    """A key-value store over a Parquet dataset.  The smallest and largest key of every
+    row group are read once; a request then reads only the groups that can hold
+    its keys.  Of a store that is sorted by key that is one group per key at most.
+    The last few groups stay in memory."""
 
     def __init__(self, path: str, key: str, value: str):
         self.path, self.key, self.value = path, key, value
-        self._ds = None
+        self._groups: list[tuple] = []
+        self.groups_read = 0
 
     def open(self) -> None:
-        import pyarrow.dataset as ds
-        self._ds = ds.dataset(self.path, format="parquet")
+        system, root = file_system(self.path)
+        info = system.get_file_info(root)
+        files = [info] if info.is_file else system.get_file_info(pafs.FileSelector(root, recursive=True))
+        for path in sorted(f.path for f in files if f.is_file and not f.base_name.startswith(("_", "."))):
+            with system.open_input_file(path) as file:
+                about = pq.ParquetFile(file).metadata
+            column = about.schema.names.index(self.key)
+            for group in range(about.num_row_groups):
+                known = about.row_group(group).column(column).statistics
+                bounds = (known.min, known.max) if known is not None and known.has_min_max else None
+                self._groups.append((path, group, bounds))
+
+        def read(path: str, group: int) -> pa.Table:
+            self.groups_read += 1
+            with system.open_input_file(path) as file:
+                return pq.ParquetFile(file).read_row_group(group, columns=[self.key, self.value])
+
+        self._read = functools.lru_cache(4)(read)
 
     def get_many(self, keys: list) -> dict:
-        import pyarrow.compute as pc
-        if not keys:
-            return {}
-        table = self._ds.to_table(columns=[self.key, self.value],
-                                  filter=pc.field(self.key).isin(keys))
-        out = {}
-        for k, v in zip(table.column(self.key).to_pylist(), table.column(self.value).to_pylist()):
-            out[k] = v
+        wanted, out = sorted(set(keys)), {}
+        for path, group, bounds in self._groups:
+            if bounds is not None:
+                first = bisect.bisect_left(wanted, bounds[0])
+                if first == len(wanted) or wanted[first] > bounds[1]:
+                    continue
+            table = self._read(path, group)
+            found = table.filter(pc.is_in(table.column(self.key), pa.array(wanted, table.schema.field(self.key).type)))
+            out |= dict(zip(found.column(self.key).to_pylist(), found.column(self.value).to_pylist()))
         return out
 
     def close(self) -> None:
-        self._ds = None
+        self._groups = []
 
 
 class ExpiringCache:
@@ -120,45 +154,54 @@ def cached_lookup(df: DataFrame, key_col: str, out_col: str, store_factory: Call
     return df.mapInArrow(run, _out_schema(df, out_col))
 
 
+def answers(keys: Iterable, ask: Callable, in_flight: int, timeout_s: float) -> Iterator[tuple]:
+    """(key, answer) of every distinct key, as answers come in.  At most ``in_flight``
+    requests are under way; as soon as one ends the next starts, so a slow one
+    holds up no other.  After ``timeout_s`` a request counts as unanswered (None)."""
+    done: queue.SimpleQueue = queue.SimpleQueue()
+    waiting, started = iter(keys), {}
+
+    def run(key) -> None:
+        try:
+            done.put((key, ask(key), None))
+        except Exception as problem:
+            done.put((key, None, problem))
+
+    while True:
+        for key in itertools.islice(waiting, in_flight - len(started)):
+            started[key] = time.monotonic()
+            threading.Thread(target=run, args=(key,), daemon=True).start()
+        if not started:
+            return
+        oldest = next(iter(started))
+        try:
+            key, answer, problem = done.get(timeout=max(0.0, started[oldest] + timeout_s - time.monotonic()))
+        except queue.Empty:
+            key, answer, problem = oldest, None, None
+        if key in started:
+            late = time.monotonic() - started.pop(key) > timeout_s
+            if problem is not None and not late:
+                raise problem
+            yield key, None if late else answer
+
+
 def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,
                          store_factory: Callable[[], object], in_flight: int = 2,
                          timeout_s: float = 1.0, default: str = "") -> DataFrame:
     """Add ``out_col`` with one request per distinct key of a batch, at most
-    ``in_flight`` awaited at once per task.  A request slower than ``timeout_s``
-    (from its start), a miss or a null gives ``default``; later requests do not
-    wait for it."""
+    ``in_flight`` under way at once per task (see ``answers``).  Rows keep their order.  A
+    request slower than ``timeout_s``, a miss or a null gives ``default``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = store_factory()
         store.open()
-        pool = ThreadPoolExecutor(max_workers=in_flight)
-
-        def fetch(k):
-            started = time.monotonic()
-            return started, store.get_many([k]).get(k)
-
         try:
             for batch in batches:
                 rows = batch.column(key_col).to_pylist()
                 keys = [k for k in dict.fromkeys(rows) if k is not None]
-                found = {}
-                for i in range(0, len(keys), in_flight):
-                    futures = [(k, pool.submit(fetch, k)) for k in keys[i:i + in_flight]]
-                    deadline, late = time.monotonic() + timeout_s, False
-                    for k, fut in futures:
-                        try:
-                            started, v = fut.result(timeout=max(0.0, deadline - time.monotonic()))
-                            found[k] = v if time.monotonic() - started <= timeout_s else None
-                        except FutureTimeout:
-                            found[k] = None
-                            late = True
-                    if late:
-                        # Slow requests keep their threads; the next ones get new threads.
-                        pool.shutdown(wait=False, cancel_futures=True)
-                        pool = ThreadPoolExecutor(max_workers=in_flight)
+                found = dict(answers(keys, lambda k: store.get_many([k]).get(k), in_flight, timeout_s))
                 yield _with_values(batch, rows, found, out_col, default)
         finally:
-            pool.shutdown(wait=False, cancel_futures=True)
             store.close()
 
     ship_package_code()

@@ -595,9 +595,9 @@ def enrich_traffic_owner(spark: SparkSession, data_dir: str, store_dir: str | No
 
     The store is the owner table reduced to one row per domain by Spark and
     written once; tasks read it through ``ParquetKeyStore``."""
-    from eventide.operators.lookup import ParquetKeyStore, cached_lookup
+    from eventide.operators.lookup import ParquetKeyStore, cached_lookup, write_key_store
     store = store_dir or f"{scratch_dir(spark, 'owners')}/store"
-    owner_per_domain(spark, data_dir).write.parquet(store)
+    write_key_store(owner_per_domain(spark, data_dir), store, "domain")
     t = valid_lines(spark, data_dir, ["event_ms", "domain", "province", "bytes"])
     out = cached_lookup(t, "domain", "owner_id", lambda: ParquetKeyStore(store, "domain", "user_id"),
                         capacity=100_000, ttl_s=float("inf"))

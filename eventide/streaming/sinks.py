@@ -50,6 +50,10 @@ def append_batch(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()
     write_batch(df, table_dir, len(_committed(df.sparkSession, table_dir)), partition_by=partition_by)
 
 
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("r")).select("r.*")
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
     """All rows with their ``batch_id``.  With a ``schema`` (without ``batch_id``)
     a table that holds no batch yet, or only empty ones, has no rows."""
@@ -57,12 +61,18 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None,
     if not paths:
         if schema is None:
             raise FileNotFoundError(table_dir)
-        row = F.from_json(F.lit("{}"), schema)
-        return spark.range(0).select(row.alias("r")).select("r.*", F.lit(0).alias("batch_id"))
+        return _no_rows(spark, schema).withColumn("batch_id", F.lit(0))
     reader = spark.read.format(fmt).option("basePath", table_dir)
     return (reader.schema(schema) if schema else reader).load(paths).drop("attempt")
 
 
+def read_batch(spark: SparkSession, table_dir: str, batch_id: int | None, schema: str) -> DataFrame:
+    """The rows of one batch, or of the last one if ``batch_id`` is None; none if it was never written."""
+    paths = _committed(spark, table_dir, "*" if batch_id is None else str(batch_id))
+    number = lambda path: int(path.rsplit("/batch_id=", 1)[1].split("/")[0])
+    return spark.read.schema(schema).parquet(max(paths, key=number)) if paths else _no_rows(spark, schema)
+
+
 def read_append_table(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
     """All rows of an append table (without the batch column)."""
     return read_batches(spark, table_dir, schema).drop("batch_id")

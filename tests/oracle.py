@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("traffic_lines", "action_msgs", "change_msgs", "row_change_msgs", "order_events",
           "city_versions", "sensor_readings", "word_lines", "cities", "domain_owners",
-          "ip_ranges", "action_rules")
+          "ip_ranges", "action_rules", "geocode_replies")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
