@@ -168,23 +168,28 @@ def _as_it_was(text: Column) -> Column:
     return text
 
 
-def archive_lines(lines: DataFrame, archive_dir: str, batch_id: int = 0, max_file_bytes: int = MAX_FILE_BYTES) -> None:
-    """Write the text of all lines to files under ``dt=yyyyMMdd`` (day of arrival).
+def write_text_archive(rows: DataFrame, order: list[str], archive_dir: str, batch_id: int = 0,
+                       max_file_bytes: int = MAX_FILE_BYTES) -> None:
+    """Write ``line`` of all ``rows`` to text files under folders named after ``dt``.
 
-    The running size of a day's lines tells each line its file.  Files take lines
+    The running size of a day's lines, in ``order``, tells each line its file.  Files take lines
     that begin within half of ``max_file_bytes``; a line longer than that half has
     a file of its own.  So only a single line can pass the limit."""
     text = _one_line(F.col("line"))
-    sized = lines.select("ingest_ts", "line_id", F.date_format(utc_date(F.col("ingest_ts")), "yyyyMMdd").alias("dt"),
-                         text.alias("text"), (F.octet_length(text) + 1).cast("bigint").alias("size"))
-    placed = running_aggregate(sized, ["dt"], ["ingest_ts", "line_id"], {"end": ("sum", F.col("size"))},
-                               plan_bucket(lines, "ingest_ts"))
+    sized = rows.select("dt", *order, text.alias("text"), (F.octet_length(text) + 1).cast("bigint").alias("size"))
+    placed = running_aggregate(sized, ["dt"], order, {"end": ("sum", F.col("size"))}, plan_bucket(rows, order[0]))
     half = max(1, max_file_bytes // 2)
     part = F.when(F.col("size") > half, -F.col("end")).otherwise(F.floor((F.col("end") - F.col("size")) / half))
     files = placed.select("text", "dt", part.cast("bigint").alias("part")).repartition("dt", "part")
     write_batch(files, archive_dir, batch_id, "text", ["dt", "part"])
 
 
+def archive_lines(lines: DataFrame, archive_dir: str, batch_id: int = 0, max_file_bytes: int = MAX_FILE_BYTES) -> None:
+    """Write the text of all lines to files of limited size under ``dt=yyyyMMdd`` (day of arrival)."""
+    days = lines.select("ingest_ts", "line_id", F.date_format(utc_date(F.col("ingest_ts")), "yyyyMMdd").alias("dt"), "line")
+    write_text_archive(days, ["ingest_ts", "line_id"], archive_dir, batch_id, max_file_bytes)
+
+
 def archived_text(spark: SparkSession, archive_dir: str) -> DataFrame:
     """``dt``, the ``line`` as it was, and the file that holds it with its size."""
     rows = read_batches(spark, archive_dir, fmt="text")

@@ -19,6 +19,7 @@ from eventide.functions.actions import split_actions
 from eventide.functions.text import kept_tokens
 from eventide.functions.traffic import split_valid_invalid
 from eventide.plans.changes import flatten_row_changes
+from eventide.plans.loads import MAX_FILE_BYTES, write_text_archive
 from eventide.streaming.sinks import write_batch
 
 INGEST_FIELDS = ("event_ms", "domain", "province", "city", "bytes", "user_id")
@@ -154,17 +155,15 @@ def current_versions(versions: DataFrame, key: str, valid_from: str, tie: str, n
 
 def start_row_change_archive(msgs: DataFrame, out_dir: str, checkpoint: str,
                              processing_time: str | None = "60 seconds",
-                             max_records_per_file: int | None = None) -> StreamingQuery:
-    """Archive change-log rows as text lines under ``dt=yyyyMMdd`` folders.
-
-    Files roll with every micro-batch (every ``processing_time``; an idle
-    stream writes nothing, so open files never linger) and after
-    ``max_records_per_file`` lines.  The file sink's own log makes the
-    output exactly-once across restarts."""
-    lines = flatten_row_changes(msgs).select("line", "dt")
-    w = (lines.writeStream.format("text").partitionBy("dt").option("checkpointLocation", checkpoint)
-         .option("path", out_dir))
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", str(max_records_per_file))
-    w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
-    return w.start()
+                             max_file_bytes: int = MAX_FILE_BYTES) -> StreamingQuery:
+    """Archive change-log rows as text lines under ``dt=yyyyMMdd`` folders
+    (``eventide.plans.loads.archived_text`` reads them back).
+
+    Files start anew with every micro-batch (every ``processing_time``; an idle
+    stream writes nothing, so no file stays open) and before they reach ``max_file_bytes``.
+    Each row is one line whatever its values hold, once however often a batch is repeated."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_text_archive(flatten_row_changes(batch), ["msg_offset", "row_index"], out_dir, batch_id, max_file_bytes)
+
+    return _writer(msgs, checkpoint, processing_time).foreachBatch(each_batch).start()

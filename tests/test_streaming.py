@@ -1,11 +1,13 @@
 """Streaming jobs: restart on the same checkpoint, replayed batches,
 quarantine, and the day-folder archive.  Input lines are made up for the tests."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from eventide.plans.changes import flatten_row_changes
+from eventide.plans.loads import archived_text, write_text_archive
 from eventide.streaming import jobs
 from eventide.streaming.sinks import read_append_table, read_upsert_table, write_batch
 from eventide.streaming.sources import ROW_CHANGE_MSG_SCHEMA, TRAFFIC_LINE_SCHEMA, WORD_LINE_SCHEMA, watched_folder
@@ -80,6 +82,18 @@ def test_archive_writes_day_folders_once(spark, scratch):
     assert sorted((r["dt"], r["line"]) for r in batch.collect()) == got
 
 
+def test_archive_keeps_rows_with_line_breaks_and_without_a_time(spark, scratch):
+    rows = [json.dumps({"id": i, "es": es, "ts": 1, "type": "INSERT", "isDdl": False, "data": [{"city_id": str(i), "city_name": name}]})
+            for i, es, name in ((1, 1709251200000, "a\nb\r\n"), (2, None, "no time"), (3, 1709251200000, "back\\slash"), (4, 1709251200000, "x" * 90))]
+    batch = spark.createDataFrame([(i, at(i), r) for i, r in enumerate(rows)], ROW_CHANGE_MSG_SCHEMA)
+    flat = flatten_row_changes(batch)
+    for _ in range(2):    # delivered twice
+        write_text_archive(flat, ["msg_offset", "row_index"], scratch, 7, max_file_bytes=120)
+    back = archived_text(spark, scratch).collect()
+    assert sorted(map(str, ((r["dt"], r["line"]) for r in back))) == sorted(map(str, ((r["dt"], r["line"]) for r in flat.collect())))
+    assert len(back) == 4 and len({r["file"] for r in back if r["dt"]}) > 1
+
+
 def test_windowed_stream_emits_closed_windows(spark, scratch):
     from eventide.functions.traffic import parse_traffic
     incoming, table, chk = (os.path.join(scratch, x) for x in ("in", "table", "chk"))
