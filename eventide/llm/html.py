@@ -10,10 +10,11 @@ marks list items, keeps preformatted text, and pads table cells into columns.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,7 +41,8 @@ ENDS = {
 BARRIERS = {"li": ("ul", "ol", "menu", "dir"), "dt": ("dl",), "dd": ("dl",), "option": ("select", "datalist")}
 # Items inside more lists than this keep their marks but are not indented further.
 INDENTED_LISTS = 50
-# A cell wider than this does not widen its column.
+# A cell wider than this does not widen its column: the cells after it go to the next
+# line, under their own columns.
 WIDEST_CELL = 60
 
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -48,10 +50,10 @@ _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidde
 
 
 class Element:
-    __slots__ = ("tag", "shown", "first", "children")
+    __slots__ = ("tag", "shown", "first", "spans", "children")
 
-    def __init__(self, tag: str, shown: bool = True, first: int = 1):
-        self.tag, self.shown, self.first = tag, shown, first
+    def __init__(self, tag: str, shown: bool = True, first: int = 1, spans: tuple[int, int] = (1, 1)):
+        self.tag, self.shown, self.first, self.spans = tag, shown, first, spans
         self.children: list[Element | str] = []
 
 
@@ -60,6 +62,15 @@ def _is_shown(tag: str, attributes: dict[str, str | None]) -> bool:
                 or (tag == "input" and (attributes.get("type") or "").lower() == "hidden"))
 
 
+def _span(attributes: dict[str, str | None], name: str) -> int:
+    """Columns or rows a cell spans, up to 1000 as in browsers."""
+    given = (attributes.get(name) or "").strip()
+    return min(1000, max(1, int(given))) if re.fullmatch(r"[0-9]{1,9}", given) else 1
+
+
+_COMMENT_END = re.compile(r"-->|(?<!<!)--!>")
+
+
 class TreeBuilder(HTMLParser):
     """Builds the tree of one page; ``root`` holds it."""
 
@@ -97,7 +108,8 @@ class TreeBuilder(HTMLParser):
             self._close(ENDS[tag], BARRIERS.get(tag, ("table",)))
         attributes = dict(attrs)
         start = attributes.get("start") or ""
-        element = Element(tag, _is_shown(tag, attributes), int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+        element = Element(tag, _is_shown(tag, attributes), int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1,
+                          (_span(attributes, "colspan"), _span(attributes, "rowspan")) if tag in ("td", "th") else (1, 1))
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.places[tag].append(len(self.open))
@@ -105,6 +117,17 @@ class TreeBuilder(HTMLParser):
                 self.places[""].append(len(self.open))
             self.open.append(element)
 
+    # Comments, declarations and sections of any kind are skipped as browsers do: to
+    # their end, or that of the page.
+    def parse_comment(self, i, report=1):
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i):
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    parse_pi = parse_html_declaration
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
@@ -255,9 +278,9 @@ def _table(table: Element, lists: int) -> Step:
                 row = []
                 for cell in cells:
                     if isinstance(cell, str):
-                        row.extend(filter(None, [cell.strip()]))
+                        row.extend((1, 1, text) for text in filter(None, [cell.strip()]))
                     elif cell.shown:
-                        row.append(" ".join(filter(None, (yield _lines(cell, lists)))))
+                        row.append((*cell.spans, " ".join(filter(None, (yield _lines(cell, lists))))))
                 if child.tag == "tr" or not rows:
                     rows.append(row)
                 else:
@@ -269,14 +292,40 @@ def _table(table: Element, lists: int) -> Step:
 
     yield collect(table)
     before.new_line()
-    rows = [row for row in rows if any(row)]
-    widths: list[int] = []
+    return before.lines + _aligned(rows)
+
+
+def _aligned(rows: list[list[tuple[int, int, str]]]) -> list[str]:
+    """Lines for rows of cells (columns spanned, rows spanned, text).  Every cell
+    begins where its column does."""
+    placed, held, widths = [], {}, {}
     for row in rows:
-        widths.extend([0] * (len(row) - len(widths)))
-        for at, cell in enumerate(row):
-            if len(cell) <= WIDEST_CELL:
-                widths[at] = max(widths[at], len(cell))
-    return before.lines + ["  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip(" ") for row in rows]
+        at, cells, below = 0, [], {c: n - 1 for c, n in held.items() if n > 1}
+        for columns, down, text in row:
+            while at in held:
+                at += 1
+            if text:
+                cells.append((at, text))
+            if columns == 1 and 0 < len(text) <= WIDEST_CELL:
+                widths[at] = max(widths.get(at, 0), len(text))
+            if down > 1:
+                below.update(dict.fromkeys(range(at, at + columns), down - 1))
+            at += columns
+        held = below
+        placed.append(cells)
+    columns = sorted(widths)
+    starts = [0, *accumulate(widths[c] + 2 for c in columns)]
+    lines = []
+    for cells in filter(None, placed):
+        line = ""
+        for at, text in cells:
+            start = starts[bisect_left(columns, at)]
+            if line and len(line) + 2 > start:
+                lines.append(line)
+                line = ""
+            line = line.ljust(start) + text
+        lines.append(line)
+    return lines
 
 
 def visible_text(html: str) -> str:

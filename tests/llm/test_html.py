@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventide.llm.html import extract_text, visible_text
@@ -46,3 +48,27 @@ def test_pages_with_odd_rows(spark):
     assert got == [(0, ""), (1, "a"), (1, "a"), (2, "")]
     assert extract_text(pages.where("false")).columns == ["page_id", "url", "text"]
     assert extract_text(pages.where("false")).count() == 0
+
+
+LONG = "word " * 20
+
+
+@pytest.mark.parametrize("html, text", [
+    ("a<![foo]>b<![ x]]>c<?php f ?>d<!x>e", "abcde"),
+    ("seen<!-- never closed <p>no", "seen"), ("seen<!-->too<!--->and<!-- x --!>this", "seentooandthis"), ("a<![", "a"), ("a<!", "a"),
+    (f"<table><tr><td>Name<td>Age<td>City<tr><td>{LONG}<td>7<td>Ulm<tr><td colspan=2>both<td>Rom</table>",
+     f"Name  Age  City\n{LONG.strip()}\n      7    Ulm\nboth       Rom"),
+    ("<table><tr><td rowspan=2>A<td>b<tr><td>c<tr><td>D<td>e</table>", "A  b\n   c\nD  e"),
+])
+def test_sections_and_spans(html, text):
+    assert visible_text(html) == text
+
+
+PARTS = ["<![", "<!", "<!--", "-->", "]]>", "<?", ">", "<", "/", "<table>", "<tr>", "<td colspan=3>", "<td rowspan=x>", "</table>", "<script>",
+         "</script>", "<p", " hidden", "&", "&#", "&#x110000;", "<li>", "<pre>", "a", " ", "\n", "'", '"', "=", "\x00"]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from(PARTS), st.text(max_size=3)), max_size=40).map("".join))
+def test_no_page_fails(html):
+    assert isinstance(visible_text(html), str)
