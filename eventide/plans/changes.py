@@ -14,7 +14,9 @@ from eventide.functions.numbers import strict_long, utc_date, utc_day_text, utc_
 from eventide.functions.rows import rows_where
 from eventide.operators.scan import plan_bucket, running_aggregate
 from eventide.plans.sql_common import ACTIONS_CTE
+from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
+from eventide.streaming.sinks import append_batch, read_append_table
 
 # The app tables whose inserts grant rights, and the columns that hold the
 # user id and the granted target.
@@ -233,19 +235,36 @@ def _city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("type") != "DELETE", city).alias("city"))
 
 
-def apply_city_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city table after merging the change log into it.
+# The last change of every changed city; ``city`` is null after a deletion.
+CHANGED_CITIES = ("city_id int, es bigint, id bigint, row_index int, "
+                  "city struct<city_name: string, province: string, level: string>")
 
-    INSERT and UPDATE upsert the row of their city_id, DELETE removes it,
-    in (es, id, row_index) order.  The merge keeps only each city's last
-    change (``max_by`` on the order, a partial aggregate), so replaying a
-    message changes nothing, then replaces the touched keys."""
-    cities = _first_cities(spark, data_dir)
-    last = (_city_changes(spark, data_dir).groupBy("city_id")
-            .agg(F.max_by(F.struct("city"), F.struct("es", "id", "row_index")).alias("_c")))
-    upserts = last.filter(F.col("_c.city").isNotNull()).select("city_id", "_c.city.*")
-    untouched = cities.join(last.select("city_id"), "city_id", "left_anti")
-    return untouched.unionByName(upserts)
+
+def _last_changes(changes: DataFrame) -> DataFrame:
+    order = F.struct("es", "id", "row_index")
+    last = changes.groupBy("city_id").agg(F.max_by(F.struct("es", "id", "row_index", "city"), order).alias("_c"))
+    return last.select("city_id", "_c.*")
+
+
+def merge_city_changes(spark: SparkSession, data_dir: str, table_dir: str) -> None:
+    """Merge the change log into the keyed table of changed cities in ``table_dir``.
+    Only changes later, in (es, id, row_index) order, than what the table holds of a
+    city are written, so replaying messages adds nothing."""
+    last = _last_changes(_city_changes(spark, data_dir))
+    known = _last_changes(read_append_table(spark, table_dir, CHANGED_CITIES)).select(
+        "city_id", F.struct("es", "id", "row_index").alias("_known"))
+    newer = last.join(known, "city_id", "left").where(F.col("_known").isNull() | (F.struct("es", "id", "row_index") > F.col("_known")))
+    append_batch(newer.drop("_known"), table_dir)
+
+
+def apply_city_row_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The city table after merging the change log into it: INSERT and UPDATE upsert
+    the row of their city_id, DELETE removes it.  ``out_dir`` keeps the merged changes."""
+    out = out_dir or f"{scratch_dir(spark, 'cities')}/changed"
+    merge_city_changes(spark, data_dir, out)
+    merged = _last_changes(read_append_table(spark, out, CHANGED_CITIES))
+    untouched = _first_cities(spark, data_dir).join(merged.select("city_id"), "city_id", "left_anti")
+    return untouched.unionByName(merged.where("city is not null").select("city_id", "city.*"))
 
 
 _CITY_CHANGES_SQL = """j AS (

@@ -32,6 +32,17 @@ def _digest() -> Column:
     return F.unhex(F.md5("line"))
 
 
+# Loads with lines of more event days than this compare them with the whole table.
+MOST_DAYS = 1000
+
+
+def of_same_days(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a table with a folder per ``event_day`` that can hold copies of
+    ``rows``: only the folders of their days are read."""
+    days = [r[0] for r in rows.select("event_day").distinct().limit(MOST_DAYS + 1).collect()]
+    return known if len(days) > MOST_DAYS else known.where(F.col("event_day").isin(days))
+
+
 def _first_copies(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     """The first arrival of each text (``keys``) that ``known`` does not hold.
     Each task drops its own later copies before rows move."""
@@ -51,7 +62,7 @@ def load_traffic_facts(spark: SparkSession, data_dir: str, table_dir: str, quara
     good, bad = split_valid_invalid(lines, ["event_ms", "domain", "province", "city", "bytes", "user_id", "client_ip"],
                                     keep=["line_id", "ingest_ts", "digest"])
     good = good.withColumn("event_day", utc_date_of_ms(F.col("event_ms")))
-    new = _first_copies(good, read_append_table(spark, table_dir, FACTS), ["event_day", "digest"])
+    new = _first_copies(good, of_same_days(read_append_table(spark, table_dir, FACTS), good), ["event_day", "digest"])
     owned = lookup(new, "domain", owner_per_domain(spark, data_dir), "domain", "user_id", "owner_id")
     places = {"province": "_province", "city": "_city"}
     facts = with_region(owned.withColumnsRenamed(places), spark, data_dir).withColumnsRenamed(
@@ -110,7 +121,7 @@ def load_arrival_day(lines: DataFrame, day: date, out_dir: str) -> None:
     rows = parse_traffic(lines.withColumn("digest", _digest()), ["event_ms", "domain", "bytes"],
                          keep=["line_id", "ingest_ts", "digest"])
     rows = rows.withColumn("event_day", utc_date_of_ms(F.col("event_ms")))
-    new = _first_copies(rows, read_append_table(spark, arrived, ARRIVED), ["event_day", "digest"])
+    new = _first_copies(rows, of_same_days(read_append_table(spark, arrived, ARRIVED), rows), ["event_day", "digest"])
     write_batch(new.select("digest", "domain", "bytes", "event_day").hint("rebalance", "event_day"), arrived, number,
                 partition_by=["event_day"])
     late = F.when(F.col("event_day") < F.lit(day), F.col("bytes")).otherwise(0)

@@ -9,7 +9,8 @@ the last run stopped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,37 @@ def windowed_sum(events: DataFrame, time_col: str, delay: str, size: str, slide:
                       *keys, value, "rows")
 
 
+def hourly_visitors(lines: DataFrame, delay: str) -> DataFrame:
+    """Exact number of distinct users per hour of streamed access lines, each hour once
+    it is over and ``delay`` has passed (append mode).
+
+    The first aggregate keeps one row per hour and user, the second counts those, so
+    no state holds a set of users."""
+    good, _ = split_valid_invalid(lines, fields=("event_ms", "user_id"))
+    visits = good.select("user_id", F.timestamp_millis("event_ms").alias("event_ts")).withWatermark("event_ts", delay)
+    users = visits.groupBy(F.window("event_ts", "1 hour").alias("hour"), "user_id").agg(F.count(F.lit(1)).alias("lines"))
+    counted = users.groupBy(F.window(F.window_time("hour"), "1 hour").alias("hour")).agg(F.count(F.lit(1)).alias("users"))
+    return counted.select(F.col("hour.end").alias("window_end"), "users")
+
+
+class Snapshot:
+    """A dimension that is loaded when first asked for and again once it is older than
+    ``max_age_s``.  Loading writes nothing; ``load`` returns a DataFrame, which stays cached."""
+
+    def __init__(self, load: Callable[[], DataFrame], max_age_s: float, clock: Callable[[], float] = time.monotonic):
+        self.load, self.max_age_s, self.clock = load, max_age_s, clock
+        self._loaded: float | None = None
+        self._rows: DataFrame | None = None
+
+    def __call__(self) -> DataFrame:
+        if self._loaded is None or self.clock() - self._loaded > self.max_age_s:
+            if self._rows is not None:
+                self._rows.unpersist()
+            self._rows, self._loaded = self.load().cache(), self.clock()
+            self._rows.count()
+        return self._rows
+
+
 def open_windows(spark: SparkSession, checkpoint: str, keys: list[str], value: str) -> DataFrame:
     """Windows of a stopped ``windowed_sum`` that the watermark has not closed yet,
     read from its state."""
@@ -131,7 +163,8 @@ def start_dimension_enrich(facts: DataFrame, load_dimension, fact_key: str, dim_
     """Join each micro-batch of facts to the dimension as it is when the batch
     runs (processing-time semantics): ``load_dimension()`` returns the current
     dimension, e.g. ``current_versions`` of a versioned table, and is re-read
-    every batch, so an update affects only later facts.  Misses give
+    every batch, so an update affects only later facts.  A ``Snapshot`` of it is re-read
+    only once it is too old.  Misses give
     ``default`` in every added column (None keeps nulls)."""
     from eventide.operators.joins import broadcast_if_small
 

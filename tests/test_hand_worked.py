@@ -119,3 +119,12 @@ def test_pairing_takes_one_shuffle(spark, small_dir):
     plan = orders.pair_orders(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("eventide.scan.bucketRows")
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_replayed_city_changes_leave_the_table_as_it_is(spark, small_dir, scratch):
+    from eventide.plans.changes import CHANGED_CITIES, apply_city_row_changes
+    from eventide.streaming.sinks import read_append_table
+    once = sorted(apply_city_row_changes(spark, small_dir, scratch).collect(), key=str)
+    stored = read_append_table(spark, scratch, CHANGED_CITIES).count()
+    assert sorted(apply_city_row_changes(spark, small_dir, scratch).collect(), key=str) == once and once
+    assert read_append_table(spark, scratch, CHANGED_CITIES).count() == stored > 0

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import orders
+from eventide.plans.traffic import hourly_unique_visitors
 from eventide.streaming.intervals import join_within
-from eventide.streaming.jobs import start_append
+from eventide.streaming.jobs import Snapshot, hourly_visitors, start_append
 from eventide.streaming.refiring import RefiringWindows
 from eventide.streaming.sinks import read_append_table
 from eventide.streaming.sources import watched_folder
@@ -66,3 +67,28 @@ def test_orders_of_one_event_a_side_pair_as_stored_ones_do(spark, small_dir, scr
     alone = {r["event_id"] for r in orders.unmatched_orders(spark, small_dir).collect()} & single
     assert {a if b is None else b for a, b in got if a is None or b is None} == alone and alone
     assert sorted(x for pair in got for x in pair if x is not None) == sorted(single)
+
+
+def test_closed_hours_have_their_distinct_visitors(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/traffic_lines.parquet")
+    end = spark.createDataFrame([(-1, "e", None, f"{2 * 10 ** 12},end,,,0,-1,,,")], lines.schema)    # made up; ends all hours
+    for part in (lines, end):
+        part.write.mode("append").parquet(f"{scratch}/in")
+        hours = hourly_visitors(watched_folder(spark, f"{scratch}/in", lines.schema), "10 days")
+        start_append(hours, f"{scratch}/out", f"{scratch}/chk").awaitTermination()
+    got = sorted(map(tuple, read_append_table(spark, f"{scratch}/out").collect()))
+    assert got == sorted(map(tuple, hourly_unique_visitors(spark, small_dir).collect())) and got
+
+
+def test_a_snapshot_is_loaded_once_per_period(spark):
+    now, loads = [0.0], []
+
+    def load():
+        loads.append(now[0])
+        return spark.range(len(loads))
+
+    snapshot = Snapshot(load, max_age_s=60, clock=lambda: now[0])
+    seen = []
+    for now[0] in (0.0, 30.0, 60.0, 61.0, 100.0, 130.0):
+        seen.append(snapshot().count())
+    assert loads == [0.0, 61.0, 130.0] and seen == [1, 1, 1, 2, 2, 3]

@@ -4,7 +4,7 @@ All rows are made up for the tests."""
 from datetime import date, datetime
 
 from eventide.plans import loads
-from eventide.streaming.sinks import read_append_table
+from eventide.streaming.sinks import append_batch, read_append_table
 
 LINES = "line_id bigint, edge_host string, ingest_ts timestamp, line string"
 NOON_MS = 1_709_294_400_000     # 2024-03-01 12:00:00 UTC
@@ -63,3 +63,13 @@ def test_archive_report(spark, scratch):
     rows = [(1, "h", datetime(2024, 3, 1), "é"), (2, "h", datetime(2024, 3, 1), ""), (3, "h", datetime(2024, 3, 2), "a\n")]
     got = sorted(map(tuple, loads.archive_raw_log(spark, _tables(spark, scratch, rows)).collect()))
     assert got == [("20240301", 2, 2, 1, 4), ("20240302", 1, 2, 1, 4)]
+
+
+def test_a_load_reads_only_the_folders_of_its_own_days(spark, scratch):
+    days = spark.createDataFrame([(i, date(2024, 3, 1 + i)) for i in range(5)], "n int, event_day date")
+    append_batch(days, f"{scratch}/table", ["event_day"])
+    known = loads.of_same_days(read_append_table(spark, f"{scratch}/table", "n int, event_day date"), days.where("n in (1, 3)"))
+    assert sorted(r["n"] for r in known.collect()) == [1, 3]
+    assert len({r[0] for r in known.select("_metadata.file_path").collect()}) == 2
+    scan = known._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [event_day" in scan.replace("isnotnull(event_day), ", "")
