@@ -7,15 +7,19 @@ records never change their slot.
 
 Slots follow the text, so equal texts share a shard.  A slot that alone outweighs
 a shard's fair share (one text repeated very often) hands its records over to
-extra slots by their id.
+extra slots by their id, twice as many as there are shards at least.
+
+With a folder of stored maps, a run edits the latest one: few slots move, and the
+result is stored as the next version.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +28,7 @@ from eventide.operators.scan import running_aggregate
 
 SLOTS = 4096
 SHARDS = 24
-# Extra slots that take over an overweight one.
+# Least number of extra slots that take over an overweight one.
 PARTS = 64
 
 
@@ -40,18 +44,25 @@ def base_slot(text: str = "text", slots: int = SLOTS) -> Column:
 @dataclass
 class ShardMap:
     """Which shard holds each slot; ``split`` lists slots whose records moved on
-    to extra slots."""
+    to extra slots, ``parts`` of them for each."""
 
     shard_of: dict[int, int]
     split: tuple[int, ...] = ()
     slots: int = SLOTS
     version: int = 1
+    parts: int = PARTS
 
     def slot(self, base: Column, record: Column) -> Column:
         """A record's slot, from its base slot and a hash of the record."""
-        extra = base + self.slots * (1 + F.pmod(record, F.lit(PARTS)).cast("int"))
+        extra = base + self.slots * (1 + F.pmod(record, F.lit(self.parts)).cast("int"))
         return F.when(base.isin(list(self.split)), extra).otherwise(base) if self.split else base
 
+    def with_splits(self, overweight: Sequence[int], shards: int) -> ShardMap:
+        """This map with extra slots for those of ``overweight`` that have none yet."""
+        new = [s for s in overweight if s not in self.split]
+        extra = {s + self.slots * (1 + p): p % shards for s in new for p in range(self.parts)}
+        return replace(self, shard_of=self.shard_of | extra, split=tuple(sorted({*self.split, *new})))
+
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([(s, d, self.version) for s, d in sorted(self.shard_of.items())],
                                      "slot int, shard int, version int")
@@ -67,7 +78,18 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Sh
     version = version or maps.agg(F.max("version")).first()[0]
     shard_of = {r["slot"]: r["shard"] for r in maps.where(F.col("version") == version).collect()}
     extra = [s for s in shard_of if s >= SLOTS]
-    return ShardMap(shard_of, tuple(sorted({s % SLOTS for s in extra})), SLOTS, version)
+    return ShardMap(shard_of, tuple(sorted({s % SLOTS for s in extra})), SLOTS, version,
+                    max(extra) // SLOTS if extra else PARTS)
+
+
+def latest_map(spark: SparkSession, folder: str) -> ShardMap | None:
+    """The latest stored version, or None for a folder that does not exist yet."""
+    try:
+        return load_map(spark, folder)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def rebalanced(current: ShardMap, loads: dict[int, int], shards: Sequence[int] | int) -> ShardMap:
@@ -96,31 +118,36 @@ def rebalanced(current: ShardMap, loads: dict[int, int], shards: Sequence[int] |
         load, shard = heapq.heappop(heap)
         shard_of[slot] = shard
         heapq.heappush(heap, (load + loads.get(slot, 0), shard))
-    return ShardMap(shard_of, current.split, current.slots, current.version + 1)
+    return replace(current, shard_of=shard_of, version=current.version + 1)
 
 
 def first_map(shards: int, split: Sequence[int] = (), slots: int = SLOTS) -> ShardMap:
     """Slots dealt out in turn, whatever they hold."""
-    extra = [s + slots * (1 + p) for s in split for p in range(PARTS)]
-    return ShardMap({s: s % shards for s in [*range(slots), *extra]}, tuple(split), slots)
+    parts = max(PARTS, 2 * shards) if split else PARTS
+    extra = [s + slots * (1 + p) for s in split for p in range(parts)]
+    return ShardMap({s: s % shards for s in [*range(slots), *extra]}, tuple(split), slots, parts=parts)
 
 
-def plan_shards(records: DataFrame, shards: int, folder: str | None = None) -> ShardMap:
+def plan_shards(records: DataFrame, shards: int, folder: str) -> ShardMap:
     """Balance ``records`` (``base``, ``place``, ``size``) over the shards.  Only
-    bytes per slot reach the driver.  With a ``folder``, both the first and the
-    rebalanced version are stored there."""
+    bytes per slot reach the driver.  The latest map in ``folder``, or a first one, is
+    edited and stored as the next version."""
     spark = records.sparkSession
     loads = {r[0]: r[1] for r in records.groupBy("base").agg(F.sum("size")).collect()}
     fair = sum(loads.values()) / shards
-    start = first_map(shards, sorted(s for s, n in loads.items() if n > fair))
+    overweight = sorted(s for s, n in loads.items() if n > fair)
+    start = latest_map(spark, folder)
+    if start is None:
+        start = first_map(shards, overweight)
+        start.save(spark, folder)
+    else:
+        start = start.with_splits(overweight, shards)
     if start.split:
         own = records.where(F.col("base").isin(list(start.split)))
         loads = {s: n for s, n in loads.items() if s not in start.split}
         loads |= {r[0]: r[1] for r in own.groupBy(start.slot(F.col("base"), F.col("place"))).agg(F.sum("size")).collect()}
     balanced = rebalanced(start, loads, shards)
-    if folder:
-        start.save(spark, folder)
-        balanced.save(spark, folder)
+    balanced.save(spark, folder)
     return balanced
 
 
@@ -130,13 +157,14 @@ def _records(documents: DataFrame) -> DataFrame:
         base_slot().alias("base"), shuffled_place(documents).alias("place")))
 
 
-def assign_positions(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+def assign_positions(documents: DataFrame, shards: int = SHARDS, folder: str | None = None) -> DataFrame:
     """For every row: ``doc_id``, ``size`` in bytes, ``text_crc32``, ``shard``,
     ``position`` (0, 1, 2, ... in its shard, in a shuffled order),
-    ``virtual_slot`` and ``map_version``.  A null text counts as empty."""
+    ``virtual_slot`` and ``map_version``.  A null text counts as empty.  ``folder`` keeps
+    the maps; without one every run starts anew."""
     spark = documents.sparkSession
     records = _records(documents)
-    plan = plan_shards(records, shards, shared_folder(spark, "shard-map"))
+    plan = plan_shards(records, shards, folder or shared_folder(spark, "shard-map"))
     placed = records.withColumn("slot", plan.slot(F.col("base"), F.col("place"))).join(
         F.broadcast(plan.table(spark)), "slot")
     rows = records.count()
@@ -146,11 +174,12 @@ def assign_positions(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
                            F.col("slot").alias("virtual_slot"), F.col("version").alias("map_version"))
 
 
-def with_shard(documents: DataFrame, shards: int = SHARDS, column: str = "shard") -> DataFrame:
+def with_shard(documents: DataFrame, shards: int = SHARDS, column: str = "shard", folder: str | None = None) -> DataFrame:
     """All columns of ``documents`` and the shard of each row; a column already
-    named so is replaced.  Texts are not shuffled."""
+    named so is replaced.  Null texts count as empty, repeated rows stay.  Texts are not
+    shuffled.  ``folder`` keeps the maps, as in ``assign_positions``."""
     spark = documents.sparkSession
-    plan = plan_shards(_records(documents), shards, shared_folder(spark, "shard-map"))
+    plan = plan_shards(_records(documents), shards, folder or shared_folder(spark, "shard-map"))
     slot, shard = free_name(documents, "slot"), free_name(documents, "shard_of_slot")
     table = plan.table(spark).select(F.col("slot").alias(slot), F.col("shard").alias(shard))
     placed = documents.withColumn(slot, plan.slot(base_slot(), shuffled_place(documents)))

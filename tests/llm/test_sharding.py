@@ -58,3 +58,23 @@ def test_equal_texts_share_a_shard_and_columns_stay(documents):
 def test_empty_table(documents):
     assert sharding.assign_positions(documents([])).count() == 0
     assert sharding.with_shard(documents([])).count() == 0
+
+
+def test_one_text_reaches_any_number_of_shards(documents):
+    table = documents([(i, "the same text") for i in range(6000)])
+    sizes = [r["count"] for r in sharding.with_shard(table, 150).groupBy("shard").count().collect()]
+    assert len(sizes) == 150 and max(sizes) < 2 * 6000 / 150
+
+
+def test_a_stored_map_is_edited_when_data_grows(documents, tmp_path):
+    folder, rows = str(tmp_path / "maps"), _rows()
+    before = {r["doc_id"]: r for r in sharding.assign_positions(documents(rows[:3000]), 6, folder).collect()}
+    # More documents, among them a text that outweighs a shard.
+    after = sharding.assign_positions(documents(rows), 6, folder).collect()
+    assert {r["map_version"] for r in before.values()} == {2} and {r["map_version"] for r in after} == {3}
+    moved = sum(before[r["doc_id"]]["shard"] != r["shard"] for r in after if r["doc_id"] in before)
+    assert moved < 0.2 * len(before)
+    sizes = {}
+    for r in after:
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + r["size"]
+    assert max(sizes.values()) - min(sizes.values()) < 0.03 * sum(sizes.values()) / 6
