@@ -4,9 +4,10 @@ A text is cut into chunks at places that its own lines choose: a rolling hash
 over the hashes of the last lines ends a chunk where it hits a given remainder,
 and a long line is a chunk of its own.  So the same passage is cut the same way
 wherever it stands.  Short lines may leave the ends of a passage in chunks shared
-with its neighbours, so runs of lines are compared too: the shortest ones with
-PASSAGE_WORDS words that begin or end at each line.  Those inside a passage cover
-it, whatever stands around it.  Lines in chunks or runs found more than once stay
+with its neighbours, so runs of lines are compared too: the shortest ones with enough words
+that begin or end at each line.  Those inside a passage cover it, whatever stands
+around it.  So every repeated passage of whole lines with ``passage_words`` words
+goes, and nothing shorter.  Lines in chunks or runs found more than once stay
 only where they come first: in the document with the smallest id, at the first place.
 """
 
@@ -29,12 +30,10 @@ from eventide.session import ship_package_code
 # Lines whose hashes decide on a boundary, and one in how many places is one.
 ROLLING_LINES = 2
 ONE_IN = 3
-# A line with this many words stands alone; chunks with fewer than LEAST_WORDS
-# words are never removed.
+# A line with this many words stands alone.
 LONG_LINE_WORDS = 25
-LEAST_WORDS = 12
-# Repeated passages of whole lines with this many words are always found.
-PASSAGE_WORDS = 50
+# Fewest words of a repeated passage; shorter ones are common phrases and stay.
+PASSAGE_WORDS = 12
 
 _PRIME, _MASK = 0x9E3779B185EBCA87, (1 << 64) - 1
 _OUT = pow(_PRIME, ROLLING_LINES, 1 << 64)
@@ -81,15 +80,15 @@ def _record(documents: DataFrame) -> Column:
                     F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
 
 
-def runs(words: list[int]) -> Iterator[tuple[int, int]]:
-    """First line and line after the last of the shortest runs with PASSAGE_WORDS
+def runs(words: list[int], passage_words: int = PASSAGE_WORDS) -> Iterator[tuple[int, int]]:
+    """First line and line after the last of the shortest runs with ``passage_words``
     words that begin or end at each line; ``words`` counts those of every line."""
     start = total = 0
     for at, own in enumerate(words):
         if not own:
             continue
         total, before = total + own, start
-        while total >= PASSAGE_WORDS:
+        while total >= passage_words:
             if words[start]:
                 yield start, at + 1
             total, start = total - words[start], start + 1
@@ -109,14 +108,14 @@ class _Lines:
         return self.bytes[self.begins[start]:self.begins[end] - 1]
 
 
-def _pieces(text: str | None) -> list[dict[str, int]]:
+def _pieces(text: str | None, passage_words: int) -> list[dict[str, int]]:
     """The chunks and runs that may be removed, with their hashes."""
     lines, start, found = (text or "").split("\n"), 0, set()
     for end, words in chunk_ends(lines):
-        if words >= LEAST_WORDS:
+        if words >= passage_words:
             found.add((start, end))
         start = end
-    found.update(runs([len(line.split()) for line in lines]))
+    found.update(runs([len(line.split()) for line in lines], passage_words))
     if not found:
         return []
     own = _Lines(text)
@@ -134,7 +133,7 @@ class Repeats:
     clashing: list[int]
 
 
-def find_repeats(documents: DataFrame) -> Repeats:
+def find_repeats(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> Repeats:
     """Repeats are found on 64-bit hashes alone; then the SHA-256 digests of all
     pieces with equal hashes are compared: the smallest and largest must be the same.
     Only pieces whose hash repeats take part, one per partition and hash."""
@@ -143,7 +142,7 @@ def find_repeats(documents: DataFrame) -> Repeats:
 
     @F.pandas_udf("array<struct<start: int, end: int, hash: bigint>>")
     def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([_pieces(t) for t in texts], dtype="object")
+        return pd.Series([_pieces(t, passage_words) for t in texts], dtype="object")
 
     @F.pandas_udf("array<binary>")
     def digests(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
@@ -179,15 +178,15 @@ def _without(text: str, lost: set[int]) -> tuple[str, int]:
     return "\n".join(line for at, line in enumerate(lines) if at not in lost), touched
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """All rows and columns of ``documents``; ``text`` lacks the chunks and runs of
-    lines that stand earlier in the table, and ``removed_chunks`` counts the chunks
+def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """All rows and columns of ``documents``; ``text`` lacks the passages of whole
+    lines with ``passage_words`` words or more that stand earlier in the table, and ``removed_chunks`` counts the chunks
     that lost lines.
 
     Documents are ordered by id, those without one last.  A null text stays null.
     Rows equal in id and text count as one document and keep the same text.  Pieces
     whose hash belongs to different texts stay everywhere."""
-    repeats = find_repeats(documents)
+    repeats = find_repeats(documents, passage_words)
     removed = free_name(documents, "removed_chunks")
     clashing = frozenset(repeats.clashing)
 

@@ -32,11 +32,11 @@ def _first_stay(rows):
         own, start, pieces = text.split("\n"), 0, set()
         for chunk in lines.chunks(text):
             end = start + chunk.count("\n") + 1
-            if len(chunk.split()) >= lines.LEAST_WORDS:
+            if len(chunk.split()) >= lines.PASSAGE_WORDS:
                 pieces.add((start, end))
             start = end
         pieces |= {(a, b) for a in range(len(own)) for b in range(a + 1, len(own) + 1)
-                   if len(" ".join(own[a:b]).split()) >= 50}
+                   if len(" ".join(own[a:b]).split()) >= lines.PASSAGE_WORDS}
         lost = set()
         for a, b in sorted(pieces):
             if seen.setdefault("\n".join(own[a:b]), (doc_id, a)) != (doc_id, a):
@@ -47,21 +47,31 @@ def _first_stay(rows):
 
 def test_passages_of_short_lines_go_whatever_their_neighbours(documents):
     rng = random.Random(5)
-    passages = [[_line(rng, 60 // n + 1) for _ in range(n)] for n in (3, 4, 5, 6, 20) for _ in range(8)]
+    passages = [[_line(rng, -(-words // n)) for _ in range(n)]
+                for words in (12, 20, 47, 60) for n in (1, 2, 3, 4, 6, 12) for _ in range(4)]
     around = lambda: [_line(rng, rng.randrange(1, 9)) for _ in range(3)]
     rows, want = [], {}
     for i, passage in enumerate(passages):
-        for doc_id in (i, 100 + i):
+        for doc_id in (i, 1000 + i):
             before, after = around(), around()
             rows.append((doc_id, "\n".join([*before, *passage, *after])))
-            want[doc_id] = "\n".join([*before, *(passage if doc_id < 100 else []), *after])
+            want[doc_id] = "\n".join([*before, *(passage if doc_id < 1000 else []), *after])
     assert {r["doc_id"]: r["text"] for r in lines.remove_repeated_passages(documents(rows)).collect()} == want
 
 
 def test_a_line_written_many_times_keeps_its_first_passage(documents):
     verse = "\n".join(["la li lu le lo"] * 40)
-    got = {r["doc_id"]: r["text"] for r in lines.remove_repeated_passages(documents([(1, verse), (2, verse)])).collect()}
-    assert len(got[1].split()) >= 50 and got[2] == ""
+    for least in (50, 12):
+        cleaned = lines.remove_repeated_passages(documents([(1, verse), (2, verse)]), least)
+        got = {r["doc_id"]: r["text"] for r in cleaned.collect()}
+        assert len(got[1].split()) >= least and got[2] == ""
+
+
+def test_shorter_passages_stay(documents):
+    rng = random.Random(4)
+    phrase = "\n".join([_line(rng, 5), _line(rng, 6)])
+    rows = [(i, "\n".join([_line(rng, 3), phrase, _line(rng, 3)])) for i in range(20)]
+    assert {r["doc_id"]: r["text"] for r in lines.remove_repeated_passages(documents(rows)).collect()} == dict(rows)
 
 
 def test_repeated_passages_stay_only_where_they_come_first(documents):
