@@ -5,14 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from eventide.functions.actions import decode_actions
 from eventide.functions.changes import (CHANGE_SCHEMA, ROW_CHANGE_SCHEMA, last_new_value)
 from eventide.functions.json import is_json
 from eventide.functions.numbers import strict_long, utc_date, utc_day_text, utc_hour_start
 from eventide.functions.rows import rows_where
-from eventide.operators.scan import plan_bucket, running_aggregate
+from eventide.operators.scan import neighbour_rows, plan_bucket, running_aggregate
 from eventide.plans.sql_common import ACTIONS_CTE
 from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
@@ -304,11 +303,12 @@ def city_history_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("city_id", "valid_from", "_c.city"))
     first = _first_cities(spark, data_dir).select(
         "city_id", F.lit(None).cast("bigint").alias("valid_from"), F.struct("city_name", "province", "level").alias("city"))
-    in_order = Window.partitionBy("city_id").orderBy(F.col("valid_from").asc_nulls_first())
-    steps = (first.unionByName(changes).withColumn("_before", F.lag("city").over(in_order))
-             .where(~F.col("city").eqNullSafe(F.col("_before"))))
-    return (steps.withColumn("valid_to", F.lead("valid_from").over(in_order)).where("city is not null")
-            .select("city_id", "valid_from", "valid_to", "city.*"))
+    # Slices of time keep the many changes of one city apart.
+    slices, in_order = plan_bucket(changes, "valid_from"), (["city_id"], ["valid_from"])
+    steps = (neighbour_rows(first.unionByName(changes), *in_order, ["city"], slices, following=False)
+             .where(~F.col("city").eqNullSafe(F.col("_prev.city"))).drop("_prev"))
+    return (neighbour_rows(steps, *in_order, ["valid_from"], slices, previous=False).where("city is not null")
+            .select("city_id", "valid_from", F.col("_next.valid_from").alias("valid_to"), "city.*"))
 
 
 CITY_HISTORY_FROM_CHANGES_SQL = f"""WITH {_CITY_CHANGES_SQL}, c AS (

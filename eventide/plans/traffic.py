@@ -116,10 +116,14 @@ FROM traffic GROUP BY ALL"""
 
 
 def province_sliding_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views per province in 1 h windows sliding by 10 min, by window end."""
+    """Page views per province in 1 h windows sliding by 10 min, by window end.
+
+    Views are counted per 10 minutes first; only those counts go into six windows each."""
     t = valid_lines(spark, data_dir, ["event_ms", "province"], keep=()).filter(F.length("province") > 0)
-    w = F.window(ms_to_ts(F.col("event_ms")), "1 hour", "10 minutes")
-    return (t.groupBy(w.alias("w"), "province").agg(F.count(F.lit(1)).alias("views"))
+    step = (F.floor(F.col("event_ms") / 600_000) * 600_000).cast("bigint")
+    counts = t.groupBy(step.alias("step_ms"), "province").agg(F.count(F.lit(1)).alias("views"))
+    w = F.window(ms_to_ts(F.col("step_ms")), "1 hour", "10 minutes")
+    return (counts.groupBy(w.alias("w"), "province").agg(F.sum("views").alias("views"))
             .select(F.col("w.end").alias("window_end"), "province", "views"))
 
 
@@ -430,12 +434,14 @@ FROM t LEFT JOIN ip_ranges r ON t.ip BETWEEN r.lo AND r.hi"""
 
 
 def region_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and bytes per event-time hour and client region (null region is a group)."""
+    """Lines and bytes per event-time hour and client region (null region is a group).
+
+    Totals per hour and address come first, so each address is looked up once an hour."""
     t = valid_lines(spark, data_dir, ["event_ms", "client_ip", "bytes"], keep=())
-    e = with_region(t, spark, data_dir)
     hour = (F.floor(F.col("event_ms") / 3_600_000) * 3_600_000).cast("bigint")
-    return (e.groupBy(hour.alias("h"), "region")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
+    totals = t.groupBy(hour.alias("h"), "client_ip").agg(F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
+    return (with_region(totals, spark, data_dir).groupBy("h", "region")
+            .agg(F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"))
             .select(ms_to_ts(F.col("h")).alias("hour_start"), "region", "lines", "bytes"))
 
 

@@ -21,7 +21,7 @@ from eventide.functions.text import kept_tokens
 from eventide.functions.traffic import split_valid_invalid
 from eventide.plans.changes import flatten_row_changes
 from eventide.plans.loads import MAX_FILE_BYTES, write_text_archive
-from eventide.streaming.sinks import write_batch
+from eventide.streaming.sinks import compact_upsert_table, write_batch
 
 INGEST_FIELDS = ("event_ms", "domain", "province", "city", "bytes", "user_id")
 
@@ -67,13 +67,16 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def start_upsert(updates: DataFrame, table_dir: str, checkpoint: str,
-                 processing_time: str | None = None) -> StreamingQuery:
+def start_upsert(updates: DataFrame, table_dir: str, checkpoint: str, processing_time: str | None = None,
+                 keys: Sequence[str] = (), compact_every: int = 50) -> StreamingQuery:
     """Write the keys each micro-batch changed, with their new values, to a
-    keyed upsert table (``eventide.streaming.sinks.read_upsert_table``)."""
+    keyed upsert table (``eventide.streaming.sinks.read_upsert_table``).  If its
+    ``keys`` are named, the table is compacted after every ``compact_every`` batches."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
+        if keys and (batch_id + 1) % compact_every == 0:
+            compact_upsert_table(batch.sparkSession, table_dir, keys)
 
     return _writer(updates, checkpoint, processing_time, mode="update").foreachBatch(each_batch).start()
 

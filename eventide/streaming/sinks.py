@@ -2,7 +2,8 @@
 
 * append table: each batch's rows under ``batch_id=N``, one folder per attempt;
 * keyed upsert table: each batch's changed keys with their new values under
-  ``batch_id=N``; a reader takes, per key, the row of the highest batch;
+  ``batch_id=N``; a reader takes, per key, the row of the highest batch.
+  Snapshots of it under ``compacted`` spare readers the batches before;
 * key-value hash: last write per field wins, written from executors through
   a caller-supplied client.
 """
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.session import ship_package_code
 
@@ -32,6 +34,10 @@ def _committed(spark: SparkSession, table_dir: str, batch: str = "*") -> list[st
     return list({path.rsplit("/attempt=", 1)[0]: path for path in done}.values())
 
 
+def _number(path: str) -> int:
+    return int(path.rsplit("/batch_id=", 1)[1].split("/")[0])
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> None:
     """Write this micro-batch's rows to its own ``batch_id=N`` folder, in folders
@@ -50,14 +56,16 @@ def append_batch(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()
     write_batch(df, table_dir, len(_committed(df.sparkSession, table_dir)), partition_by=partition_by)
 
 
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
     return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("r")).select("r.*")
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """All rows with their ``batch_id``.  With a ``schema`` (without ``batch_id``)
-    a table that holds no batch yet, or only empty ones, has no rows."""
-    paths = _committed(spark, table_dir)
+def read_batches(spark: SparkSession, table_dir: str, schema: str | T.StructType | None = None, fmt: str = "parquet",
+                 after: int = -1, before: int | None = None) -> DataFrame:
+    """All rows of the batches between ``after`` and ``before``, both left out, with
+    their ``batch_id``.  With a ``schema`` (without ``batch_id``) a table that holds
+    no such batch, or only empty ones, has no rows."""
+    paths = [p for p in _committed(spark, table_dir) if _number(p) > after and (before is None or _number(p) < before)]
     if not paths:
         if schema is None:
             raise FileNotFoundError(table_dir)
@@ -69,8 +77,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None,
 def read_batch(spark: SparkSession, table_dir: str, batch_id: int | None, schema: str) -> DataFrame:
     """The rows of one batch, or of the last one if ``batch_id`` is None; none if it was never written."""
     paths = _committed(spark, table_dir, "*" if batch_id is None else str(batch_id))
-    number = lambda path: int(path.rsplit("/batch_id=", 1)[1].split("/")[0])
-    return spark.read.schema(schema).parquet(max(paths, key=number)) if paths else _no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(max(paths, key=_number)) if paths else _no_rows(spark, schema)
 
 
 def read_append_table(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
@@ -78,19 +85,34 @@ def read_append_table(spark: SparkSession, table_dir: str, schema: str | None =
     return read_batches(spark, table_dir, schema).drop("batch_id")
 
 
-def read_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key of a keyed upsert table."""
-    t = read_batches(spark, table_dir)
+def _snapshots(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/compacted"
+
+
+def read_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str | None = None,
+                      before: int | None = None) -> DataFrame:
+    """Latest row per key of a keyed upsert table, as it was ahead of batch ``before``
+    if that is given.  Only the last snapshot and the batches after it are read."""
+    taken = [_number(p) for p in _committed(spark, _snapshots(table_dir))]
+    last = max((n for n in taken if before is None or n < before), default=None)
+    if last is None:
+        t = read_batches(spark, table_dir, schema, before=before)
+    else:
+        t = read_batches(spark, _snapshots(table_dir), schema, after=last - 1, before=last + 1)
+        t = t.unionByName(read_batches(spark, table_dir, schema or t.drop("batch_id").schema, after=last, before=before))
     values = [c for c in t.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return t.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[f"_l.{c}" for c in values])
 
 
-def compact_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                         out_dir: str) -> None:
-    """Write the latest row per key as a single snapshot table to a new
-    folder ``out_dir`` (an existing folder is an error, never replaced)."""
-    read_upsert_table(spark, table_dir, keys).write.parquet(out_dir)
+def compact_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> None:
+    """Write the latest row per key as a snapshot, from which readers start.
+
+    It may run while batches are added.  Nothing is deleted; batches and snapshots
+    before the last snapshot are no longer read."""
+    last = max(map(_number, _committed(spark, table_dir)), default=None)
+    if last is not None:
+        write_batch(read_upsert_table(spark, table_dir, keys, before=last + 1), _snapshots(table_dir), last)
 
 
 # ---------------------------------------------------------------- key-value hash

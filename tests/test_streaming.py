@@ -3,6 +3,7 @@ quarantine, and the day-folder archive.  Input lines are made up for the tests."
 
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -255,8 +256,37 @@ def test_stream_asof_join_matches_batch(spark, scratch):
 
 def test_compaction_keeps_the_latest_row_per_key(spark, scratch):
     from eventide.streaming.sinks import compact_upsert_table
-    table, snap = os.path.join(scratch, "t"), os.path.join(scratch, "snapshot")
-    write_batch(spark.createDataFrame([("x", 1), ("y", 5)], "word string, cnt long"), table, 0)
-    write_batch(spark.createDataFrame([("x", 3)], "word string, cnt long"), table, 1)
-    compact_upsert_table(spark, table, ["word"], snap)
-    assert sorted(tuple(r) for r in spark.read.parquet(snap).collect()) == [("x", 3), ("y", 5)]
+    table = os.path.join(scratch, "t")
+    add = lambda number, *rows: write_batch(spark.createDataFrame(rows, "word string, cnt long"), table, number)
+    read = lambda **options: read_upsert_table(spark, table, ["word"], **options)
+    rows = lambda **options: sorted(tuple(r) for r in read(**options).collect())
+    add(0, ("x", 1), ("y", 5))
+    add(1, ("x", 3))
+    compact_upsert_table(spark, table, ["word"])
+    assert rows() == [("x", 3), ("y", 5)]
+    assert all("/compacted/batch_id=1/" in path for path in read().inputFiles())
+    add(2, ("y", 6), ("z", 0))
+    assert rows() == [("x", 3), ("y", 6), ("z", 0)]
+    assert not any("/batch_id=0/" in path for path in read().inputFiles())
+    compact_upsert_table(spark, table, ["word"])
+    compact_upsert_table(spark, table, ["word"])
+    assert rows() == [("x", 3), ("y", 6), ("z", 0)]
+    # Earlier states stay readable, for batches that are repeated.
+    assert rows(before=2) == [("x", 3), ("y", 5)] and rows(before=1) == [("x", 1), ("y", 5)]
+    assert rows(before=0, schema="word string, cnt long") == []
+
+
+def test_running_counts_survive_repeated_batches(spark, scratch):
+    from eventide.streaming.counting import RunningCounts
+    rng = random.Random(2)
+    events = [(i, rng.choice(["a", "b", None]), i % 2) for i in range(60)]
+    counts = RunningCounts(os.path.join(scratch, "c"), ("who", "what"), ("at",), compact_every=2)
+    for number, cut in enumerate([(0, 10), (10, 10), (10, 31), (31, 60)]):
+        batch = spark.createDataFrame(events[slice(*cut)], "at long, who string, what long")
+        counts.take(batch, number)
+        counts.take(batch, number)
+    want, so_far = {}, {}
+    for at, *key in events:
+        want[at] = so_far[tuple(key)] = so_far.get(tuple(key), 0) + 1
+    got = counts.events(spark).collect()
+    assert len(got) == 60 and {r["at"]: r["n"] for r in got} == want
