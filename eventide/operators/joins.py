@@ -1,30 +1,42 @@
 """Dimension, range and as-of joins.
 
-Small sides are broadcast only behind a row-count check; above the limit the
-same join runs as a shuffle join (adaptive execution splits skewed
+Small sides are broadcast only behind a check of their rows and bytes; above the
+limits the same join runs as a shuffle join (adaptive execution splits skewed
 partitions).  Dimension lookups return exactly one row per fact row.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window
 
-# Largest side, in rows, that is replicated to every task.
+# Largest side, in rows and in bytes, that is replicated to every task.
 DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame) -> Column:
+    """About the bytes of a row: 16 a column, and the length of what has no fixed size."""
+    fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    longer = [F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0))
+              for f in df.schema if not isinstance(f.dataType, fixed)]
+    return functools.reduce(Column.__add__, longer, F.lit(16 * len(df.columns))).cast("bigint")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within ``max_rows``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def is_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` stays within both limits (reads at most one row more)."""
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when it is within ``max_rows`` and ``max_bytes``."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def one_row_per_key(dim: DataFrame, key: str, value: str, order_by: str,

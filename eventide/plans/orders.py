@@ -14,6 +14,7 @@ from eventide.operators.joins import asof_join, lookup
 from eventide.operators.lookup import ParquetKeyStore, bounded_async_lookup, cached_lookup
 from eventide.operators.pairing import annotate_pairs, pairs
 from eventide.operators.scan import plan_bucket, running_aggregate
+from eventide.session import shared_path
 from eventide.sources.keyrange import scan_by_key_range
 from eventide.sources.tables import read_table, table_path
 
@@ -40,8 +41,8 @@ SELECT o.event_id, o.city_id, coalesce(c.city_name, '') AS city_name
 FROM order_events o LEFT JOIN cities c ON o.city_id = c.city_id"""
 
 
-def _city_store(data_dir: str):
-    path = table_path(data_dir, "cities")
+def _city_store(spark: SparkSession, data_dir: str):
+    path = shared_path(spark, table_path(data_dir, "cities"))
     return lambda: ParquetKeyStore(path, "city_id", "city_name")
 
 
@@ -50,7 +51,7 @@ def order_city_cached(spark: SparkSession, data_dir: str, capacity: int = 1000,
     """City name per order through a per-task cache (``capacity`` entries,
     expiring ``ttl_s`` after write) in front of the city store."""
     o = _orders(spark, data_dir).select("event_id", "city_id")
-    return cached_lookup(o, "city_id", "city_name", _city_store(data_dir), capacity, ttl_s)
+    return cached_lookup(o, "city_id", "city_name", _city_store(spark, data_dir), capacity, ttl_s)
 
 
 ORDER_CITY_CACHED_SQL = ORDER_CITY_STATIC_SQL
@@ -65,7 +66,7 @@ def order_city_async_lookup(spark: SparkSession, data_dir: str, in_flight: int =
     # row order within each range-sorted partition, so output stays in
     # arrival order.
     o = _orders(spark, data_dir).select("event_id", "city_id", "arrival_ts").orderBy("arrival_ts", "event_id")
-    out = bounded_async_lookup(o, "city_id", "city_name", _city_store(data_dir), in_flight, timeout_s)
+    out = bounded_async_lookup(o, "city_id", "city_name", _city_store(spark, data_dir), in_flight, timeout_s)
     return out.select("event_id", "city_id", "city_name")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators.lookup import ParquetKeyStore, bounded_async_lookup, write_key_store
 from eventide.plans.sql_common import TRAFFIC_CTE
 from eventide.plans.traffic import valid_lines
-from eventide.session import scratch_dir
+from eventide.session import scratch_dir, shared_path
 from eventide.sources.tables import read_table
 from eventide.streaming.sinks import append_batch, read_batches
 
@@ -29,6 +29,7 @@ def recorded_service(spark: SparkSession, data_dir: str, folder: str) -> Callabl
     "longitude,latitude" key with its latest reply, names as JSON."""
     latest = read_table(spark, data_dir, "geocode_replies").groupBy(_location().alias("location")).agg(
         F.to_json(F.max_by(F.struct(*NAMES), "reply_id")).alias("reply"))
+    folder = shared_path(spark, folder)
     write_key_store(latest, folder, "location")
     return lambda: ParquetKeyStore(folder, "location", "reply")
 

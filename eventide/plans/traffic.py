@@ -18,7 +18,7 @@ from eventide.operators.joins import lookup, one_row_per_key, range_lookup
 from eventide.operators.scan import plan_bucket, running_aggregate
 from eventide.operators.windows import ms_to_ts, windowed
 from eventide.plans.sql_common import TRAFFIC_CTE
-from eventide.session import scratch_dir
+from eventide.session import scratch_dir, shared_path
 from eventide.sources.tables import read_table, spread_single_file
 
 ARRIVAL = ["ingest_ts", "line_id"]
@@ -585,7 +585,7 @@ def domain_traffic_kv_sink(spark: SparkSession, data_dir: str, hash_dir: str | N
     t = valid_lines(spark, data_dir, ["domain", "bytes"], keep=())
     totals = t.groupBy("domain").agg(F.sum("bytes").cast("string").alias("value")) \
         .withColumnRenamed("domain", "field")
-    folder = None if client_factory else hash_dir or scratch_dir(spark, "hash")
+    folder = None if client_factory else shared_path(spark, hash_dir or scratch_dir(spark, "hash"))
     factory = client_factory or (lambda: TableHashClient(folder))
     write_hash(totals, "field", "value", factory)
     return totals if client_factory else read_table_hash(spark, folder)
@@ -602,7 +602,7 @@ def enrich_traffic_owner(spark: SparkSession, data_dir: str, store_dir: str | No
     The store is the owner table reduced to one row per domain by Spark and
     written once; tasks read it through ``ParquetKeyStore``."""
     from eventide.operators.lookup import ParquetKeyStore, cached_lookup, write_key_store
-    store = store_dir or f"{scratch_dir(spark, 'owners')}/store"
+    store = shared_path(spark, store_dir or f"{scratch_dir(spark, 'owners')}/store")
     write_key_store(owner_per_domain(spark, data_dir), store, "domain")
     t = valid_lines(spark, data_dir, ["event_ms", "domain", "province", "bytes"])
     out = cached_lookup(t, "domain", "owner_id", lambda: ParquetKeyStore(store, "domain", "user_id"),

@@ -6,8 +6,8 @@ given.  ``build_session`` exists for local runs and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,17 +64,19 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def shared_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system in which the session finds it, so that readers other
+    than Spark look there too; a path on the local one stays plain."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString().removeprefix("file:")
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run under the checkpoint root."""
-    root = ensure_checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        # Remote file systems: a unique sub-path; Spark creates it on write.
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    folder = f"{shared_path(spark, ensure_checkpoint_root(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
 
 
 def ship_package_code() -> None:

@@ -20,7 +20,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventide.session import ship_package_code
+from eventide.session import shared_path, ship_package_code
 
 
 class Slice(InputPartition):
@@ -127,5 +127,5 @@ def follow(spark: SparkSession, path: str, schema: StructType, rows_per_reader:
     """The rows of the Parquet file or folder ``path`` as a stream, with those added later."""
     ship_package_code()
     spark.dataSource.register(GrowingLog)
-    return (spark.readStream.format("growinglog").schema(schema).option("path", path)
+    return (spark.readStream.format("growinglog").schema(schema).option("path", shared_path(spark, path))
             .option("rowsPerReader", str(rows_per_reader)).load())

@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.session import ship_package_code
+from eventide.sources.growing import file_system
 
 
 def _found(spark: SparkSession, pattern: str) -> list[str]:
@@ -134,12 +134,8 @@ class TableHashClient:
         if not self._pending:
             return
         import pyarrow as pa
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
-        if "://" in self.folder:
-            fs, root = pafs.FileSystem.from_uri(self.folder)
-        else:
-            fs, root = pafs.LocalFileSystem(), os.path.abspath(self.folder)
+        fs, root = file_system(self.folder)
         fs.create_dir(root, recursive=True)
         written = time.time_ns()
         table = pa.table({"field": list(self._pending), "value": list(self._pending.values()),

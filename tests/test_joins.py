@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import asof_join, lookup, one_row_per_key, range_lookup, version_intervals
+from eventide.operators.joins import asof_join, broadcast_if_small, is_small, lookup, one_row_per_key, range_lookup, version_intervals
 
 
 def test_asof_small_case(spark):
@@ -51,3 +51,11 @@ def test_range_lookup_buckets_and_edges(spark):
         got = sorted(((r["v"], r["name"]) for r in j.collect()), key=lambda x: (x[0] is None, x[0] or 0))
         assert got == [(0, "r0"), (99, "r0"), (100, "r1"), (65536, "r1"), (70000, "r1"), (70001, None),
                        (70002, "r2"), (None, None)]
+
+
+def test_wide_sides_are_not_broadcast(spark):
+    side = spark.createDataFrame([(i, "x" * 1000, [str(i)] * 10) for i in range(50)] + [(None, None, None)], "k long, v string, a array<string>")
+    assert is_small(side, 51) and not is_small(side, 50) and not is_small(side, 51, 50_000)
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(broadcast_if_small(side)) and not hinted(broadcast_if_small(side, max_bytes=50_000))
+    assert is_small(side.limit(0), 0)
