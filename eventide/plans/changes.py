@@ -15,7 +15,7 @@ from eventide.operators.scan import neighbour_rows, plan_bucket, running_aggrega
 from eventide.plans.sql_common import ACTIONS_CTE
 from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
-from eventide.streaming.sinks import append_batch, read_append_table
+from eventide.streaming.sinks import append_batch, merge_newer, read_append_table
 
 # The app tables whose inserts grant rights, and the columns that hold the
 # user id and the granted target.
@@ -94,13 +94,14 @@ EXTRACT_RIGHTS_FROM_CHANGES_SQL = f"""WITH {_RIGHTS_SQL}
 SELECT msg_offset, user_id, table_name, target FROM rights WHERE user_id IS NOT NULL"""
 
 
-def latest_rights_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and table, the right of the most recent inserted change
-    (greatest offset): the final state of a table upserted by that key."""
+def latest_rights_by_user(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Per user and table, the right of the most recent inserted change (greatest
+    offset).  They are kept in the table in ``table_dir``, into which each run merges
+    what is newer."""
     r = extract_rights_from_changes(spark, data_dir)
     latest = F.max_by(F.struct("target", "msg_offset"), F.col("msg_offset"))
-    return (r.groupBy("user_id", "table_name").agg(latest.alias("_l"))
-            .select("user_id", "table_name", "_l.target", "_l.msg_offset"))
+    last = r.groupBy("user_id", "table_name").agg(latest.alias("_l")).select("user_id", "table_name", "_l.target", "_l.msg_offset")
+    return merge_newer(last, table_dir or f"{scratch_dir(spark, 'rights')}/latest", ["user_id", "table_name"], "msg_offset")
 
 
 LATEST_RIGHTS_BY_USER_SQL = f"""WITH {_RIGHTS_SQL}

@@ -89,7 +89,7 @@ def _snapshots(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/compacted"
 
 
-def read_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str | None = None,
+def read_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str | T.StructType | None = None,
                       before: int | None = None) -> DataFrame:
     """Latest row per key of a keyed upsert table, as it was ahead of batch ``before``
     if that is given.  Only the last snapshot and the batches after it are read."""
@@ -115,6 +115,22 @@ def compact_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str
         write_batch(read_upsert_table(spark, table_dir, keys, before=last + 1), _snapshots(table_dir), last)
 
 
+def merge_newer(changes: DataFrame, table_dir: str, keys: Sequence[str], order: str, compact_every: int = 50) -> DataFrame:
+    """Merge ``changes``, one row per key, into a keyed upsert table and return the table.
+
+    Only rows whose ``order`` is above what the table holds of their key are written,
+    so changes that arrive again or late alter nothing."""
+    spark, columns = changes.sparkSession, changes.columns
+    known = read_upsert_table(spark, table_dir, keys, changes.schema).select(
+        F.struct(*keys).alias("_known"), F.col(order).alias("_order"))
+    newer = changes.join(known, F.struct(*keys) == F.col("_known"), "left").where(
+        F.col("_known").isNull() | F.col("_order").isNull() | (F.col(order) > F.col("_order")))
+    append_batch(newer.select(*columns), table_dir)
+    if len(_committed(spark, table_dir)) % compact_every == 0:
+        compact_upsert_table(spark, table_dir, keys)
+    return read_upsert_table(spark, table_dir, keys, changes.schema).select(*columns)
+
+
 # ---------------------------------------------------------------- key-value hash
 
 

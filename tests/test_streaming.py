@@ -290,3 +290,19 @@ def test_running_counts_survive_repeated_batches(spark, scratch):
         want[at] = so_far[tuple(key)] = so_far.get(tuple(key), 0) + 1
     got = counts.events(spark).collect()
     assert len(got) == 60 and {r["at"]: r["n"] for r in got} == want
+
+
+def test_merging_takes_only_newer_rows(spark, scratch):
+    from eventide.streaming.sinks import merge_newer
+    table = os.path.join(scratch, "t")
+
+    def merged(*rows):
+        changes = spark.createDataFrame(rows, "who string, at long, what string")
+        return sorted((tuple(r) for r in merge_newer(changes, table, ["who"], "at", compact_every=2).collect()), key=str)
+
+    first = [("a", 5, "x"), ("b", 7, None), (None, 1, "n")]
+    assert merged(*first) == sorted(first, key=str)
+    assert merged(*first) == sorted(first, key=str)
+    assert merged(("a", 4, "old"), ("b", 8, "new"), ("c", 1, "c")) == sorted(
+        [("a", 5, "x"), ("b", 8, "new"), ("c", 1, "c"), (None, 1, "n")], key=str)
+    assert merged() == merged()
