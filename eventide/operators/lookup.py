@@ -157,32 +157,65 @@ def cached_lookup(df: DataFrame, key_col: str, out_col: str, store_factory: Call
 def answers(keys: Iterable, ask: Callable, in_flight: int, timeout_s: float) -> Iterator[tuple]:
     """(key, answer) of every distinct key, as answers come in.  At most ``in_flight``
     requests are under way; as soon as one ends the next starts, so a slow one
-    holds up no other.  After ``timeout_s`` a request counts as unanswered (None)."""
-    done: queue.SimpleQueue = queue.SimpleQueue()
-    waiting, started = iter(keys), {}
+    holds up no other.  After ``timeout_s`` a request counts as unanswered (None).
 
-    def run(key) -> None:
-        try:
-            done.put((key, ask(key), None))
-        except Exception as problem:
-            done.put((key, None, problem))
-
-    while True:
-        for key in itertools.islice(waiting, in_flight - len(started)):
-            started[key] = time.monotonic()
-            threading.Thread(target=run, args=(key,), daemon=True).start()
-        if not started:
-            return
-        oldest = next(iter(started))
-        try:
-            key, answer, problem = done.get(timeout=max(0.0, started[oldest] + timeout_s - time.monotonic()))
-        except queue.Empty:
-            key, answer, problem = oldest, None, None
-        if key in started:
-            late = time.monotonic() - started.pop(key) > timeout_s
-            if problem is not None and not late:
+    Each of ``in_flight`` threads asks for one key after the other.  One whose request
+    takes too long is given up, and a new thread takes its place."""
+    done: queue.SimpleQueue = queue.SimpleQueue()
+    waiting, started, lock = iter(keys), {}, threading.Lock()
+    ended = object()
+
+    def work() -> None:
+        while True:
+            with lock:
+                key = next(waiting, ended)
+                if key is not ended:
+                    started[key] = time.monotonic()
+            if key is ended:
+                done.put((ended, None, None))
+                return
+            answer = problem = None
+            try:
+                answer = ask(key)
+            except Exception as raised:
+                problem = raised
+            with lock:
+                began = started.pop(key, None)
+            if began is None:
+                return
+            late = time.monotonic() - began > timeout_s
+            done.put((key, None, None) if late else (key, answer, problem))
+
+    def start() -> None:
+        threading.Thread(target=work, daemon=True).start()
+
+    at_work = in_flight
+    for _ in range(in_flight):
+        start()
+    try:
+        while at_work:
+            with lock:
+                oldest, began = next(iter(started.items()), (ended, time.monotonic()))
+                left = began + timeout_s - time.monotonic()
+                if left <= 0 and oldest is not ended:
+                    del started[oldest]
+            if left <= 0 and oldest is not ended:
+                start()
+                yield oldest, None
+                continue
+            try:
+                key, answer, problem = done.get(timeout=max(left, 0.001))
+            except queue.Empty:
+                continue
+            if key is ended:
+                at_work -= 1
+                continue
+            if problem is not None:
                 raise problem
-            yield key, None if late else answer
+            yield key, answer
+    finally:
+        with lock:
+            waiting = iter(())
 
 
 def bounded_async_lookup(df: DataFrame, key_col: str, out_col: str,

@@ -28,6 +28,20 @@ def test_a_slow_request_holds_up_no_other():
     assert dict(answers(keys, ask, in_flight=3, timeout_s=0.2)) == {k: None if k == "slow" else k.upper() for k in keys}
 
 
+def test_a_thread_asks_for_many_keys_and_is_replaced_only_when_given_up():
+    threads = set()
+
+    def ask(key):
+        threads.add(threading.current_thread())
+        if key % 100 == 0:
+            time.sleep(0.5)
+        return key
+
+    got = dict(answers(range(1, 301), ask, in_flight=4, timeout_s=0.2))
+    assert got == {k: k if k % 100 else None for k in range(1, 301)}
+    assert len(threads) <= 4 + 3
+
+
 def test_requests_read_only_the_groups_that_can_hold_their_keys(spark, scratch):
     write_key_store(spark.range(10_000).selectExpr("format_string('%05d', id) AS k", "id AS v").repartition(3), f"{scratch}/s", "k", 500)
     store = ParquetKeyStore(f"{scratch}/s", "k", "v")
