@@ -8,7 +8,6 @@ go out per batch of distinct keys, never per row.
 from __future__ import annotations
 
 import bisect
-import functools
 import itertools
 import queue
 import threading
@@ -17,7 +16,6 @@ from collections import OrderedDict
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -36,9 +34,10 @@ def write_key_store(df: DataFrame, path: str, key: str, rows_per_group: int = 20
 
 class ParquetKeyStore:
     """A key-value store over a Parquet dataset.  The smallest and largest key of every
-    row group are read once; a request then reads only the groups that can hold
-    its keys.  Of a store that is sorted by key that is one group per key at most.
-    The last few groups stay in memory."""
+    row group are read once; a request then finds the groups that can hold its
+    keys by binary search and reads only those.  Of a store that is sorted by key that is
+    one group per key at most.  The last few groups stay in memory, so requests in
+    the order of the keys read each group once."""
 
     def __init__(self, path: str, key: str, value: str):
         self.path, self.key, self.value = path, key, value
@@ -57,24 +56,48 @@ class ParquetKeyStore:
                 known = about.row_group(group).column(column).statistics
                 bounds = (known.min, known.max) if known is not None and known.has_min_max else None
                 self._groups.append((path, group, bounds))
-
-        def read(path: str, group: int) -> pa.Table:
+        self._unbounded = [n for n, (_, _, bounds) in enumerate(self._groups) if bounds is None]
+        self._bounded = sorted((*bounds, n) for n, (_, _, bounds) in enumerate(self._groups) if bounds is not None)
+        self._lows = [low for low, _, _ in self._bounded]
+        # The largest key of each group and all before it: where the search for a key may end.
+        self._highs = list(itertools.accumulate((high for _, high, _ in self._bounded), max))
+
+        self._system, self._held, self._reading = system, {}, threading.Lock()
+
+    def _read(self, number: int) -> dict:
+        rows = self._held.get(number)
+        if rows is not None:
+            return rows
+        with self._reading:  # Requests that overlap read a group once.
+            if number in self._held:
+                return self._held[number]
             self.groups_read += 1
-            with system.open_input_file(path) as file:
-                return pq.ParquetFile(file).read_row_group(group, columns=[self.key, self.value])
-
-        self._read = functools.lru_cache(4)(read)
+            path, group, _ = self._groups[number]
+            with self._system.open_input_file(path) as file:
+                table = pq.ParquetFile(file).read_row_group(group, columns=[self.key, self.value])
+            rows = dict(zip(table.column(self.key).to_pylist(), table.column(self.value).to_pylist()))
+            if len(self._held) == 4:
+                del self._held[next(iter(self._held))]
+            self._held[number] = rows
+        return rows
+
+    def _may_hold(self, key) -> list[int]:
+        found, at = list(self._unbounded), bisect.bisect_right(self._lows, key)
+        while at and self._highs[at - 1] >= key:
+            at -= 1
+            _, high, number = self._bounded[at]
+            if high >= key:
+                found.append(number)
+        return found
 
     def get_many(self, keys: list) -> dict:
-        wanted, out = sorted(set(keys)), {}
-        for path, group, bounds in self._groups:
-            if bounds is not None:
-                first = bisect.bisect_left(wanted, bounds[0])
-                if first == len(wanted) or wanted[first] > bounds[1]:
-                    continue
-            table = self._read(path, group)
-            found = table.filter(pc.is_in(table.column(self.key), pa.array(wanted, table.schema.field(self.key).type)))
-            out |= dict(zip(found.column(self.key).to_pylist(), found.column(self.value).to_pylist()))
+        wanted, out = {}, {}
+        for key in set(keys):
+            for number in self._may_hold(key):
+                wanted.setdefault(number, []).append(key)
+        for number in sorted(wanted):
+            group = self._read(number)
+            out |= {k: group[k] for k in wanted[number] if k in group}
         return out
 
     def close(self) -> None:

@@ -58,6 +58,9 @@ def geocode_coordinate_store(spark: SparkSession, data_dir: str, store_dir: str
     counts = spark.read.parquet(counted)
 
     unknown = counts.join(places_known(spark, store).where("status = 'found'"), AT, "left_anti").select(*AT, _location().alias("location"))
+    # In the order of the keys, so that a store sorted by them reads each part of it once.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unknown = unknown.repartitionByRange(tasks, "location").sortWithinPartitions("location")
     replies = bounded_async_lookup(unknown, "location", "reply", service or recorded_service(spark, data_dir, f"{work}/replies"),
                                    in_flight, timeout_s)
     named = replies.select(*AT, "reply", F.from_json("reply", ", ".join(f"{n} string" for n in NAMES)).alias("r")).select(

@@ -42,6 +42,19 @@ def test_a_thread_asks_for_many_keys_and_is_replaced_only_when_given_up():
     assert len(threads) <= 4 + 3
 
 
+def test_requests_that_overlap_read_a_group_once(spark, scratch):
+    write_key_store(spark.range(10_000).selectExpr("format_string('%05d', id) AS k", "id AS v").coalesce(1), f"{scratch}/s", "k", 5000)
+    store, ready = ParquetKeyStore(f"{scratch}/s", "k", "v"), threading.Barrier(8)
+    store.open()
+
+    def ask(key):
+        ready.wait(5)
+        return store.get_many([key]).get(key)
+
+    assert dict(answers([f"{k:05d}" for k in range(8)], ask, in_flight=8, timeout_s=10)) == {f"{k:05d}": k for k in range(8)}
+    assert store.groups_read == 1
+
+
 def test_requests_read_only_the_groups_that_can_hold_their_keys(spark, scratch):
     write_key_store(spark.range(10_000).selectExpr("format_string('%05d', id) AS k", "id AS v").repartition(3), f"{scratch}/s", "k", 500)
     store = ParquetKeyStore(f"{scratch}/s", "k", "v")
