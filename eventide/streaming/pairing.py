@@ -3,10 +3,12 @@
 The same rule as ``eventide.operators.pairing`` (one waiting event per key;
 an arriving event expires a waiting one older than the timeout, then pairs
 with the other side, replaces its own side, or starts waiting), applied as
-micro-batches arrive.  Per-key state holds events until the watermark passes
+micro-batches arrive.  For each key the state holds events until the watermark passes
 them, so they are taken in event-time order however they arrive, and the one
-that waits for a partner.  An event-time timer wakes the key for the next held
-event, or expires the waiting one, so state never outlives the timeout.
+that waits for a partner.  Keys are dealt into a fixed number of groups that share
+one state each, as a call per key would cost far more than its few events.  An
+event-time timer wakes a group for its next held event, or to expire a waiting
+one, so state never outlives the timeout.
 
 Output rows: ``kind`` = 'pair' (left_id, right_id, left_time, right_time) or
 a status for an unpaired event ('left_only', 'right_only', 'replaced') with
@@ -26,14 +28,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.session import ship_package_code
 
 OUTPUT_SCHEMA = ("key string, kind string, left_id long, right_id long, left_time long, right_time long")
-# The waiting event and the held ones, each [time, id, side], as JSON.
+# [key, waiting event, held events] for each key, an event being [time, id, side], as JSON.
 STATE_SCHEMA = "events string"
 
 
 def pair_stream(events: DataFrame, key: str, time: str, tie: str, side: str, left: str,
-                timeout_ms: int, delay: str) -> DataFrame:
+                timeout_ms: int, delay: str, groups: int = 1024) -> DataFrame:
     """Pair a stream of (key, time ms, tie id, side) events; ``delay`` is the
-    watermark's allowed disorder.  Append-mode output (see module doc)."""
+    watermark's allowed disorder.  Append-mode output (see module doc).  ``groups``
+    must stay the same while a checkpoint is in use."""
     ev = events.select(F.col(key).cast("string").alias("key"), F.col(time).alias("time"),
                        F.col(tie).alias("id"), F.col(side).alias("side"),
                        F.timestamp_millis(F.col(time)).alias("_event_ts")).withWatermark("_event_ts", delay)
@@ -46,13 +49,8 @@ def pair_stream(events: DataFrame, key: str, time: str, tie: str, side: str, lef
     def expired_kind(ev_side):
         return "left_only" if ev_side == left else "right_only"
 
-    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k, out = k[0], []
-        waiting, held = json.loads(state.get[0]) if state.exists else (None, [])
-        if not state.hasTimedOut:
-            for rows in batches:
-                held += [[int(t), int(i), s] for t, i, s in zip(rows["time"], rows["id"], rows["side"])]
-        watermark = state.getCurrentWatermarkMs()
+    def take(k, waiting, held, watermark: int, out: list) -> tuple:
+        """Take the events of one key that the watermark has passed; returns what still waits and is held."""
         held.sort()
         passed = sum(e[0] < watermark for e in held)
         for time, event, ev_side in held[:passed]:
@@ -67,24 +65,36 @@ def pair_stream(events: DataFrame, key: str, time: str, tie: str, side: str, lef
             if waiting is not None:
                 out.append(out_row("replaced", waiting[2], waiting[1], waiting[0], k))
             waiting = [time, event, ev_side]
-        held = held[passed:]
         if waiting is not None and waiting[0] + timeout_ms < watermark:
             out.append(out_row(expired_kind(waiting[2]), waiting[2], waiting[1], waiting[0], k))
             waiting = None
-        if waiting is None and not held:
-            state.remove()
-        else:
-            state.update((json.dumps([waiting, held]),))
-            due = held[0][0] if held else waiting[0] + timeout_ms
+        return waiting, held[passed:]
+
+    def step(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        events = {k: (waiting, held) for k, waiting, held in json.loads(state.get[0])} if state.exists else {}
+        if not state.hasTimedOut:
+            for rows in batches:
+                for k, t, i, s in zip(rows["key"], rows["time"], rows["id"], rows["side"]):
+                    events.setdefault(k, (None, []))[1].append([int(t), int(i), s])
+        watermark, out, kept, due = state.getCurrentWatermarkMs(), [], [], []
+        for k, (waiting, held) in events.items():
+            waiting, held = take(k, waiting, held, watermark, out)
+            if waiting is not None or held:
+                kept.append([k, waiting, held])
+                due.append(held[0][0] if held else waiting[0] + timeout_ms)
+        if kept:
+            state.update((json.dumps(kept),))
             # A timer cannot be set in the past.
-            state.setTimeoutTimestamp(max(due, watermark + 1))
+            state.setTimeoutTimestamp(max(min(due), watermark + 1))
+        elif state.exists:
+            state.remove()
         if out:
             # Nullable integers: ids stay exact beside nulls.
             yield pd.DataFrame.from_records(out, columns=OUTPUT_SCHEMA_NAMES).astype(
                 dict.fromkeys(OUTPUT_SCHEMA_NAMES[2:], "Int64"))
 
     ship_package_code()
-    return ev.groupBy("key").applyInPandasWithState(
+    return ev.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups))).groupBy("group").applyInPandasWithState(
         step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 

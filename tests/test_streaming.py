@@ -158,6 +158,25 @@ def test_stream_pairing_matches_batch_pairing(spark, scratch):
     assert status == want_status
 
 
+def test_stream_pairing_keeps_many_keys_in_one_state(spark, scratch):
+    from eventide.streaming.pairing import pair_stream
+    from tests.test_pairing import simulate
+    incoming, table, chk = (os.path.join(scratch, x) for x in ("in", "table", "chk"))
+    schema, rng = "event_id long, order_id string, side string, event_ms long", random.Random(4)
+    # Made-up orders, out of order by less than the delay.
+    events = [(i, f"o{rng.randrange(40)}", rng.choice(["small", "big"]), 3000 * i + rng.randrange(50_000)) for i in range(300)]
+    for part in (events[:150], events[150:], [(300, "zz", "small", 10_000_000)]):
+        _drop(spark, part, schema, incoming)
+        stream = spark.readStream.schema(schema).parquet(incoming)
+        _run(jobs.start_append(pair_stream(stream, "order_id", "event_ms", "event_id", "side", "small", 60_000, "60 seconds", groups=3),
+                               table, chk))
+        assert 0 < spark.read.format("statestore").load(chk).count() <= 3
+    got = read_append_table(spark, table).collect()
+    want_pairs, want_status = simulate([(i, k, "L" if s == "small" else "R", t / 1000) for i, k, s, t in events])
+    assert {(r["left_id"], r["right_id"]) for r in got if r["kind"] == "pair"} == want_pairs
+    assert {r["left_id"] if r["right_id"] is None else r["right_id"]: r["kind"] for r in got if r["kind"] != "pair"} == want_status
+
+
 def test_stream_enrichment_sees_dimension_updates(spark, scratch):
     import time as _time
 
