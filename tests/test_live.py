@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import orders
 from eventide.plans.traffic import hourly_unique_visitors
-from eventide.streaming.intervals import join_within
+from eventide.streaming.intervals import join_within, totals_after
 from eventide.streaming.jobs import Snapshot, hourly_visitors, start_append
 from eventide.streaming.refiring import RefiringWindows
 from eventide.streaming.sinks import read_append_table
@@ -69,6 +69,26 @@ def test_orders_of_one_event_a_side_pair_as_stored_ones_do(spark, small_dir, scr
     assert sorted(x for pair in got for x in pair if x is not None) == sorted(single)
 
 
+def test_totals_look_only_into_the_slices_of_time_that_a_period_touches(spark, scratch):
+    # Made-up plays and lines of one user; the last ones, far ahead, end all waits.
+    start = 10 ** 6
+    lines = [(1, start + 250 * n, n) for n in range(80)]
+    plays = [(1, start + t, f"p{t}") for t in (0, 1, 999, 1000, 1001, 5250, 19_750, 19_751)]
+    end = 10 ** 9
+    for some_plays, some_lines in ((plays, lines), ([(-1, end, "end")], [(-1, end, 0)])):
+        spark.createDataFrame(some_plays, "user long, ms long, play string").write.mode("append").parquet(f"{scratch}/plays")
+        spark.createDataFrame(some_lines, "user long, ms long, bytes long").write.mode("append").parquet(f"{scratch}/lines")
+        left, right = (spark.readStream.schema(spark.read.parquet(f"{scratch}/{n}").schema).parquet(f"{scratch}/{n}") for n in ("plays", "lines"))
+        start_append(totals_after(left, right, "user", "ms", "bytes", 1000, "1 day"), f"{scratch}/out", f"{scratch}/chk").awaitTermination()
+        if some_plays is plays:
+            join = spark.read.format("state-metadata").load(f"{scratch}/chk").where("operatorName = 'symmetricHashJoin'").first()
+            state = spark.read.format("statestore").option("operatorId", join["operatorId"]).option("joinSide", "right").load(f"{scratch}/chk")
+            assert state.groupBy("key").count().agg(F.max("count")).first()[0] == 4
+    got = {r["play"]: (r["rows"], r["bytes"]) for r in read_append_table(spark, f"{scratch}/out").collect() if r["play"] != "end"}
+    inside = {p: [b for _, at, b in lines if t <= at < t + 1000] for _, t, p in plays}
+    assert got == {p: (len(found), sum(found)) for p, found in inside.items()}
+
+
 def test_closed_hours_have_their_distinct_visitors(spark, small_dir, scratch):
     lines = spark.read.parquet(f"{small_dir}/traffic_lines.parquet")
     end = spark.createDataFrame([(-1, "e", None, f"{2 * 10 ** 12},end,,,0,-1,,,")], lines.schema)    # made up; ends all hours
